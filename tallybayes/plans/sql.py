@@ -1,0 +1,7 @@
+"""SQL statements of query results over the input tables, used to check the jobs."""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    return {}

@@ -8,6 +8,7 @@ because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 _local_dirs: dict[str, str] = {}
@@ -65,6 +67,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tallybayes", *parts])
 
 
+def input_job_dir(spark: SparkSession, job: str, inputs: str) -> str:
+    """A job folder specific to one input location, so different inputs never share state."""
+    return job_dir(spark, job, hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:12])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame to the reliable checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)

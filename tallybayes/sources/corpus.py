@@ -34,9 +34,9 @@ def classify_entries(listing: DataFrame, root: str = "/corpus", keep_empty: bool
     prefix = base + "/"
     rel = F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1)))
     parts = F.split(rel, "/", -1)
-    split = F.element_at(parts, 1)
-    label = F.element_at(parts, 2)
-    name = F.element_at(parts, 3)
+    split = F.try_element_at(parts, F.lit(1))
+    label = F.try_element_at(parts, F.lit(2))
+    name = F.try_element_at(parts, F.lit(3))
     in_layout = (
         rel.isNotNull()
         & (F.size(parts) == 3)

@@ -57,9 +57,14 @@ def model_records(model: NaiveBayesModel) -> DataFrame:
     return records.select("kind", "key", F.col("value").cast("int").alias("value"))
 
 
-def prediction_records(predictions: DataFrame) -> DataFrame:
-    """(key, value): 'label@doc_id' -> 'predicted@score'; the score text reads back exactly."""
-    check_labels(predictions)
+def prediction_records(predictions: DataFrame, check: bool = True) -> DataFrame:
+    """(key, value): 'label@doc_id' -> 'predicted@score'; the score text reads back exactly.
+
+    ``check=False`` skips the label check when the caller already checked the
+    documents the predictions come from (saving a pass over the scoring).
+    """
+    if check:
+        check_labels(predictions)
     return predictions.select(
         join_at("label", "doc_id").alias("key"),
         F.concat(F.col("predicted"), F.lit("@"), F.col("score").cast("string")).alias("value"),
@@ -73,7 +78,7 @@ def corpus_records(docs: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", sort: bool = True) -> None:
-    """Write one key/value dataset, sorted by key when ``sort``.
+    """Write a key/value dataset, sorted by key when ``sort``.
 
     SequenceFiles are written through the RDD API at this file boundary and
     need a folder that does not exist yet.
@@ -102,3 +107,24 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet", value_typ
 def split_key(records: DataFrame, left: str = "label", right: str = "doc_id") -> DataFrame:
     """Cut ``key`` at its first '@' into two columns."""
     return records.select(before_first_at("key").alias(left), after_first_at("key").alias(right), "*")
+
+
+def write_record_sets(records: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
+    """Write one key/value dataset per value of ``by`` (folders ``<by>=<value>``) in a single pass.
+
+    Range partitioning on (by, key) sorts every dataset by key and spreads a
+    large one over many files.
+    """
+    (
+        records.select(by, "key", "value")
+        .repartitionByRange(by, "key")
+        .sortWithinPartitions(by, "key")
+        .write.mode(mode)
+        .partitionBy(by)
+        .parquet(path)
+    )
+
+
+def read_record_sets(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """Read datasets written by :func:`write_record_sets` as (by, key, value)."""
+    return spark.read.parquet(path).select(by, "key", "value")
