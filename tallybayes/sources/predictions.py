@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tallybayes.functions.keys import after_first_at, after_first_at_or_empty, before_first_at
 
+# Score text accepted as a number: a decimal with optional exponent, or NaN
+# or [+-]Infinity (any case), surrounding spaces allowed. Forms such as a
+# trailing type suffix or hexadecimal are unreadable.
+DECIMAL_PATTERN = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+
 
 def parse_prediction_records(records: DataFrame) -> DataFrame:
     """(run_id, label, doc_id, predicted, score, written_at, malformed), one row per distinct record.
@@ -20,7 +25,8 @@ def parse_prediction_records(records: DataFrame) -> DataFrame:
     """
     distinct = records.select("run_id", "key", "value", "written_at").distinct()
     predicted = F.when(F.col("value") != "", before_first_at("value"))
-    score = after_first_at("value").try_cast("double")
+    text = after_first_at("value")
+    score = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     return distinct.select(
         "run_id",
         before_first_at("key").alias("label"),
