@@ -37,14 +37,20 @@ def is_valid_utf8(content: Column | str) -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
+# The separators other than space, mapped to space before splitting.
+OTHER_SEPARATORS = "\t\n\u000B\f\r"
+
+
 def split_tokens(text: Column | str) -> Column:
-    """Array of separator-delimited pieces; may hold empty strings at the ends.
+    """Array of separator-delimited pieces; may hold empty strings.
 
-    Callers drop the empty pieces after exploding, which keeps the filter in
+    The five other separators are first translated to a space, so the split
+    is on a single character (a fast path that compiles no pattern). Callers
+    drop the empty pieces after exploding, which keeps the filter in
     generated code instead of a lambda.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.split(t, SEPARATOR_RUN)
+    return F.split(F.translate(t, OTHER_SEPARATORS, " " * len(OTHER_SEPARATORS)), " ")
 
 
 def is_word(token: Column | str) -> Column:

@@ -37,6 +37,9 @@ class NaiveBayesModel:
     token_totals: DataFrame
     settings: TextSettings = DEFAULT_SETTINGS
     smoothing: str = "reference"
+    # True when token_totals is computed from word_counts (trained models);
+    # stored models keep the totals they were saved with.
+    derived_totals: bool = False
 
     def with_smoothing(self, smoothing: str) -> "NaiveBayesModel":
         if smoothing not in SMOOTHINGS:
@@ -51,7 +54,7 @@ class NaiveBayesModel:
         """
         wc = cut_lineage(self.word_counts)
         dc = cut_lineage(self.doc_counts)
-        tt = cut_lineage(self.token_totals)
+        tt = cut_lineage(class_token_totals(wc) if self.derived_totals else self.token_totals)
         return replace(self, doc_counts=dc, word_counts=wc, token_totals=tt)
 
     def combined(self) -> DataFrame:
@@ -71,7 +74,7 @@ def fit(
     dc = class_doc_counts(train, label_col)
     wc = class_word_counts(train, label_col, text_col, settings)
     tt = class_token_totals(wc)
-    return NaiveBayesModel(dc, wc, tt, settings).with_smoothing(smoothing)
+    return NaiveBayesModel(dc, wc, tt, settings, derived_totals=True).with_smoothing(smoothing)
 
 
 def class_doc_counts(docs: DataFrame, label_col: str = "label") -> DataFrame:

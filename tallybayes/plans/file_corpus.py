@@ -30,7 +30,7 @@ _KEYS = ["label", "doc_id"]
 
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "news_files")
+    return read_table(spark, tables_dir, "news_files", spread=True)
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

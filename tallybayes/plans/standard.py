@@ -33,7 +33,7 @@ def is_train(id_col: str = "doc_id") -> Column:
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, label, text) with label = lang."""
-    return read_table(spark, tables_dir, "documents").select(
+    return read_table(spark, tables_dir, "documents", spread=True).select(
         "doc_id", F.col("lang").alias("label"), "text"
     )
 
@@ -239,7 +239,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flag_report(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(F.col(flag).isNotNull())
-    docs = read_table(spark, tables_dir, "documents").join(labels.select("doc_id", flag), "doc_id")
+    docs = read_table(spark, tables_dir, "documents", spread=True).join(labels.select("doc_id", flag), "doc_id")
     corpus = docs.select("doc_id", F.col(flag).cast("string").alias("label"), "text")
     model = M.fit(corpus.where(is_train())).materialize()
     preds = S.classify(corpus.where(~is_train()), model, _KEYS)

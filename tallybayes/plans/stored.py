@@ -23,7 +23,7 @@ _KEYS = ["label", "doc_id"]
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs"))
+    return PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs", spread=True))
 
 
 def read_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The Parquet dataset ``<tables_dir>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet dataset ``<tables_dir>/<name>.parquet`` (a file or a folder of parts).
+
+    With ``spread``, a scan that yields fewer partitions than the session's
+    parallelism is redistributed round-robin over all cores. This matters
+    only for small inputs stored as one row group, which Spark reads in a
+    single task; a large table already has far more splits than cores and is
+    left untouched.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        df = spread_rows(df)
+    return df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over twice the default parallelism when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

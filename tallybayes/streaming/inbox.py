@@ -153,7 +153,7 @@ def accumulated_model(spark: SparkSession, base: str, before_batch: int | None =
         .groupBy("label", "word")
         .agg(F.sum("word_count").cast("bigint").alias("word_count"))
     )
-    return M.NaiveBayesModel(dc, wc, M.class_token_totals(wc))
+    return M.NaiveBayesModel(dc, wc, M.class_token_totals(wc), derived_totals=True)
 
 
 def train_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
