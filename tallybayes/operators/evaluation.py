@@ -2,7 +2,9 @@
 
 Predictions are first reduced to counts per (label, predicted) pair, with
 partial aggregation, so everything after that works on at most
-classes x classes rows, however many predictions there are. Classes are the
+classes x classes rows, however many predictions there are. The pair counts
+are checkpointed: the (expensive) predictions are computed once, and the
+several branches of a report all read the small stored table. Classes are the
 distinct non-NULL values of both columns; rows with a NULL label are left
 out. Undefined ratios are NULL, never NaN, and a NULL in any class makes the
 corresponding macro average NULL.
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybayes.functions.metrics import f1, ratio, strict_mean
+from tallybayes.session import cut_lineage
 
 REPORT_COLUMNS = ["scope", "label", "tp", "fn", "fp", "tn", "precision", "recall", "f1"]
 
@@ -57,7 +60,7 @@ def confusion_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def confusion_counts(predictions: DataFrame, label_col: str = "label", predicted_col: str = "predicted") -> DataFrame:
     """(label, tp, fn, fp, tn) for every class over the predictions."""
-    return confusion_from_pairs(pair_counts(predictions, label_col, predicted_col))
+    return confusion_from_pairs(cut_lineage(pair_counts(predictions, label_col, predicted_col)))
 
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def grouped_evaluation_report(
     Classes are those of each group. Works on pair counts per group, so the
     size after the first aggregation is groups x classes x classes.
     """
-    pairs = (
+    pairs = cut_lineage(
         predictions.where(F.col(label_col).isNotNull())
         .groupBy(group_col, F.col(label_col).cast("string").alias("label"), F.col(predicted_col).cast("string").alias("predicted"))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -23,8 +23,9 @@ Physical plan:
    word is one small row on the model side; adaptive execution broadcasts the
    postings when their measured size allows, and otherwise splits skewed
    partitions of the occurrence side.
-3. The map entries are exploded and summed per (document, class), with
-   partial aggregation before the exchange; the NULL class carries L(d).
+3. The map entries are exploded (in generated code) and summed per
+   (document, class), with partial aggregation before the exchange; each
+   occurrence is also counted once, giving L(d).
 4. Per document, the sums become a map and are combined with the candidate
    list (a single broadcast row holding one entry per class) into an array of
    scores. No (document x class) cross product of rows is ever joined.
@@ -123,21 +124,17 @@ def evidence_sums(
     k = [keys] if isinstance(keys, str) else list(keys)
     occ = _occurrences_with_sentinel(docs, k, text_col, model.settings)
     joined = occ.join(postings(model), "word", "left")
-    entry = "struct<_class:string,lw:double>"
-    contributions = F.concat(
-        F.array(F.struct(F.lit(None).cast("string").alias("_class"), F.col("word").isNotNull().cast("double").alias("lw"))),
-        F.transform(
-            F.map_entries(F.coalesce(F.col("counts"), F.create_map().cast("map<string,bigint>"))),
-            lambda e: F.struct(e["key"].alias("_class"), F.log10(e["value"] + 1).alias("lw")),
-        ),
-    ).cast(f"array<{entry}>")
-    sums = (
-        joined.select(*k, F.explode(contributions).alias("c"))
-        .groupBy(*k, F.col("c._class").alias("_class"))
-        .agg(F.sum("c.lw").alias("_s"))
+    # One row per (occurrence, class that saw the word); an unknown word or
+    # the sentinel gives one row with no class. Position 0 (or no position)
+    # marks each real occurrence exactly once, which counts L(d).
+    rows = joined.select(*k, "word", F.posexplode_outer("counts").alias("_pos", "_class", "_n"))
+    first = F.col("word").isNotNull() & (F.col("_pos").isNull() | (F.col("_pos") == 0))
+    sums = rows.groupBy(*k, "_class").agg(
+        F.sum(F.log10(F.col("_n") + 1)).alias("_s"),
+        F.count_if(first).alias("_occ"),
     )
     return sums.groupBy(*k).agg(
-        F.max(F.when(F.col("_class").isNull(), F.col("_s"))).cast("long").alias("n_words"),
+        F.sum("_occ").cast("long").alias("n_words"),
         F.map_from_entries(
             F.collect_list(F.when(F.col("_class").isNotNull(), F.struct("_class", "_s")))
         ).alias("sums"),

@@ -3,7 +3,7 @@
 The listing holds one row per file under ``/corpus/train/`` and
 ``/corpus/test/``; the layout rules of :mod:`tallybayes.sources.corpus`
 decide which files are documents. Jobs that store results write under the
-session's shared work folder (see :func:`tallybayes.session.job_dir`),
+session's shared work folder (see :func:`tallybayes.session.output_path`),
 replacing their earlier output, and return what they stored as read back.
 """
 
@@ -16,7 +16,7 @@ from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.operators import tokens as TK
-from tallybayes.session import job_dir
+from tallybayes.session import input_job_dir, output_path
 from tallybayes.sources import corpus as C
 from tallybayes.sources import keyvalue as KV
 from tallybayes.sources import model_store as MS
@@ -60,14 +60,14 @@ def decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(split, label, doc_id, text): the corpus, stored packed per split and sorted."""
-    out = job_dir(spark, "ingest_corpus", "corpus")
+    out = output_path(spark, "ingest_corpus", tables_dir, "corpus")
     C.write_packed(corpus(spark, tables_dir), out)
     return spark.read.parquet(out).select("split", "label", "doc_id", "text")
 
 
 def quarantine_corpus_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, reason, length, modification_time) of every listed file that is not a document."""
-    out = job_dir(spark, "quarantine_corpus_entries", "quarantine")
+    out = output_path(spark, "quarantine_corpus_entries", tables_dir, "quarantine")
     C.quarantine(listing(spark, tables_dir), CORPUS_ROOT).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -87,7 +87,7 @@ def corpus_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the training split, store the model, and return its counts as stored."""
-    out = job_dir(spark, "train_model", "model")
+    out = output_path(spark, "train_model", tables_dir, "model")
     train = corpus(spark, tables_dir).where(F.col("split") == "train")
     MS.save_model(M.fit(train), out)
     return MS.load_model(spark, out).combined()
@@ -95,7 +95,7 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the trained model over any older one at the same place and read every part back."""
-    out = job_dir(spark, "save_and_reload_model", "model")
+    out = output_path(spark, "save_and_reload_model", tables_dir, "model")
     MS.save_model(trained(spark, tables_dir), out)
     return MS.load_model(spark, out).combined()
 
@@ -121,7 +121,7 @@ def classify_test_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus(spark, tables_dir)
     model = trained(spark, tables_dir)
     preds = S.classify(docs.where(F.col("split") == "test"), model, _KEYS)
-    return write_predictions(preds, job_dir(spark, "classify_test_corpus", "predictions"))
+    return write_predictions(preds, output_path(spark, "classify_test_corpus", tables_dir, "predictions"))
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each stage reads what the previous one stored, so a failure stops the
     job with the stage's error and nothing later runs on partial input.
     """
-    base = job_dir(spark, "train_and_evaluate")
+    base = input_job_dir(spark, "train_and_evaluate", tables_dir)
     packed = f"{base}/corpus"
     C.write_packed(corpus(spark, tables_dir), packed)
     train = C.read_packed_split(spark, packed, "train")
@@ -147,14 +147,14 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_model_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(kind, key, value): the trained model as '@'-keyed 32-bit records, one dataset per kind."""
-    out = job_dir(spark, "export_model_sequence", "records")
+    out = output_path(spark, "export_model_sequence", tables_dir, "records")
     KV.write_record_sets(KV.model_records(trained(spark, tables_dir)), out, "kind")
     return KV.read_record_sets(spark, out, "kind")
 
 
 def export_predictions_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(key, value): test-corpus predictions as 'label@doc_id' -> 'predicted@score'."""
-    out = job_dir(spark, "export_predictions_sequence", "predictions")
+    out = output_path(spark, "export_predictions_sequence", tables_dir, "predictions")
     test = corpus(spark, tables_dir).where(F.col("split") == "test")
     KV.check_labels(test)
     preds = S.classify(test, trained(spark, tables_dir), _KEYS)
@@ -164,7 +164,7 @@ def export_predictions_sequence(spark: SparkSession, tables_dir: str) -> DataFra
 
 def export_corpus_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(split, key, value): each document's original bytes under 'label@doc_id', one dataset per split."""
-    out = job_dir(spark, "export_corpus_sequence", "records")
+    out = output_path(spark, "export_corpus_sequence", tables_dir, "records")
     docs = C.ingest_bytes(listing(spark, tables_dir), CORPUS_ROOT)
     KV.write_record_sets(KV.corpus_records(docs), out, "split")
     return KV.read_record_sets(spark, out, "split")

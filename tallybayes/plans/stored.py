@@ -9,7 +9,9 @@ from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.plans import file_corpus as FC
-from tallybayes.session import input_job_dir, job_dir
+from tallybayes.session import input_job_dir, output_path
+from tallybayes.functions.text import decode_utf8
+from tallybayes.sources import corpus as C
 from tallybayes.sources import model_store as MS
 from tallybayes.sources import packed as PK
 from tallybayes.sources import predictions as PR
@@ -29,14 +31,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, doc_id, text, copies, conflicting) per key; conflicting keys are stored for review."""
     docs = packed_documents(spark, tables_dir)
-    out = job_dir(spark, "read_packed_corpus", "conflicts")
+    out = output_path(spark, "read_packed_corpus", tables_dir, "conflicts")
     docs.where(F.col("conflicting")).write.mode("overwrite").parquet(out)
     return docs
 
 
 def train_from_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the non-conflicting packed documents, store the model, return its counts."""
-    out = job_dir(spark, "train_from_packed_corpus", "model")
+    out = output_path(spark, "train_from_packed_corpus", tables_dir, "model")
     docs = PK.usable_documents(packed_documents(spark, tables_dir))
     MS.save_model(M.fit(docs), out)
     return MS.load_model(spark, out).combined()
@@ -166,44 +168,47 @@ def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame
     model = saved_model(spark, tables_dir)
     test = FC.corpus(spark, tables_dir).where(F.col("split") == "test")
     preds = S.classify(test, model, _KEYS)
-    return FC.write_predictions(preds, job_dir(spark, "classify_with_saved_model", "predictions"))
+    return FC.write_predictions(preds, output_path(spark, "classify_with_saved_model", tables_dir, "predictions"))
 
 
-def corpus_fingerprint(docs: DataFrame) -> str:
-    """An order-independent content fingerprint of a labelled corpus (one aggregate pass)."""
-    h = F.xxhash64("label", "doc_id", "text")
-    row = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
-    return f"{row['n']}:{row['s']}"
+_DOC_KEYS = ["path", "length", "modification_time"]
 
 
 def update_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the file corpus's training counts to the saved model and store the merged model.
 
-    The store keeps committed model versions; each records the corpora merged
-    into it, so running again with the same corpus returns the stored model
-    without adding the counts twice.
+    The store keeps committed model versions. Each version lists the
+    documents merged into it (path, size, modification time), so a rerun
+    adds only documents not merged before; with an unchanged corpus it
+    returns the stored model as it is.
     """
     store = input_job_dir(spark, "update_saved_model", tables_dir)
     versions = _versions(spark, store)
-    train = FC.corpus(spark, tables_dir).where(F.col("split") == "train")
-    mark = corpus_fingerprint(train)
+    entries = C.classify_entries(FC.listing(spark, tables_dir), FC.CORPUS_ROOT).where(
+        F.col("reason").isNull() & (F.col("split") == "train")
+    )
     if versions:
         latest = f"{store}/{versions[-1]}"
-        merged_before = {r.corpus for r in spark.read.parquet(f"{latest}/merged_corpora").collect()}
-        if mark in merged_before:
+        merged_docs = spark.read.parquet(f"{latest}/merged_documents")
+        new_keys = entries.select(*_DOC_KEYS).join(merged_docs, _DOC_KEYS, "left_anti")
+        if new_keys.limit(1).count() == 0:
             return MS.load_model(spark, f"{latest}/model").combined()
+        new_entries = entries.join(new_keys, _DOC_KEYS, "left_semi")
         base = MS.load_model(spark, f"{latest}/model")
         number = int(versions[-1].split("-")[1]) + 1
     else:
+        merged_docs = None
+        new_entries = entries
         wc = saved_word_counts(spark, tables_dir)
         base = MS.model_from_saved(wc.select("label", "word", "word_count"), saved_class_counts(spark, tables_dir))
-        merged_before = set()
         number = 1
-    merged = M.merge_models(base, M.fit(train))
+    new_docs = new_entries.select("label", decode_utf8("content").alias("text"))
+    merged = M.merge_models(base, M.fit(new_docs))
     folder = f"{store}/version-{number:06d}"
     MS.save_model(merged, f"{folder}/model")
-    spark.createDataFrame([(m,) for m in sorted(merged_before | {mark})], "corpus string").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/merged_corpora")
+    ledger = new_entries.select(*_DOC_KEYS)
+    if merged_docs is not None:
+        ledger = merged_docs.unionByName(ledger)
+    ledger.write.mode("overwrite").parquet(f"{folder}/merged_documents")
     _commit(spark, folder)
     return MS.load_model(spark, f"{folder}/model").combined()

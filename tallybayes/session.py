@@ -9,6 +9,7 @@ because a machine-local folder is not visible to other executors.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,35 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tallybayes", *parts])
 
 
+def _code_version() -> str:
+    """A digest of this package's source, so state kept by one version of the jobs is not reused by another."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode("utf-8") + f.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def input_job_dir(spark: SparkSession, job: str, inputs: str) -> str:
-    """A job folder specific to one input location, so different inputs never share state."""
-    return job_dir(spark, job, hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:12])
+    """A folder for a job's kept state (stream checkpoints, versioned tables).
+
+    Specific to one input location and to this version of the code, so
+    neither different inputs nor an updated job ever resume each other's
+    state.
+    """
+    key = hashlib.sha1(f"{inputs}|{CODE_VERSION}".encode("utf-8")).hexdigest()[:12]
+    return job_dir(spark, job, key)
+
+
+def output_path(spark: SparkSession, job: str, inputs: str, name: str) -> str:
+    """Where a job stores one of its output tables for a given input location."""
+    return f"{input_job_dir(spark, job, inputs)}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
