@@ -16,6 +16,7 @@ from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.operators import tokens as TK
+from tallybayes.plans import workflow
 from tallybayes.session import input_job_dir, output_path
 from tallybayes.sources import corpus as C
 from tallybayes.sources import keyvalue as KV
@@ -135,11 +136,8 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     C.write_packed(corpus(spark, tables_dir), packed)
     train = C.read_packed_split(spark, packed, "train")
     test = C.read_packed_split(spark, packed, "test")
-    MS.save_model(M.fit(train), f"{base}/model")
-    model = MS.load_model(spark, f"{base}/model")
-    preds = write_predictions(S.classify(test, model, _KEYS), f"{base}/predictions")
-    E.evaluation_report(preds).write.mode("overwrite").parquet(f"{base}/metrics")
-    return spark.read.parquet(f"{base}/metrics")
+    _, metrics = workflow.train_and_evaluate(train, test, out=base)
+    return metrics
 
 
 # --- export to the key/value layout ---------------------------------------

@@ -128,3 +128,64 @@ def write_record_sets(records: DataFrame, path: str, by: str, mode: str = "overw
 def read_record_sets(spark: SparkSession, path: str, by: str) -> DataFrame:
     """Read datasets written by :func:`write_record_sets` as (by, key, value)."""
     return spark.read.parquet(path).select(by, "key", "value")
+
+
+# The five stored dataset kinds and how their records map to typed columns.
+KINDS = ("docs", "doc_counts", "word_counts", "token_totals", "predictions")
+_VALUE_TYPES = {
+    "docs": "binary",
+    "doc_counts": "int",
+    "word_counts": "int",
+    "token_totals": "int",
+    "predictions": "string",
+}
+
+
+def to_records(df: DataFrame, kind: str) -> DataFrame:
+    """(key, value) records of one dataset kind, checked for what the layout cannot hold."""
+    if kind == "docs":
+        check_labels(df)
+        return df.select(join_at("label", "doc_id").alias("key"), F.col("content").alias("value"))
+    if kind == "predictions":
+        return prediction_records(df)
+    count = {"doc_counts": "doc_count", "word_counts": "word_count", "token_totals": "token_total"}[kind]
+    key = join_at("label", "word") if kind == "word_counts" else F.col("label")
+    _fail_if_any(
+        df.where(F.col("label").contains("@") | (F.col(count) > INT32_MAX)).select(F.col("label")),
+        "cannot export as 32-bit '@'-keyed records",
+    )
+    return df.select(key.alias("key"), F.col(count).cast("int").alias("value"))
+
+
+def from_records(records: DataFrame, kind: str) -> DataFrame:
+    """Typed columns of one dataset kind from its (key, value) records."""
+    if kind == "docs":
+        return records.select(before_first_at("key").alias("label"), after_first_at("key").alias("doc_id"), F.col("value").alias("content"))
+    if kind == "predictions":
+        return records.select(
+            before_first_at("key").alias("label"),
+            after_first_at("key").alias("doc_id"),
+            before_first_at("value").alias("predicted"),
+            after_first_at("value").try_cast("double").alias("score"),
+        )
+    if kind == "word_counts":
+        return records.select(
+            before_first_at("key").alias("label"), after_first_at("key").alias("word"),
+            F.col("value").cast("bigint").alias("word_count"),
+        )
+    count = {"doc_counts": "doc_count", "token_totals": "token_total"}[kind]
+    return records.select(F.col("key").alias("label"), F.col("value").cast("bigint").alias(count))
+
+
+def write_table(df: DataFrame, path: str, kind: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Store one dataset kind in the key/value layout (Parquet or SequenceFile)."""
+    if kind not in KINDS:
+        raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
+    write_records(to_records(df, kind), path, fmt=fmt, mode=mode)
+
+
+def read_table(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
+    """Read one dataset kind stored in the key/value layout, every part file included."""
+    if kind not in KINDS:
+        raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")
+    return from_records(read_records(spark, path, fmt=fmt, value_type=_VALUE_TYPES[kind]), kind)

@@ -158,3 +158,17 @@ def test_prediction_records_read_back_exactly(spark):
     recs = KV.prediction_records(preds).collect()
     back = {r.key: float(r.value.split("@", 1)[1]) for r in recs}
     assert back == {"A@1": -1234.5678901234567, "B@2": float("-inf"), "C@3@x": 1e-300}
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "sequence"])
+def test_every_kind_round_trips(spark, scratch, fmt):
+    train, _ = frames(spark)
+    m = M.fit(train)
+    docs = spark.createDataFrame([("A", "1.txt", bytearray(b"aa \xff")), ("B", "x@y", bytearray(b""))], "label string, doc_id string, content binary")
+    preds = spark.createDataFrame([("A", "1", "B", -12.5), ("B", "2", "B", float("-inf"))], "label string, doc_id string, predicted string, score double")
+    tables = {"docs": docs, "doc_counts": m.doc_counts, "word_counts": m.word_counts, "token_totals": m.token_totals, "predictions": preds}
+    for kind, df in tables.items():
+        path = os.path.join(scratch, fmt, kind)
+        KV.write_table(df, path, kind, fmt=fmt, mode="error")
+        back = KV.read_table(spark, path, kind, fmt=fmt)
+        assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect())), kind
