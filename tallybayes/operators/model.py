@@ -54,7 +54,9 @@ class NaiveBayesModel:
         """
         wc = cut_lineage(self.word_counts)
         dc = cut_lineage(self.doc_counts)
-        tt = cut_lineage(class_token_totals(wc) if self.derived_totals else self.token_totals)
+        # Totals of a trained model are a small aggregate of the stored word
+        # counts; stored totals of a saved model are kept as they are.
+        tt = class_token_totals(wc) if self.derived_totals else cut_lineage(self.token_totals)
         return replace(self, doc_counts=dc, word_counts=wc, token_totals=tt)
 
     def combined(self) -> DataFrame:

@@ -100,6 +100,10 @@ def output_path(spark: SparkSession, job: str, inputs: str, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame to the reliable checkpoint folder and cut its lineage."""
+    """Materialize a DataFrame to the reliable checkpoint folder and cut its lineage.
+
+    The checkpoint folder is the shared one named by ``spark.checkpoint.dir``,
+    so a lost executor does not send later stages back to the input.
+    """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)

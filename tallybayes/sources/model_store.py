@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.functions.keys import after_last_at, before_last_at, unwrap_int32
-from tallybayes.operators.model import NaiveBayesModel
+from tallybayes.operators.model import NaiveBayesModel, class_token_totals
 from tallybayes.operators.tokens import TextSettings
 from tallybayes.sources import storage
 
@@ -37,9 +37,14 @@ def save_model(model: NaiveBayesModel, path: str, mode: str = "overwrite") -> No
     model.word_counts.select("label", "word", F.col("word_count").cast("bigint")).write.mode(mode).parquet(
         f"{base}/word_counts"
     )
-    model.token_totals.select("label", F.col("token_total").cast("bigint")).write.mode(mode).parquet(
-        f"{base}/token_totals"
+    # Totals of a trained model come from the word counts just stored, so
+    # the corpus is not tokenized a second time.
+    totals = (
+        class_token_totals(spark.read.parquet(f"{base}/word_counts"))
+        if model.derived_totals
+        else model.token_totals
     )
+    totals.select("label", F.col("token_total").cast("bigint")).write.mode(mode).parquet(f"{base}/token_totals")
     settings = spark.createDataFrame(
         [(list(model.settings.stop_words), model.settings.split_compounds, model.smoothing)],
         "stop_words array<string>, split_compounds boolean, smoothing string",
