@@ -2,16 +2,20 @@
 
 Predictions are first reduced to counts per (label, predicted) pair, with
 partial aggregation, so everything after that works on at most
-classes x classes rows, however many predictions there are. The pair counts
-are checkpointed: the (expensive) predictions are computed once, and the
-several branches of a report all read the small stored table. Classes are the
-distinct non-NULL values of both columns; rows with a NULL label are left
-out. Undefined ratios are NULL, never NaN, and a NULL in any class makes the
-corresponding macro average NULL.
+classes x classes rows (per group), however many predictions there are. The
+pair counts are checkpointed: the (expensive) predictions are computed once,
+and the several branches of a report all read the small stored table.
+
+Classes are the distinct non-NULL values of both columns; rows with a NULL
+label are left out. Undefined ratios are NULL, never NaN, and a NULL in any
+class makes the corresponding macro average NULL. Every function also works
+per group (for example per scoring run) with ``groups``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,93 +23,110 @@ from tallybayes.functions.metrics import f1, ratio, strict_mean
 from tallybayes.session import cut_lineage
 
 REPORT_COLUMNS = ["scope", "label", "tp", "fn", "fp", "tn", "precision", "recall", "f1"]
+COUNTS = ("tp", "fn", "fp", "tn")
 
 
-def pair_counts(predictions: DataFrame, label_col: str = "label", predicted_col: str = "predicted") -> DataFrame:
-    """(label, predicted, n) over rows with a non-NULL label."""
+def pair_counts(
+    predictions: DataFrame,
+    label_col: str = "label",
+    predicted_col: str = "predicted",
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """(groups..., label, predicted, n) over rows with a non-NULL label."""
     return (
         predictions.where(F.col(label_col).isNotNull())
-        .groupBy(F.col(label_col).cast("string").alias("label"), F.col(predicted_col).cast("string").alias("predicted"))
+        .groupBy(
+            *groups,
+            F.col(label_col).cast("string").alias("label"),
+            F.col(predicted_col).cast("string").alias("predicted"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def confusion_from_pairs(pairs: DataFrame) -> DataFrame:
-    """(label, tp, fn, fp, tn) per class from pair counts."""
-    by_label = pairs.groupBy("label").agg(
+def confusion_from_pairs(pairs: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """(groups..., label, tp, fn, fp, tn) per class from pair counts."""
+    g = list(groups)
+    by_label = pairs.groupBy(*g, "label").agg(
         F.sum("n").alias("n_label"),
         F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
     )
     by_pred = (
         pairs.where(F.col("predicted").isNotNull())
-        .groupBy(F.col("predicted").alias("label"))
+        .groupBy(*g, F.col("predicted").alias("label"))
         .agg(F.sum("n").alias("n_pred"))
     )
-    total = pairs.agg(F.sum("n").alias("n_total"))
+    total = pairs.groupBy(*g).agg(F.sum("n").alias("n_total"))
+    classes = by_label.join(by_pred, [*g, "label"], "full_outer")
+    # Without groups the total is a single row; with groups it has one row per group.
+    classes = classes.join(total, g) if g else classes.crossJoin(F.broadcast(total))
     tp = F.coalesce(F.col("tp"), F.lit(0))
     fn = F.coalesce(F.col("n_label"), F.lit(0)) - tp
     fp = F.coalesce(F.col("n_pred"), F.lit(0)) - tp
-    return (
-        by_label.join(by_pred, "label", "full_outer")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "label",
-            tp.cast("bigint").alias("tp"),
-            fn.cast("bigint").alias("fn"),
-            fp.cast("bigint").alias("fp"),
-            (F.col("n_total") - tp - fn - fp).cast("bigint").alias("tn"),
-        )
+    return classes.select(
+        *g,
+        "label",
+        tp.cast("bigint").alias("tp"),
+        fn.cast("bigint").alias("fn"),
+        fp.cast("bigint").alias("fp"),
+        (F.col("n_total") - tp - fn - fp).cast("bigint").alias("tn"),
     )
 
 
-def confusion_counts(predictions: DataFrame, label_col: str = "label", predicted_col: str = "predicted") -> DataFrame:
-    """(label, tp, fn, fp, tn) for every class over the predictions."""
-    return confusion_from_pairs(cut_lineage(pair_counts(predictions, label_col, predicted_col)))
+def confusion_counts(
+    predictions: DataFrame,
+    label_col: str = "label",
+    predicted_col: str = "predicted",
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """(groups..., label, tp, fn, fp, tn) for every class over the predictions."""
+    pairs = cut_lineage(pair_counts(predictions, label_col, predicted_col, groups))
+    return confusion_from_pairs(pairs, groups)
 
 
-def class_metrics(confusion: DataFrame) -> DataFrame:
-    """(label, precision, recall, f1) per class."""
+def _with_metrics(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     p = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     r = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    return confusion.select("label", p.alias("precision"), r.alias("recall")).select(
-        "label", "precision", "recall", f1(F.col("precision"), F.col("recall")).alias("f1")
+    return counts.select(*keep, p.alias("precision"), r.alias("recall")).select(
+        *keep, "precision", "recall", f1(F.col("precision"), F.col("recall")).alias("f1")
     )
 
 
-def micro_metrics(confusion: DataFrame) -> DataFrame:
-    """One row: the four counts summed over classes and their precision, recall and F1."""
-    sums = confusion.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fn", "fp", "tn")])
-    p = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    r = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    return sums.select("tp", "fn", "fp", "tn", p.alias("precision"), r.alias("recall")).select(
-        "tp", "fn", "fp", "tn", "precision", "recall", f1(F.col("precision"), F.col("recall")).alias("f1")
+def class_metrics(confusion: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """(groups..., label, precision, recall, f1) per class."""
+    return _with_metrics(confusion, [*groups, "label", *COUNTS]).drop(*COUNTS)
+
+
+def micro_metrics(confusion: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """One row (per group): the four counts summed over classes and their precision, recall and F1."""
+    sums = confusion.groupBy(*groups).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS]
     )
+    return _with_metrics(sums, [*groups, *COUNTS])
 
 
-def macro_metrics(confusion: DataFrame) -> DataFrame:
-    """One row: the unweighted mean of each per-class metric, NULL if any class's is NULL."""
-    m = class_metrics(confusion)
-    return m.agg(
+def macro_metrics(confusion: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """One row (per group): the unweighted mean of each per-class metric, NULL if any class's is NULL."""
+    return class_metrics(confusion, groups).groupBy(*groups).agg(
         strict_mean(F.col("precision")).alias("precision"),
         strict_mean(F.col("recall")).alias("recall"),
         strict_mean(F.col("f1")).alias("f1"),
     )
 
 
-def report_from_confusion(confusion: DataFrame) -> DataFrame:
-    """Per-class ('class'), 'micro' and 'macro' rows in one table."""
-    per_class = confusion.join(class_metrics(confusion), "label").select(
-        F.lit("class").alias("scope"), "label", "tp", "fn", "fp", "tn", "precision", "recall", "f1"
+def report_from_confusion(confusion: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per-class ('class'), 'micro' and 'macro' rows in one table (per group)."""
+    g = list(groups)
+    no_label = F.lit(None).cast("string").alias("label")
+    per_class = _with_metrics(confusion, [*g, "label", *COUNTS]).select(
+        *g, F.lit("class").alias("scope"), "label", *COUNTS, "precision", "recall", "f1"
     )
-    micro = micro_metrics(confusion).select(
-        F.lit("micro").alias("scope"), F.lit(None).cast("string").alias("label"),
-        "tp", "fn", "fp", "tn", "precision", "recall", "f1",
+    micro = micro_metrics(confusion, g).select(
+        *g, F.lit("micro").alias("scope"), no_label, *COUNTS, "precision", "recall", "f1"
     )
     none = F.lit(None).cast("bigint")
-    macro = macro_metrics(confusion).select(
-        F.lit("macro").alias("scope"), F.lit(None).cast("string").alias("label"),
-        none.alias("tp"), none.alias("fn"), none.alias("fp"), none.alias("tn"),
-        "precision", "recall", "f1",
+    macro = macro_metrics(confusion, g).select(
+        *g, F.lit("macro").alias("scope"), no_label, *[none.alias(c) for c in COUNTS], "precision", "recall", "f1"
     )
     return per_class.unionByName(micro).unionByName(macro)
 
@@ -120,54 +141,8 @@ def grouped_evaluation_report(
 ) -> DataFrame:
     """The report computed separately for each value of ``group_col`` (e.g. a scoring run).
 
-    Classes are those of each group. Works on pair counts per group, so the
-    size after the first aggregation is groups x classes x classes.
+    Classes are those of each group; the work after the first aggregation is
+    groups x classes x classes rows.
     """
-    pairs = cut_lineage(
-        predictions.where(F.col(label_col).isNotNull())
-        .groupBy(group_col, F.col(label_col).cast("string").alias("label"), F.col(predicted_col).cast("string").alias("predicted"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    g = group_col
-    by_label = pairs.groupBy(g, "label").agg(
-        F.sum("n").alias("n_label"),
-        F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"),
-    )
-    by_pred = (
-        pairs.where(F.col("predicted").isNotNull())
-        .groupBy(g, F.col("predicted").alias("label"))
-        .agg(F.sum("n").alias("n_pred"))
-    )
-    total = pairs.groupBy(g).agg(F.sum("n").alias("n_total"))
-    tp = F.coalesce(F.col("tp"), F.lit(0))
-    fn = F.coalesce(F.col("n_label"), F.lit(0)) - tp
-    fp = F.coalesce(F.col("n_pred"), F.lit(0)) - tp
-    conf = (
-        by_label.join(by_pred, [g, "label"], "full_outer")
-        .join(total, g)
-        .select(
-            g, "label",
-            tp.cast("bigint").alias("tp"), fn.cast("bigint").alias("fn"), fp.cast("bigint").alias("fp"),
-            (F.col("n_total") - tp - fn - fp).cast("bigint").alias("tn"),
-        )
-    )
-    p = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    r = ratio(F.col("tp"), F.col("tp") + F.col("fn"))
-    per_class = conf.select(
-        g, F.lit("class").alias("scope"), "label", "tp", "fn", "fp", "tn", p.alias("precision"), r.alias("recall")
-    ).withColumn("f1", f1(F.col("precision"), F.col("recall")))
-    sums = conf.groupBy(g).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fn", "fp", "tn")])
-    micro = sums.select(
-        g, F.lit("micro").alias("scope"), F.lit(None).cast("string").alias("label"),
-        "tp", "fn", "fp", "tn", p.alias("precision"), r.alias("recall"),
-    ).withColumn("f1", f1(F.col("precision"), F.col("recall")))
-    none = F.lit(None).cast("bigint")
-    macro = per_class.groupBy(g).agg(
-        strict_mean(F.col("precision")).alias("precision"),
-        strict_mean(F.col("recall")).alias("recall"),
-        strict_mean(F.col("f1")).alias("f1"),
-    ).select(
-        g, F.lit("macro").alias("scope"), F.lit(None).cast("string").alias("label"),
-        none.alias("tp"), none.alias("fn"), none.alias("fp"), none.alias("tn"), "precision", "recall", "f1",
-    )
-    return per_class.unionByName(micro).unionByName(macro)
+    conf = confusion_counts(predictions, label_col, predicted_col, [group_col])
+    return report_from_confusion(conf, [group_col])

@@ -53,14 +53,14 @@ class UnknownClassError(ValueError):
 def candidates(model: NaiveBayesModel, classes: Iterable[str] | None = None) -> DataFrame:
     """(label, log_prior, log_denominator) for every class that can be scored.
 
-    Candidates are classes with a positive word total. Priors keep N as the
+    Candidates are classes with a positive document count and word total. Priors keep N as the
     sum over all classes, including those that are not candidates. With
     ``classes`` the list is restricted (listed once each) and any class that
     is not a candidate raises :class:`UnknownClassError` naming it.
     """
     dc = model.doc_counts
     n = dc.agg(F.sum("doc_count").alias("_n"))
-    per_class = denominators(model).join(dc, "label").crossJoin(F.broadcast(n))
+    per_class = denominators(model).join(dc.where(F.col("doc_count") > 0), "label").crossJoin(F.broadcast(n))
     cands = per_class.select(
         "label",
         F.log10(F.col("doc_count").cast("double") / F.col("_n").cast("double")).alias("log_prior"),

@@ -31,9 +31,6 @@ class TextSettings:
     stop_words: tuple[str, ...] = field(default=T.DEFAULT_STOP_WORDS)
     split_compounds: bool = False
 
-    def as_row(self) -> dict:
-        return {"stop_words": list(self.stop_words), "split_compounds": self.split_compounds}
-
 
 DEFAULT_SETTINGS = TextSettings()
 
@@ -62,6 +59,7 @@ def token_counts(docs: DataFrame, keys: Sequence[str] | str, text_col: str = "te
 
 
 def _pieces(tokens: DataFrame, keys: list[str], settings: TextSettings, col: str) -> DataFrame:
+    """Compound pieces when the settings ask for them; a NULL token stays one NULL row."""
     if not settings.split_compounds:
         return tokens
     return tokens.select(*keys, F.explode(T.compound_pieces(col)).alias(col))
@@ -72,17 +70,45 @@ def word_filter(col: str, settings: TextSettings = DEFAULT_SETTINGS) -> Column:
     return T.is_word(col) & ~T.is_stop_word(col, settings.stop_words)
 
 
+def keep_words(tokens: DataFrame, col: str = "token") -> DataFrame:
+    """Token rows whose token consists only of two or more ASCII letters."""
+    return tokens.where(T.is_word(col))
+
+
+def drop_stop_words(tokens: DataFrame, stop_words=T.DEFAULT_STOP_WORDS, col: str = "token") -> DataFrame:
+    """Token rows that are not stop words, matched exactly.
+
+    ``stop_words`` is a list, or a DataFrame whose first column holds the
+    words (then applied with an anti join sized at run time).
+    """
+    if isinstance(stop_words, DataFrame):
+        stops = stop_words.select(F.col(stop_words.columns[0]).alias(col)).where(F.col(col).isNotNull()).distinct()
+        return tokens.join(stops, on=col, how="left_anti")
+    return tokens.where(~T.is_stop_word(col, stop_words))
+
+
+def split_compounds(tokens: DataFrame, col: str = "token") -> DataFrame:
+    """Token rows with dotted (else hyphenated) tokens replaced by their pieces."""
+    others = [c for c in tokens.columns if c != col]
+    return tokens.select(*others, F.explode(T.compound_pieces(col)).alias(col)).where(F.col(col) != "")
+
+
 def words(
     docs: DataFrame,
     keys: Sequence[str] | str,
     text_col: str = "text",
     settings: TextSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """One row per word occurrence: keys + ``word``."""
+    """One row per word occurrence: keys + ``word``.
+
+    Composes tokenizing, optional compound splitting, the word test and the
+    stop-word list into one narrow, code-generated step.
+    """
     k = _cols(keys)
     toks = docs.select(*k, F.explode(_token_array(text_col)).alias("word"))
-    toks = _pieces(toks, k, settings, "word")
-    return toks.where(word_filter("word", settings))
+    if settings.split_compounds:
+        toks = split_compounds(toks, "word")
+    return drop_stop_words(keep_words(toks, "word"), settings.stop_words, "word")
 
 
 def words_with_stop_table(
@@ -99,9 +125,8 @@ def words_with_stop_table(
     otherwise, so a long list is no problem.
     """
     k = _cols(keys)
-    stops = stop_words.select(F.col(stop_col).alias("word")).where(F.col("word").isNotNull()).distinct()
-    toks = docs.select(*k, F.explode(_token_array(text_col)).alias("word")).where(T.is_word("word"))
-    return toks.join(stops, on="word", how="left_anti").select(*k, "word")
+    toks = keep_words(docs.select(*k, F.explode(_token_array(text_col)).alias("word")), "word")
+    return drop_stop_words(toks, stop_words.select(stop_col), "word").select(*k, "word")
 
 
 def term_frequencies(word_rows: DataFrame, keys: Sequence[str] | str) -> DataFrame:

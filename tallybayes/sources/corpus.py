@@ -84,6 +84,12 @@ def quarantine(listing: DataFrame, root: str = "/corpus") -> DataFrame:
     )
 
 
+def decode_documents(docs: DataFrame, content_col: str = "content", text_col: str = "text") -> DataFrame:
+    """Replace a binary content column by its text, invalid UTF-8 repaired rather than fatal."""
+    others = [c for c in docs.columns if c != content_col]
+    return docs.select(*others, decode_utf8(content_col).alias(text_col))
+
+
 def decode_listing(listing: DataFrame) -> DataFrame:
     """(path, text, bad_bytes) for every entry; invalid UTF-8 becomes U+FFFD."""
     return listing.select(
