@@ -21,13 +21,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybayes.operators.tokens import DEFAULT_SETTINGS, TextSettings, words
 from tallybayes.session import cut_lineage
 
-SMOOTHINGS = ("reference", "laplace")
+SMOOTHINGS = ("add_one", "laplace")
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class NaiveBayesModel:
     word_counts: DataFrame
     token_totals: DataFrame
     settings: TextSettings = DEFAULT_SETTINGS
-    smoothing: str = "reference"
+    smoothing: str = "add_one"
     # True when token_totals is computed from word_counts (trained models);
     # stored models keep the totals they were saved with.
     derived_totals: bool = False
@@ -69,7 +69,7 @@ def fit(
     label_col: str = "label",
     text_col: str = "text",
     settings: TextSettings = DEFAULT_SETTINGS,
-    smoothing: str = "reference",
+    smoothing: str = "add_one",
 ) -> NaiveBayesModel:
     """Train the count model from labelled documents (NULL labels are left out)."""
     train = docs.where(F.col(label_col).isNotNull())
@@ -213,3 +213,34 @@ def merge_models(a: NaiveBayesModel, b: NaiveBayesModel) -> NaiveBayesModel:
         .agg(F.sum("token_total").cast("bigint").alias("token_total"))
     )
     return NaiveBayesModel(dc, wc, tt, a.settings, a.smoothing)
+
+
+def top_class_words(model: NaiveBayesModel, k: int = 10) -> DataFrame:
+    """(label, rank, word, word_count, log_ratio): each class's k most telling words.
+
+    log_ratio = log10((n(c, w) + 1) / T(c)) - log10((n(not c, w) + 1) / T(not c)),
+    how much likelier the word is in the class than in all other classes
+    together under the add-one numerator. Ties go to the smaller word. The
+    per-class ranking is a row_number window that Spark limits per task
+    before the shuffle, so a large class never ranks its whole vocabulary
+    in one task.
+    """
+    word_totals = model.word_counts.groupBy("word").agg(F.sum("word_count").alias("_all"))
+    grand = model.token_totals.agg(F.sum("token_total").alias("_grand"))
+    rest_total = F.col("_grand") - F.col("token_total")
+    rest_count = F.col("_all") - F.col("word_count")
+    ratio = F.log10((F.col("word_count") + 1) / F.col("token_total")) - F.log10(
+        (rest_count + 1) / F.nullif(rest_total, F.lit(0))
+    )
+    scored = (
+        model.word_counts.join(word_totals, "word")
+        .join(model.token_totals, "label")
+        .crossJoin(F.broadcast(grand))
+        .select("label", "word", "word_count", ratio.alias("log_ratio"))
+    )
+    w = Window.partitionBy("label").orderBy(F.col("log_ratio").desc_nulls_last(), F.col("word"))
+    return (
+        scored.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("label", "rank", "word", F.col("word_count").cast("bigint").alias("word_count"), "log_ratio")
+    )

@@ -276,3 +276,19 @@ def classify(
 ) -> DataFrame:
     """keys + (predicted, score): the best class of every document."""
     return best_class(document_scores(docs, model, keys, text_col, classes), keys)
+
+
+def misclassified(scores: DataFrame, keys: Sequence[str] | str, label_col: str = "label") -> DataFrame:
+    """keys + (predicted, score, label_score, margin) for documents predicted wrongly.
+
+    label_score is the true class's score (NULL when it is not a candidate)
+    and margin = score - label_score, how far the true class fell behind.
+    Documents without a label are left out.
+    """
+    k = [keys] if isinstance(keys, str) else list(keys)
+    label, top = _best(F.col("scores"))
+    own = F.filter(F.col("scores"), lambda x: x["candidate"] == F.col(label_col))
+    step = scores.select(*k, label.alias("predicted"), top.alias("score"), F.try_element_at(own, F.lit(1))["score"].alias("label_score"))
+    return step.where(F.col(label_col).isNotNull() & (F.col("predicted") != F.col(label_col))).select(
+        *k, "predicted", "score", "label_score", (F.col("score") - F.col("label_score")).alias("margin")
+    )

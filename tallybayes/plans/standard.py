@@ -24,6 +24,8 @@ from tallybayes.sources.tables import read_table
 SUBSET_CLASSES = ("de", "en")
 # Stop-word list (by list_id) used by the user-edited stop-word job.
 CUSTOM_STOP_LIST = 2
+# Words reported per language by the most-telling-words report.
+TOP_WORDS = 10
 
 
 def is_train(id_col: str = "doc_id") -> Column:
@@ -46,7 +48,7 @@ def test_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(spark, tables_dir).where(~is_train())
 
 
-def trained_model(spark: SparkSession, tables_dir: str, smoothing: str = "reference") -> M.NaiveBayesModel:
+def trained_model(spark: SparkSession, tables_dir: str, smoothing: str = "add_one") -> M.NaiveBayesModel:
     """The standard model, computed once and with its lineage cut."""
     return M.fit(training_documents(spark, tables_dir), smoothing=smoothing).materialize()
 
@@ -151,7 +153,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.score_documents(test_documents(spark, tables_dir), model, _KEYS)
 
 
-def predictions(spark: SparkSession, tables_dir: str, smoothing: str = "reference", classes=None) -> DataFrame:
+def predictions(spark: SparkSession, tables_dir: str, smoothing: str = "add_one", classes=None) -> DataFrame:
     """(doc_id, label, predicted, score) for the held-out documents."""
     model = trained_model(spark, tables_dir, smoothing)
     return S.classify(test_documents(spark, tables_dir), model, _KEYS, classes=classes).select(
@@ -159,6 +161,18 @@ def predictions(spark: SparkSession, tables_dir: str, smoothing: str = "referenc
     )
 
 
+def top_class_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(label, rank, word, word_count, log_ratio): the ten words that most set each language apart."""
+    return M.top_class_words(M.fit(training_documents(spark, tables_dir)), TOP_WORDS)
+
+
+def misclassified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, label, predicted, score, label_score, margin) for held-out documents predicted wrongly."""
+    model = trained_model(spark, tables_dir)
+    scores = S.document_scores(test_documents(spark, tables_dir), model, _KEYS)
+    return S.misclassified(scores, _KEYS)
+
+
 def best_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, label, predicted, score): the language predicted for each held-out document."""
     return predictions(spark, tables_dir)

@@ -243,6 +243,21 @@ SELECT d.label, count(*) AS test_documents,
        count(*) FILTER (WHERE l.predicted = d.label) AS correct_laplace
 FROM best d JOIN laplace_best l USING (doc_id) WHERE d.label IS NOT NULL GROUP BY d.label"""
 
+TOP_CLASS_WORDS_SQL = f"""WITH {_STANDARD},
+word_all AS (SELECT word, sum(word_count) AS n_all FROM word_counts GROUP BY word),
+grand AS (SELECT sum(token_total) AS g FROM token_totals),
+scored AS (SELECT w.label, w.word, w.word_count,
+                  log10((w.word_count + 1) / t.token_total)
+                  - log10((a.n_all - w.word_count + 1) / nullif(grand.g - t.token_total, 0)) AS log_ratio
+           FROM word_counts w JOIN word_all a USING (word) JOIN token_totals t USING (label) CROSS JOIN grand),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY log_ratio DESC NULLS LAST, word) AS rank FROM scored)
+SELECT label, rank, word, word_count, log_ratio FROM ranked WHERE rank <= 10"""
+
+MISCLASSIFIED_HELD_OUT_SQL = f"""WITH {_STANDARD_SCORES},{_best(["doc_id", "label"])}
+SELECT b.doc_id, b.label, b.predicted, b.score, s.score AS label_score, b.score - s.score AS margin
+FROM best b LEFT JOIN scores s ON s.doc_id = b.doc_id AND s.candidate = b.label
+WHERE b.label IS NOT NULL AND b.predicted <> b.label"""
+
 _HELD_OUT_REPORT = _PREDICTIONS + "," + _report("best")
 
 HELD_OUT_CONFUSION_SQL = f"WITH {_HELD_OUT_REPORT} SELECT label, tp, fn, fp, tn FROM report WHERE scope = 'class'"
@@ -514,6 +529,8 @@ def statements() -> dict[str, str]:
         "word_evidence": HELD_OUT_WORD_EVIDENCE_SQL,
         "score_documents": HELD_OUT_SCORES_SQL,
         "best_class": HELD_OUT_LANGUAGE_PREDICTIONS_SQL,
+        "top_class_words": TOP_CLASS_WORDS_SQL,
+        "misclassified_documents": MISCLASSIFIED_HELD_OUT_SQL,
         "laplace_classify": LAPLACE_LANGUAGE_PREDICTIONS_SQL,
         "classify_class_subset": SUBSET_LANGUAGE_PREDICTIONS_SQL,
         "score_margins": SCORE_MARGINS_SQL,

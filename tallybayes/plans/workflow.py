@@ -19,7 +19,7 @@ def train_and_evaluate(
     label_col: str = "label",
     text_col: str = "text",
     settings: TextSettings = DEFAULT_SETTINGS,
-    smoothing: str = "reference",
+    smoothing: str = "add_one",
 ) -> tuple[DataFrame, DataFrame]:
     """Train on ``train``, classify ``test`` and evaluate: returns (predictions, metrics).
 

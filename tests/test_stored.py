@@ -94,7 +94,7 @@ def test_model_round_trip_replaces_older_model(spark, scratch):
     MS.save_model(m, path)
     loaded = MS.load_model(spark, path)
     assert sorted(map(tuple, loaded.combined().collect())) == sorted(map(tuple, m.combined().collect()))
-    assert loaded.settings == m.settings and loaded.smoothing == "reference"
+    assert loaded.settings == m.settings and loaded.smoothing == "add_one"
 
 
 def test_missing_model_raises(spark, scratch):
