@@ -1,0 +1,37 @@
+"""Trained models shared by the jobs of one session.
+
+Training is the expensive part of most jobs (a full pass over the corpus).
+A model trained and checkpointed for one job is kept for the session's
+other jobs over the same input, keyed by the input's location and its
+size, file count and modification time, so changed input is never served a
+stale model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from tallybayes.operators.model import NaiveBayesModel
+from tallybayes.sources import storage
+from tallybayes.sources.tables import table_path
+
+_cache: dict[tuple, NaiveBayesModel] = {}
+
+
+def shared_model(
+    spark: SparkSession,
+    tables_dir: str,
+    tables: tuple[str, ...],
+    kind: str,
+    build: Callable[[], NaiveBayesModel],
+) -> NaiveBayesModel:
+    """The materialized model ``build`` returns, reused while its input tables are unchanged."""
+    marks = tuple(storage.fingerprint(spark, table_path(tables_dir, t)) for t in tables)
+    key = (spark.sparkContext.applicationId, tables_dir, kind, marks)
+    model = _cache.get(key)
+    if model is None:
+        model = build().materialize()
+        _cache[key] = model
+    return model

@@ -9,6 +9,7 @@ from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.plans import file_corpus as FC
+from tallybayes.plans.models import shared_model
 from tallybayes.session import input_job_dir, output_path
 from tallybayes.functions.text import decode_utf8
 from tallybayes.sources import corpus as C
@@ -157,10 +158,14 @@ def validate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, tables_dir: str) -> M.NaiveBayesModel:
     """The saved model, checked and ready for scoring; raises if it must not be used."""
-    wc = saved_word_counts(spark, tables_dir)
-    cc = saved_class_counts(spark, tables_dir)
-    MS.require_scorable(MS.validate_saved_model(wc, cc))
-    return MS.model_from_saved(wc, cc).materialize()
+
+    def build() -> M.NaiveBayesModel:
+        wc = saved_word_counts(spark, tables_dir)
+        cc = saved_class_counts(spark, tables_dir)
+        MS.require_scorable(MS.validate_saved_model(wc, cc))
+        return MS.model_from_saved(wc, cc)
+
+    return shared_model(spark, tables_dir, ("saved_word_counts", "saved_class_counts"), "saved", build)
 
 
 def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
