@@ -167,16 +167,14 @@ def train_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accumulated_model(spark, base).combined()
 
 
-def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-then-train over the feed: classify each micro-batch, then learn from its labels.
+def run_online(feed: DataFrame, stored: M.NaiveBayesModel, base: str) -> DataFrame:
+    """Test-then-train over a feed stream until it is caught up; returns the stored predictions.
 
-    Messages of batch b are classified with the saved model plus the counts
+    Messages of micro-batch b are classified with ``stored`` plus the counts
     of labelled messages from batches before b; afterwards batch b's
-    labelled messages join the model. Output rows carry the batch they were
-    classified in.
+    labelled messages join the model. Each output row carries its batch id.
     """
-    base = input_job_dir(spark, "online_train_and_classify", tables_dir)
-    stored = saved_model(spark, tables_dir)
+    spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         learned = accumulated_model(spark, base, before_batch=batch_id)
@@ -184,5 +182,15 @@ def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame
         classify_messages(batch, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
         _write_deltas(batch, base, batch_id)
 
-    _run(first_deliveries(stream_table(spark, tables_dir, "inbox_docs", max_files_per_trigger=1)), handle, f"{base}/checkpoint")
+    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/predictions").withColumnRenamed("batch", "batch_id")
+
+
+def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify the feed with the saved model while learning from its labelled messages.
+
+    See :func:`run_online`; the feed is read one file per micro-batch.
+    """
+    base = input_job_dir(spark, "online_train_and_classify", tables_dir)
+    feed = stream_table(spark, tables_dir, "inbox_docs", max_files_per_trigger=1)
+    return run_online(feed, saved_model(spark, tables_dir), base)

@@ -87,3 +87,24 @@ def test_feed_counts_train_like_batch_training(spark, scratch):
     inbox._write_deltas(df.where(F.col("msg_id") == 3), base, 1)
     got = {(r.label, r.word): (r.word_count, r.doc_count, r.token_total) for r in inbox.accumulated_model(spark, base).combined().collect()}
     assert got == {("X", "aa"): (2, 1, 3), ("X", "bb"): (1, 1, 3), ("Y", "bb"): (1, 2, 1)}
+
+
+def test_online_learning_uses_earlier_batches(spark, scratch):
+    from tallybayes.operators import model as M
+    from tallybayes.operators import scoring as S
+
+    landing = os.path.join(scratch, "feed")
+    # Made-up feed: the first file teaches class Y the word 'zz'; the second
+    # asks about 'zz', which the starting model has never seen.
+    first = [(1, "wire", T, T, " ".join(["zz"] * 20), "Y")]
+    later = [(2, "wire", T, T + dt.timedelta(hours=1), "zz", None)]
+    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame(later, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    start_docs = spark.createDataFrame([("X", "aa"), ("Y", " ".join(["bb"] * 10))], "label string, text string")
+    before = S.classify(spark.createDataFrame([(2, "zz")], "msg_id long, text string"), M.fit(start_docs), ["msg_id"])
+    assert before.first().predicted == "X"
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
+    out = inbox.run_online(feed, M.fit(start_docs), os.path.join(scratch, "online"))
+    got = {r.msg_id: (r.predicted, r.batch_id) for r in out.collect()}
+    assert got[1][1] == 0 and got[2] == ("Y", 1)
