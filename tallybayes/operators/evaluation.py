@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tallybayes.functions.metrics import f1, ratio, strict_mean
 from tallybayes.session import cut_lineage
 
-REPORT_COLUMNS = ["scope", "label", "tp", "fn", "fp", "tn", "precision", "recall", "f1"]
 COUNTS = ("tp", "fn", "fp", "tn")
 
 

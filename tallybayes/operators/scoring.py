@@ -38,7 +38,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybayes.functions import text as T
 from tallybayes.operators.model import NaiveBayesModel, denominators
 from tallybayes.operators.tokens import _pieces, _token_array, word_filter
 
