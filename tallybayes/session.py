@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should run with: adaptive
 # execution (runtime broadcast choice, partition coalescing and skew-join
-# splitting) and UTC timestamps.
+# splitting), UTC timestamps, and Spark removing checkpoint files once
+# nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _local_dirs: dict[str, str] = {}

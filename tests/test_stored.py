@@ -172,3 +172,31 @@ def test_every_kind_round_trips(spark, scratch, fmt):
         KV.write_table(df, path, kind, fmt=fmt, mode="error")
         back = KV.read_table(spark, path, kind, fmt=fmt)
         assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect())), kind
+
+
+def test_short_document_after_long_one_keeps_only_its_words(spark):
+    rows = [("A@long.txt", b"alpha beta gamma delta " * 50), ("A@short.txt", b"xi")]
+    df = spark.createDataFrame([(k, bytearray(v)) for k, v in rows], "key string, value binary")
+    docs = {r.doc_id: r.text for r in PK.read_packed_corpus(df.coalesce(1)).collect()}
+    assert docs["short.txt"] == "xi"
+
+
+def test_counts_past_32_bits_are_kept_in_storage(spark, scratch):
+    train, _ = frames(spark)
+    m = M.fit(train)
+    big = M.NaiveBayesModel(
+        m.doc_counts,
+        spark.createDataFrame([("A", "red", 2**31)], "label string, word string, word_count long"),
+        spark.createDataFrame([("A", 2**31)], "label string, token_total long"),
+    )
+    path = os.path.join(scratch, "big")
+    MS.save_model(big, path)
+    assert MS.load_model(spark, path).word_counts.first().word_count == 2**31
+
+
+def test_label_with_at_sign_trains_and_scores(spark):
+    from tallybayes.operators import scoring as S
+
+    docs = spark.createDataFrame([("1", "x@y", "aa bb"), ("2", "z", "cc")], "doc_id string, label string, text string")
+    preds = S.classify(docs, M.fit(docs), ["doc_id", "label"]).collect()
+    assert {r.doc_id: r.predicted for r in preds} == {"1": "x@y", "2": "z"}
