@@ -55,10 +55,11 @@ def confusion_from_pairs(pairs: DataFrame, groups: Sequence[str] = ()) -> DataFr
         .groupBy(*g, F.col("predicted").alias("label"))
         .agg(F.sum("n").alias("n_pred"))
     )
-    total = pairs.groupBy(*g).agg(F.sum("n").alias("n_total"))
     classes = by_label.join(by_pred, [*g, "label"], "full_outer")
-    # Without groups the total is a single row; with groups it has one row per group.
-    classes = classes.join(total, g) if g else classes.crossJoin(F.broadcast(total))
+    if g:
+        classes = classes.join(pairs.groupBy(*g).agg(F.sum("n").alias("n_total")), g)
+    else:
+        classes = classes.withColumn("n_total", pairs.agg(F.sum("n")).scalar())
     tp = F.coalesce(F.col("tp"), F.lit(0))
     fn = F.coalesce(F.col("n_label"), F.lit(0)) - tp
     fp = F.coalesce(F.col("n_pred"), F.lit(0)) - tp

@@ -113,15 +113,11 @@ def class_token_totals(word_counts: DataFrame) -> DataFrame:
 def class_priors(doc_counts: DataFrame) -> DataFrame:
     """(label, doc_count, prior) with prior D(c)/N, unsmoothed.
 
-    N comes from a one-row aggregate attached to every class row; the
-    broadcast side is a single row whatever the data size.
+    N is a scalar subquery over the class table: one value computed once and
+    attached to every class row, with no join.
     """
-    total = doc_counts.agg(F.sum("doc_count").alias("_n"))
-    return doc_counts.crossJoin(F.broadcast(total)).select(
-        "label",
-        "doc_count",
-        (F.col("doc_count").cast("double") / F.col("_n").cast("double")).alias("prior"),
-    )
+    n = doc_counts.agg(F.sum("doc_count").cast("double")).scalar()
+    return doc_counts.select("label", "doc_count", (F.col("doc_count").cast("double") / n).alias("prior"))
 
 
 def vocabulary_size(word_counts: DataFrame) -> DataFrame:
@@ -133,10 +129,8 @@ def denominators(model: NaiveBayesModel) -> DataFrame:
     """(label, token_total, denominator): T(c), or T(c) + V with Laplace smoothing."""
     tt = model.token_totals.where(F.col("token_total") > 0)
     if model.smoothing == "laplace":
-        v = vocabulary_size(model.word_counts)
-        return tt.crossJoin(F.broadcast(v)).select(
-            "label", "token_total", (F.col("token_total") + F.col("vocabulary")).alias("denominator")
-        )
+        v = vocabulary_size(model.word_counts).scalar()
+        return tt.select("label", "token_total", (F.col("token_total") + v).alias("denominator"))
     return tt.select("label", "token_total", F.col("token_total").alias("denominator"))
 
 
@@ -226,8 +220,8 @@ def top_class_words(model: NaiveBayesModel, k: int = 10) -> DataFrame:
     in one task.
     """
     word_totals = model.word_counts.groupBy("word").agg(F.sum("word_count").alias("_all"))
-    grand = model.token_totals.agg(F.sum("token_total").alias("_grand"))
-    rest_total = F.col("_grand") - F.col("token_total")
+    grand = model.token_totals.agg(F.sum("token_total")).scalar()
+    rest_total = grand - F.col("token_total")
     rest_count = F.col("_all") - F.col("word_count")
     ratio = F.log10((F.col("word_count") + 1) / F.col("token_total")) - F.log10(
         (rest_count + 1) / F.nullif(rest_total, F.lit(0))
@@ -235,7 +229,6 @@ def top_class_words(model: NaiveBayesModel, k: int = 10) -> DataFrame:
     scored = (
         model.word_counts.join(word_totals, "word")
         .join(model.token_totals, "label")
-        .crossJoin(F.broadcast(grand))
         .select("label", "word", "word_count", ratio.alias("log_ratio"))
     )
     w = Window.partitionBy("label").orderBy(F.col("log_ratio").desc_nulls_last(), F.col("word"))

@@ -27,8 +27,8 @@ Physical plan:
    (document, class), with partial aggregation before the exchange; each
    occurrence is also counted once, giving L(d).
 4. Per document, the sums become a map and are combined with the candidate
-   list (a single broadcast row holding one entry per class) into an array of
-   scores. No (document x class) cross product of rows is ever joined.
+   list (a scalar subquery holding one entry per class, computed once) into
+   an array of scores. No (document x class) cross product is ever joined.
 """
 
 from __future__ import annotations
@@ -58,11 +58,11 @@ def candidates(model: NaiveBayesModel, classes: Iterable[str] | None = None) ->
     is not a candidate raises :class:`UnknownClassError` naming it.
     """
     dc = model.doc_counts
-    n = dc.agg(F.sum("doc_count").alias("_n"))
-    per_class = denominators(model).join(dc.where(F.col("doc_count") > 0), "label").crossJoin(F.broadcast(n))
+    n = dc.agg(F.sum("doc_count").cast("double")).scalar()
+    per_class = denominators(model).join(dc.where(F.col("doc_count") > 0), "label")
     cands = per_class.select(
         "label",
-        F.log10(F.col("doc_count").cast("double") / F.col("_n").cast("double")).alias("log_prior"),
+        F.log10(F.col("doc_count").cast("double") / n).alias("log_prior"),
         F.log10(F.col("denominator").cast("double")).alias("log_denominator"),
     )
     if classes is None:
@@ -75,7 +75,7 @@ def candidates(model: NaiveBayesModel, classes: Iterable[str] | None = None) ->
         raise UnknownClassError(
             "requested classes are not trained classes with words: " + ", ".join(sorted(missing))
         )
-    return cands.join(F.broadcast(req), "label", "left_semi")
+    return cands.where(F.col("label").isin(*wanted))
 
 
 def candidate_row(cands: DataFrame) -> DataFrame:
@@ -89,6 +89,11 @@ def candidate_row(cands: DataFrame) -> DataFrame:
     )
 
 
+def candidate_list(cands: DataFrame) -> Column:
+    """The candidate row as a scalar subquery: computed once, attached to every document row."""
+    return candidate_row(cands).scalar()
+
+
 def postings(model: NaiveBayesModel) -> DataFrame:
     """(word, counts map<label, n>): one row per vocabulary word.
 
@@ -143,7 +148,6 @@ def evidence_sums(
 def apply_candidates(per_doc: DataFrame, cands: DataFrame, keys: Sequence[str] | str, out: str = "scores") -> DataFrame:
     """Turn evidence sums into a sorted ``scores`` array<struct<candidate, score>> per document."""
     k = [keys] if isinstance(keys, str) else list(keys)
-    cand = F.broadcast(candidate_row(cands))
     scores = F.transform(
         F.col("cands"),
         lambda c: F.struct(
@@ -156,7 +160,8 @@ def apply_candidates(per_doc: DataFrame, cands: DataFrame, keys: Sequence[str] |
         ),
     )
     rest = [c for c in per_doc.columns if c not in (*k, "n_words", "sums", "cands")]
-    return per_doc.crossJoin(cand).select(*k, *rest, "n_words", "sums", scores.alias(out)).drop("cands")
+    with_cands = per_doc.select(*k, *rest, "n_words", "sums", candidate_list(cands).alias("cands"))
+    return with_cands.select(*k, *rest, "n_words", "sums", scores.alias(out))
 
 
 def document_scores(
@@ -229,8 +234,8 @@ def candidate_pairs(
 ) -> DataFrame:
     """keys + candidate: every document paired with every candidate class."""
     k = [keys] if isinstance(keys, str) else list(keys)
-    cand = F.broadcast(candidate_row(candidates(model, classes)))
-    return docs.select(*k).crossJoin(cand).select(*k, F.explode("cands.label").alias("candidate"))
+    labels = candidate_list(candidates(model, classes))["label"]
+    return docs.select(*k, F.explode(labels).alias("candidate"))
 
 
 def word_evidence(
@@ -248,7 +253,6 @@ def word_evidence(
     k = [keys] if isinstance(keys, str) else list(keys)
     occ = _occurrences_with_sentinel(docs, k, text_col, model.settings).where(F.col("word").isNotNull())
     tf = occ.groupBy(*k, "word").agg(F.count(F.lit(1)).alias("tf"))
-    cand = F.broadcast(candidate_row(candidates(model, classes)))
     ev = F.transform(
         F.col("cands"),
         lambda c: F.struct(
@@ -260,7 +264,7 @@ def word_evidence(
     )
     return (
         tf.join(postings(model), "word", "left")
-        .crossJoin(cand)
+        .select(*k, "word", "tf", "counts", candidate_list(candidates(model, classes)).alias("cands"))
         .select(*k, "word", "tf", F.explode(ev).alias("e"))
         .select(*k, "e.candidate", "word", "tf", "e.log_likelihood")
     )
