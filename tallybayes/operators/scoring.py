@@ -52,8 +52,9 @@ class UnknownClassError(ValueError):
 def candidates(model: NaiveBayesModel, classes: Iterable[str] | None = None) -> DataFrame:
     """(label, log_prior, log_denominator) for every class that can be scored.
 
-    Candidates are classes with a positive document count and word total. Priors keep N as the
-    sum over all classes, including those that are not candidates. With
+    Candidates are classes with a positive document count and word total.
+    Priors keep N as the sum over all classes, including those that are not
+    candidates. With
     ``classes`` the list is restricted (listed once each) and any class that
     is not a candidate raises :class:`UnknownClassError` naming it.
     """
