@@ -19,7 +19,7 @@ Physical plan:
 1. Word occurrences are exploded from each document in place (narrow). One
    NULL sentinel per document keeps documents without words.
 2. Each occurrence joins the word's *posting*: one row per vocabulary word
-   holding a map class -> n. The join is one-to-one per occurrence, so a hot
+   holding a map class -> log10(n + 1). The join is one-to-one per occurrence, so a hot
    word is one small row on the model side; adaptive execution broadcasts the
    postings when their measured size allows, and otherwise splits skewed
    partitions of the occurrence side.
@@ -96,12 +96,14 @@ def candidate_list(cands: DataFrame) -> Column:
 
 
 def postings(model: NaiveBayesModel) -> DataFrame:
-    """(word, counts map<label, n>): one row per vocabulary word.
+    """(word, weights map<label, log10(n + 1)>): one row per vocabulary word.
 
-    Each map has at most one entry per class.
+    Each map has at most one entry per class. The logarithm is taken once
+    per (class, word) here instead of once per word occurrence when scoring.
     """
+    weight = F.log10(F.col("word_count").cast("double") + 1)
     return model.word_counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", F.col("word_count").cast("bigint")))).alias("counts")
+        F.map_from_entries(F.collect_list(F.struct("label", weight))).alias("weights")
     )
 
 
@@ -132,10 +134,10 @@ def evidence_sums(
     # One row per (occurrence, class that saw the word); an unknown word or
     # the sentinel gives one row with no class. Position 0 (or no position)
     # marks each real occurrence exactly once, which counts L(d).
-    rows = joined.select(*k, "word", F.posexplode_outer("counts").alias("_pos", "_class", "_n"))
+    rows = joined.select(*k, "word", F.posexplode_outer("weights").alias("_pos", "_class", "_w"))
     first = F.col("word").isNotNull() & (F.col("_pos").isNull() | (F.col("_pos") == 0))
     sums = rows.groupBy(*k, "_class").agg(
-        F.sum(F.log10(F.col("_n") + 1)).alias("_s"),
+        F.sum("_w").alias("_s"),
         F.count_if(first).alias("_occ"),
     )
     return sums.groupBy(*k).agg(
@@ -258,14 +260,12 @@ def word_evidence(
         F.col("cands"),
         lambda c: F.struct(
             c["label"].alias("candidate"),
-            (
-                F.log10(F.coalesce(F.col("counts")[c["label"]], F.lit(0)) + 1) - c["log_denominator"]
-            ).alias("log_likelihood"),
+            (F.coalesce(F.col("weights")[c["label"]], F.lit(0.0)) - c["log_denominator"]).alias("log_likelihood"),
         ),
     )
     return (
         tf.join(postings(model), "word", "left")
-        .select(*k, "word", "tf", "counts", candidate_list(candidates(model, classes)).alias("cands"))
+        .select(*k, "word", "tf", "weights", candidate_list(candidates(model, classes)).alias("cands"))
         .select(*k, "word", "tf", F.explode(ev).alias("e"))
         .select(*k, "e.candidate", "word", "tf", "e.log_likelihood")
     )
