@@ -10,8 +10,8 @@ from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.plans import file_corpus as FC
 from tallybayes.plans.models import shared_model
-from tallybayes.session import input_job_dir, output_path
 from tallybayes.functions.text import decode_utf8
+from tallybayes.session import cut_lineage, input_job_dir, output_path
 from tallybayes.sources import corpus as C
 from tallybayes.sources import model_store as MS
 from tallybayes.sources import packed as PK
@@ -25,13 +25,23 @@ _KEYS = ["label", "doc_id"]
 # --- packed corpora ---------------------------------------------------------
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs", spread=True))
+def packed_documents(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The packed corpus read into documents, stored once for the job and read back.
+
+    Resolving repeated records groups every stored value by key (a shuffle of
+    the whole corpus); storing the result means the job's later steps read
+    it instead of repeating that shuffle.
+    """
+    out = output_path(spark, job, tables_dir, "documents")
+    PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs", spread=True)).write.mode(
+        "overwrite"
+    ).parquet(out)
+    return spark.read.parquet(out)
 
 
 def read_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, doc_id, text, copies, conflicting) per key; conflicting keys are stored for review."""
-    docs = packed_documents(spark, tables_dir)
+    docs = packed_documents(spark, tables_dir, "read_packed_corpus")
     out = output_path(spark, "read_packed_corpus", tables_dir, "conflicts")
     docs.where(F.col("conflicting")).write.mode("overwrite").parquet(out)
     return docs
@@ -40,7 +50,7 @@ def read_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_from_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the non-conflicting packed documents, store the model, return its counts."""
     out = output_path(spark, "train_from_packed_corpus", tables_dir, "model")
-    docs = PK.usable_documents(packed_documents(spark, tables_dir))
+    docs = PK.usable_documents(packed_documents(spark, tables_dir, "train_from_packed_corpus"))
     MS.save_model(M.fit(docs), out)
     return MS.load_model(spark, out).combined()
 
@@ -48,7 +58,7 @@ def train_from_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_on_packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report of the file-corpus model classifying the packed corpus's documents."""
     model = FC.trained(spark, tables_dir)
-    test = PK.usable_documents(packed_documents(spark, tables_dir))
+    test = PK.usable_documents(packed_documents(spark, tables_dir, "evaluate_on_packed_corpus"))
     return E.evaluation_report(S.classify(test, model, _KEYS))
 
 
@@ -94,7 +104,8 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> DataF
     over the same runs changes nothing. Readers never see a partial version.
     """
     versions = _versions(spark, table)
-    winners = PR.latest_predictions(incoming)
+    # Stored once: both the change test and the new version read the winners.
+    winners = cut_lineage(PR.latest_predictions(incoming))
     if not versions:
         current = None
         changed = winners
