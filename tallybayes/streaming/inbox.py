@@ -39,14 +39,20 @@ _FEED_SCHEMA = (
 def _first_delivery(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
+    # The message's deliveries arrive in Arrow chunks; only the earliest row
+    # seen so far is kept, so even a message delivered very many times
+    # needs memory for one chunk.
+    earliest = None
+    for chunk in batches:
+        if state.exists or chunk.empty:
+            continue
+        row = chunk.loc[[chunk["received_at"].idxmin()]]
+        if earliest is None or row["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
+            earliest = row
+    if state.exists or earliest is None:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("received_at", kind="mergesort").head(1)
     state.update((True,))
-    yield first[FEED_COLUMNS]
+    yield earliest[FEED_COLUMNS]
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
