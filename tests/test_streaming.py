@@ -108,3 +108,39 @@ def test_online_learning_uses_earlier_batches(spark, scratch):
     out = inbox.run_online(feed, M.fit(start_docs), os.path.join(scratch, "online"))
     got = {r.msg_id: (r.predicted, r.batch_id) for r in out.collect()}
     assert got[1][1] == 0 and got[2] == ("Y", 1)
+
+
+def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, scratch):
+    landing = os.path.join(scratch, "feed")
+    rows = [
+        (1, "wire", T, T + dt.timedelta(minutes=3), "aa", "X"),
+        (1, "wire", T, T + dt.timedelta(minutes=1), "aa", "X"),
+        (2, "fax-scan", T, T + dt.timedelta(minutes=2), "bb", None),
+    ]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    out = os.path.join(scratch, "out")
+    failed = []
+
+    def handle(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        if not failed:
+            failed.append(batch_id)
+            raise RuntimeError("simulated crash after the batch's output was written")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(landing + "/*")
+        q = (
+            inbox.first_deliveries(stream).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+
+    try:
+        run()
+    except Exception:
+        pass
+    assert failed
+    run()
+    got = sorted((r.msg_id, r.received_at) for r in spark.read.parquet(f"{out}/rows").collect())
+    assert got == [(1, T + dt.timedelta(minutes=1)), (2, T + dt.timedelta(minutes=2))]
