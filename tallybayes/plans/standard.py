@@ -230,6 +230,11 @@ def _confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.confusion_counts(predictions(spark, tables_dir))
 
 
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(label, predicted, n): held-out documents per (true, predicted) language pair."""
+    return E.pair_counts(predictions(spark, tables_dir))
+
+
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, tp, fn, fp, tn) per class over the held-out predictions."""
     return _confusion(spark, tables_dir)

@@ -260,6 +260,9 @@ WHERE b.label IS NOT NULL AND b.predicted <> b.label"""
 
 _HELD_OUT_REPORT = _PREDICTIONS + "," + _report("best")
 
+HELD_OUT_CONFUSION_MATRIX_SQL = f"""WITH {_PREDICTIONS}
+SELECT label, predicted, count(*) AS n FROM best WHERE label IS NOT NULL GROUP BY label, predicted"""
+
 HELD_OUT_CONFUSION_SQL = f"WITH {_HELD_OUT_REPORT} SELECT label, tp, fn, fp, tn FROM report WHERE scope = 'class'"
 HELD_OUT_CLASS_METRICS_SQL = (
     f"WITH {_HELD_OUT_REPORT} SELECT label, precision, recall, f1 FROM report WHERE scope = 'class'"
@@ -536,6 +539,7 @@ def statements() -> dict[str, str]:
         "score_margins": SCORE_MARGINS_SQL,
         "compare_smoothing": SMOOTHING_COMPARISON_SQL,
         "confusion_counts": HELD_OUT_CONFUSION_SQL,
+        "confusion_matrix": HELD_OUT_CONFUSION_MATRIX_SQL,
         "class_metrics": HELD_OUT_CLASS_METRICS_SQL,
         "micro_metrics": HELD_OUT_MICRO_METRICS_SQL,
         "macro_metrics": HELD_OUT_MACRO_METRICS_SQL,
