@@ -40,8 +40,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     part files landing over time.
     """
     schema = read_table(spark, tables_dir, name).schema
-    path = table_path(tables_dir, name)
+    path = _glob_escape(table_path(tables_dir, name))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def _glob_escape(path: str) -> str:
+    """Escape the characters Hadoop path globs treat specially."""
+    return "".join("\\" + ch if ch in "\\*?[]{}" else ch for ch in path)
