@@ -18,6 +18,11 @@ SEPARATOR_RUN = SEPARATOR_CLASS + "+"
 # at the true ends, so a trailing U+2028 or U+0085 is not forgiven.
 WORD_PATTERN = "\\A[A-Za-z]{2,}\\z"
 
+# A whole token of two or more ASCII letters, found directly in the text: the
+# letters must be preceded by a separator or the start and followed by a
+# separator or the end, so no piece of a longer token ever matches.
+WORD_TOKEN_PATTERN = "(?<![^ \\t\\n\\u000B\\f\\r])[A-Za-z]{2,}(?![^ \\t\\n\\u000B\\f\\r])"
+
 # Default stop words, matched exactly (case-sensitive).
 DEFAULT_STOP_WORDS = ("A", "a", "the", "an", "in", "on", "and", "The", "As", "as", "AND")
 
@@ -53,6 +58,17 @@ def split_tokens(text: Column | str) -> Column:
     return F.split(F.translate(t, OTHER_SEPARATORS, " " * len(OTHER_SEPARATORS)), " ")
 
 
+def word_tokens(text: Column | str) -> Column:
+    """Array of the text's letters-only tokens, in order, repeats kept (NULL for NULL text).
+
+    One regular-expression pass over the text; tokens that are not words are
+    never materialized, which makes this cheaper than splitting and testing
+    every token.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract_all(t, F.lit(WORD_TOKEN_PATTERN), 0)
+
+
 def is_word(token: Column | str) -> Column:
     """True when the token consists only of two or more ASCII letters."""
     t = F.col(token) if isinstance(token, str) else token

@@ -39,7 +39,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybayes.operators.model import NaiveBayesModel, denominators
-from tallybayes.operators.tokens import _pieces, _token_array, word_filter
+from tallybayes.functions import text as T
+from tallybayes.operators.tokens import _pieces, _token_array, _word_array, word_filter
 
 # Scores this close (relative to the best) count as tied; the smaller label wins.
 TIE_TOLERANCE = 1e-9
@@ -108,10 +109,11 @@ def postings(model: NaiveBayesModel) -> DataFrame:
 
 
 def _occurrences_with_sentinel(docs: DataFrame, keys: list[str], text_col: str, settings) -> DataFrame:
-    toks = docs.select(
-        *keys,
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), _token_array(text_col))).alias("word"),
-    )
+    sentinel = F.array(F.lit(None).cast("string"))
+    if not settings.split_compounds:
+        toks = docs.select(*keys, F.explode(F.concat(sentinel, _word_array(text_col))).alias("word"))
+        return toks.where(F.col("word").isNull() | ~T.is_stop_word("word", settings.stop_words))
+    toks = docs.select(*keys, F.explode(F.concat(sentinel, _token_array(text_col))).alias("word"))
     toks = _pieces(toks, keys, settings, "word")
     return toks.where(F.col("word").isNull() | word_filter("word", settings))
 

@@ -43,6 +43,10 @@ def _token_array(text_col: str) -> Column:
     return F.coalesce(T.split_tokens(text_col), F.array().cast("array<string>"))
 
 
+def _word_array(text_col: str) -> Column:
+    return F.coalesce(T.word_tokens(text_col), F.array().cast("array<string>"))
+
+
 def tokenize(docs: DataFrame, keys: Sequence[str] | str, text_col: str = "text") -> DataFrame:
     """One row per token occurrence: keys + ``token``. NULL text has no tokens."""
     k = _cols(keys)
@@ -101,13 +105,16 @@ def words(
 ) -> DataFrame:
     """One row per word occurrence: keys + ``word``.
 
-    Composes tokenizing, optional compound splitting, the word test and the
-    stop-word list into one narrow, code-generated step.
+    Without compound splitting the words are extracted from the text in one
+    regular-expression pass; with it, tokens are split, cut into pieces and
+    tested. Either way it is one narrow step with no shuffle.
     """
     k = _cols(keys)
+    if not settings.split_compounds:
+        toks = docs.select(*k, F.explode(_word_array(text_col)).alias("word"))
+        return drop_stop_words(toks, settings.stop_words, "word")
     toks = docs.select(*k, F.explode(_token_array(text_col)).alias("word"))
-    if settings.split_compounds:
-        toks = split_compounds(toks, "word")
+    toks = split_compounds(toks, "word")
     return drop_stop_words(keep_words(toks, "word"), settings.stop_words, "word")
 
 
@@ -125,7 +132,7 @@ def words_with_stop_table(
     otherwise, so a long list is no problem.
     """
     k = _cols(keys)
-    toks = keep_words(docs.select(*k, F.explode(_token_array(text_col)).alias("word")), "word")
+    toks = docs.select(*k, F.explode(_word_array(text_col)).alias("word"))
     return drop_stop_words(toks, stop_words.select(stop_col), "word").select(*k, "word")
 
 
