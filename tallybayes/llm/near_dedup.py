@@ -41,9 +41,9 @@ BAND_REGISTERS = 5
 BANDS = 24
 REGISTERS = BANDS * BAND_REGISTERS
 
-#: Further bands by which an unsettled group is split. Documents at the threshold share a band with a
-#: chance of about 0.8 ** 5 = 1/3, so they keep as many groups in common; less similar ones keep fewer.
-SPLITS = 3
+#: Further bands by which an unsettled group is split. Documents at the threshold share about 8 of the bands, and
+#: each with a chance of 0.8 ** 5 = 1/3, so they still have about 5 groups in common; less similar ones soon have none.
+SPLITS = 2
 
 _STEP, _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
