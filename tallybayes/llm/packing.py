@@ -49,27 +49,29 @@ SMALLEST_CUT = 8
 PIECE = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
-class TokenBytes(dict):
-    """The ids of chunks of text as little-endian 32-bit numbers, computed once per chunk and forgotten when too many."""
+class TokenBytes:
+    """The ids of texts as little-endian 32-bit numbers; each chunk of text is tokenized once and then remembered.
 
-    def __init__(self, tokenizer_json: str, most: int = 500_000):
+    Chunks are forgotten when they hold more than ``most`` characters together.
+    """
+
+    def __init__(self, tokenizer_json: str, most: int = 6_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.most = most
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def document(self, text: str | None) -> bytes:
-        """The ids of a whole text and the end token."""
-        text = text or ""
-        chunks = [text] if SEPARATORS.search(text) else CHUNK.findall(text)
-        return b"".join(map(self.__getitem__, chunks)) + END_TOKEN.to_bytes(TOKEN_BYTES, "little")
+        self.known: dict[str, bytes] = {}
+        self.most, self.characters = most, 0
+
+    def documents(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text and the end token."""
+        if self.characters > self.most:
+            self.known, self.characters = {}, 0
+        chunks = [[t] if t and SEPARATORS.search(t) else CHUNK.findall(t or "") for t in texts]
+        new = list(set().union(*chunks) - self.known.keys())
+        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
+        self.characters += sum(map(len, new))
+        end = END_TOKEN.to_bytes(TOKEN_BYTES, "little")
+        return [b"".join(map(self.known.__getitem__, c)) + end for c in chunks]
 
 
 @lru_cache(maxsize=2)
@@ -209,7 +211,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, id: str = "doc_id",
             for texts in text_blocks(batch.column(1)):
                 ids = [c[0] for c in carried] + batch.column(0).slice(done, len(texts)).to_pylist()
                 done += len(texts)
-                contents = [c[1] for c in carried] + [tokens.document(t) for t in texts]
+                contents = [c[1] for c in carried] + tokens.documents(texts)
                 pieces = [(length, d, start) for d, (_, _, start, length) in enumerate(carried)]
                 for d in range(len(carried), len(contents)):
                     n = len(contents[d]) // TOKEN_BYTES
