@@ -158,14 +158,14 @@ def unseen_likelihoods(model: NaiveBayesModel) -> DataFrame:
 
 
 def combined_counts(model: NaiveBayesModel) -> DataFrame:
-    """Word counts with their label's doc_count and token_total attached."""
-    per_class = model.doc_counts.join(model.token_totals, "label", "left")
+    """Word counts with their label's doc_count and token_total attached; a missing count is 0."""
+    per_class = model.doc_counts.join(model.token_totals, "label", "full")
     return model.word_counts.join(per_class, "label", "left").select(
         "label",
         "word",
         F.col("word_count").cast("bigint").alias("word_count"),
-        F.col("doc_count").cast("bigint").alias("doc_count"),
-        F.col("token_total").cast("bigint").alias("token_total"),
+        F.coalesce("doc_count", F.lit(0)).cast("bigint").alias("doc_count"),
+        F.coalesce("token_total", F.lit(0)).cast("bigint").alias("token_total"),
     )
 
 

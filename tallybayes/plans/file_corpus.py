@@ -30,9 +30,9 @@ VOCABULARY_RSD = 0.01
 _KEYS = ["label", "doc_id"]
 
 
-def listing(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    """The file listing; jobs that read only paths and sizes pass ``spread=False``."""
-    return read_table(spark, tables_dir, "news_files", spread=spread)
+def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file listing."""
+    return read_table(spark, tables_dir, "news_files")
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,18 +73,18 @@ def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_corpus_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, reason, length, modification_time) of every listed file that is not a document."""
     out = output_path(spark, "quarantine_corpus_entries", tables_dir, "quarantine")
-    C.quarantine(listing(spark, tables_dir, spread=False), CORPUS_ROOT).write.mode("overwrite").parquet(out)
+    C.quarantine(listing(spark, tables_dir), CORPUS_ROOT).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def read_corpus_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(split, label, documents, empty_documents) counting zero-byte files as documents."""
-    return C.split_class_counts(listing(spark, tables_dir, spread=False), CORPUS_ROOT)
+    return C.split_class_counts(listing(spark, tables_dir), CORPUS_ROOT)
 
 
 def corpus_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, train, test, total): documents per class and split."""
-    docs = C.classify_entries(listing(spark, tables_dir, spread=False), CORPUS_ROOT).where(F.col("reason").isNull())
+    docs = C.classify_entries(listing(spark, tables_dir), CORPUS_ROOT).where(F.col("reason").isNull())
     return C.corpus_census(docs.select("split", "label"))
 
 

@@ -33,7 +33,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, job: str) -> DataFram
     it instead of repeating that shuffle.
     """
     out = output_path(spark, job, tables_dir, "documents")
-    PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs", spread=True)).write.mode(
+    PK.read_packed_corpus(read_table(spark, tables_dir, "packed_docs")).write.mode(
         "overwrite"
     ).parquet(out)
     return spark.read.parquet(out)
@@ -187,44 +187,34 @@ def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return FC.write_predictions(preds, output_path(spark, "classify_with_saved_model", tables_dir, "predictions"))
 
 
-_DOC_KEYS = ["path", "length", "modification_time"]
+def _content_mark(rows: DataFrame) -> str:
+    """Row count and order-free hash of a table's values; equal for equal content, whatever the files' times."""
+    r = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{r['n']}:{r['h']}"
 
 
 def update_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the file corpus's training counts to the saved model and store the merged model.
 
-    The store keeps committed model versions. Each version lists the
-    documents merged into it (path, size, modification time), so a rerun
-    adds only documents not merged before; with an unchanged corpus it
-    returns the stored model as it is.
+    The merged model is always the saved one plus the counts of the corpus as
+    it is now, so no document is ever added twice, an edited one counts with
+    its present words, and a replaced saved model is used. Each committed
+    version records what it was made from (paths and contents, not times);
+    while that is unchanged, the stored model is returned as it is.
     """
-    store = input_job_dir(spark, "update_saved_model", tables_dir)
+    store = input_job_dir(spark, "update_saved_model", tables_dir, version=2)
+    train = C.classify_entries(FC.listing(spark, tables_dir), FC.CORPUS_ROOT).where(F.col("reason").isNull() & (F.col("split") == "train"))
+    wc, cc = saved_word_counts(spark, tables_dir), saved_class_counts(spark, tables_dir)
+    sources = {"corpus": train.select("path", "content"), "words": wc, "classes": cc}
+    marks = ";".join(f"{name}={_content_mark(rows)}" for name, rows in sources.items())
     versions = _versions(spark, store)
-    entries = C.classify_entries(FC.listing(spark, tables_dir), FC.CORPUS_ROOT).where(
-        F.col("reason").isNull() & (F.col("split") == "train")
-    )
-    if versions:
-        latest = f"{store}/{versions[-1]}"
-        merged_docs = spark.read.parquet(f"{latest}/merged_documents")
-        new_keys = entries.select(*_DOC_KEYS).join(merged_docs, _DOC_KEYS, "left_anti")
-        if new_keys.limit(1).count() == 0:
-            return MS.load_model(spark, f"{latest}/model").combined()
-        new_entries = entries.join(new_keys, _DOC_KEYS, "left_semi")
-        base = MS.load_model(spark, f"{latest}/model")
-        number = int(versions[-1].split("-")[1]) + 1
-    else:
-        merged_docs = None
-        new_entries = entries
-        wc = saved_word_counts(spark, tables_dir)
-        base = MS.model_from_saved(wc.select("label", "word", "word_count"), saved_class_counts(spark, tables_dir))
-        number = 1
-    new_docs = new_entries.select("label", decode_utf8("content").alias("text"))
-    merged = M.merge_models(base, M.fit(new_docs))
+    if versions and spark.read.parquet(f"{store}/{versions[-1]}/made_from").first()["marks"] == marks:
+        return MS.load_model(spark, f"{store}/{versions[-1]}/model").combined()
+    saved = MS.model_from_saved(wc.select("label", "word", "word_count"), cc)
+    merged = M.merge_models(saved, M.fit(train.select("label", decode_utf8("content").alias("text"))))
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
     folder = f"{store}/version-{number:06d}"
     MS.save_model(merged, f"{folder}/model")
-    ledger = new_entries.select(*_DOC_KEYS)
-    if merged_docs is not None:
-        ledger = merged_docs.unionByName(ledger)
-    ledger.write.mode("overwrite").parquet(f"{folder}/merged_documents")
+    spark.createDataFrame([(marks,)], "marks string").write.mode("overwrite").parquet(f"{folder}/made_from")
     _commit(spark, folder)
     return MS.load_model(spark, f"{folder}/model").combined()

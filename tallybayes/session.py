@@ -68,30 +68,15 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "tallybayes", *parts])
 
 
-def _code_version() -> str:
-    """A digest of this package's source, so state kept by one version of the jobs is not reused by another."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as f:
-                    digest.update(name.encode("utf-8") + f.read())
-    return digest.hexdigest()[:12]
+def input_job_dir(spark: SparkSession, job: str, inputs: str, version: int = 1) -> str:
+    """A folder for a job's kept state (stream checkpoints, versioned tables), specific to one input location.
 
-
-CODE_VERSION = _code_version()
-
-
-def input_job_dir(spark: SparkSession, job: str, inputs: str) -> str:
-    """A folder for a job's kept state (stream checkpoints, versioned tables).
-
-    Specific to one input location and to this version of the code, so
-    neither different inputs nor an updated job ever resume each other's
-    state.
+    ``version`` is the version of the state's format. A job raises it when a
+    change makes its earlier state unreadable or wrong, and then starts anew;
+    any other change of the code keeps the state.
     """
-    key = hashlib.sha1(f"{inputs}|{CODE_VERSION}".encode("utf-8")).hexdigest()[:12]
-    return job_dir(spark, job, key)
+    key = hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:12]
+    return job_dir(spark, job, f"{key}-v{version}")
 
 
 def output_path(spark: SparkSession, job: str, inputs: str, name: str) -> str:

@@ -1,26 +1,23 @@
 """Classifying, evaluating and training on a feed of arriving documents.
 
 The feed (``msg_id, channel, sent_at, received_at, body, label``) may
-deliver a message more than once. The first stage keeps, per ``msg_id``, the
-earliest-received delivery and emits each message exactly once: a
-stateful operator keyed by ``msg_id`` whose state (one flag per message)
-lives in the checkpointed state store. Nothing is dropped for lateness, so
-there is no watermark on ``sent_at``.
-
-Each job then handles its micro-batches with ``foreachBatch`` and writes
-into folders named after the batch id. A replayed batch rewrites its own
-folders with the same rows, and the state store only commits after the
-batch, so outputs are exactly-once across restarts.
+deliver a message more than once, in any order. A streaming aggregate keeps
+each message's earliest-received delivery in the checkpointed state store and
+passes a message on whenever one of its deliveries arrives. Nothing is
+dropped for lateness, so there is no watermark.
+
+``foreachBatch`` stores each micro-batch once, finds the messages that are new
+or whose earliest delivery changed, and writes what follows from them into
+folders named after the batch id. A replayed batch rewrites its own folders
+with the same rows, so a restart neither loses nor repeats a message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
@@ -36,39 +33,29 @@ _FEED_SCHEMA = (
 )
 
 
-def _first_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    # The message's deliveries arrive in Arrow chunks; only the earliest row
-    # seen so far is kept, so even a message delivered very many times
-    # needs memory for one chunk.
-    earliest = None
-    for chunk in batches:
-        if state.exists or chunk.empty:
-            continue
-        row = chunk.loc[[chunk["received_at"].idxmin()]]
-        if earliest is None or row["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
-            earliest = row
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    yield earliest[FEED_COLUMNS]
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The earliest-received delivery of every message; ties go to the smaller remaining columns."""
+    delivery = F.struct("received_at", "channel", "sent_at", "body", "label")
+    return feed.groupBy("msg_id").agg(F.min(delivery).alias("first")).select("msg_id", "first.*").select(*FEED_COLUMNS)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The earliest-received delivery of every message, each emitted once."""
-    return (
-        feed.select(*FEED_COLUMNS)
-        .groupBy("msg_id")
-        .applyInPandasWithState(
-            _first_delivery, _FEED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-        )
-    )
+def store_changes(batch: DataFrame, base: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch; returns the messages that it adds or replaces, and the replaced rows."""
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(f"{base}/messages/batch={batch_id}")
+    log = spark.read.schema(_FEED_SCHEMA + ", batch long").parquet(f"{base}/messages")
+    now = log.where(F.col("batch") == batch_id).drop("batch")
+    earlier = first_deliveries(log.where(F.col("batch") < batch_id).join(now.select("msg_id"), "msg_id", "left_semi"))
+    known = earlier.select("msg_id", F.col("received_at").alias("known_at"))
+    added = now.join(known, "msg_id", "left").where("known_at IS NULL OR received_at < known_at").drop("known_at")
+    replaced = earlier.join(added.select("msg_id"), "msg_id", "left_semi")
+    return added, replaced
 
 
 def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     q = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -76,12 +63,6 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     q.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch long").parquet(path).drop("batch")
-
-
 _PREDICTION_SCHEMA = (
     "msg_id long, channel string, sent_at timestamp, received_at timestamp, label string, "
     "predicted string, score double"
@@ -96,37 +77,43 @@ def classify_messages(batch: DataFrame, model: M.NaiveBayesModel) -> DataFrame:
     )
 
 
-def _classify_stream(spark: SparkSession, tables_dir: str, job: str) -> str:
-    base = input_job_dir(spark, job, tables_dir)
-    model = saved_model(spark, tables_dir)
+def current_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """One prediction per message: that of its earliest-received delivery, with the batch that made it."""
+    path = f"{base}/predictions"
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], _PREDICTION_SCHEMA + ", batch long")
+    rows = spark.read.schema(_PREDICTION_SCHEMA + ", batch long").parquet(path)
+    first = F.min_by(F.struct(*rows.columns), F.struct("received_at", "batch"))
+    return rows.groupBy("msg_id").agg(first.alias("first")).select("first.*")
+
+
+def run_classification(feed: DataFrame, model: M.NaiveBayesModel, base: str) -> None:
+    """Classify a feed stream until it is caught up, keeping predictions and their metrics current under ``base``."""
+    spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        preds = classify_messages(batch, model)
-        preds.write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
-        stored = spark.read.parquet(f"{base}/predictions/batch={batch_id}")
-        E.pair_counts(stored).write.mode("overwrite").parquet(f"{base}/pairs/batch={batch_id}")
-        pairs = spark.read.parquet(f"{base}/pairs").groupBy("label", "predicted").agg(F.sum("n").alias("n"))
-        E.report_from_confusion(E.confusion_from_pairs(pairs)).write.mode("overwrite").parquet(
-            f"{base}/metrics/batch={batch_id}"
-        )
+        added, _ = store_changes(batch, base, batch_id)
+        classify_messages(added, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
+        E.evaluation_report(current_predictions(spark, base)).write.mode("overwrite").parquet(f"{base}/metrics/batch={batch_id}")
+
+    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
 
-    _run(first_deliveries(stream_table(spark, tables_dir, "inbox_docs")), handle, f"{base}/checkpoint")
-    return base
+
+def _classify_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = input_job_dir(spark, "inbox_stream", tables_dir, version=2)
+    run_classification(stream_table(spark, tables_dir, "inbox_docs"), saved_model(spark, tables_dir), base)
+    current_predictions(spark, base).write.mode("overwrite").parquet(f"{base}/current")
+    return spark.read.parquet(f"{base}/current")
 
 
 def classify_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(msg_id, channel, sent_at, received_at, predicted, score): one stored prediction per message."""
-    base = _classify_stream(spark, tables_dir, "inbox_stream")
-    return _read_batches(spark, f"{base}/predictions", _PREDICTION_SCHEMA).select(
-        "msg_id", "channel", "sent_at", "received_at", "predicted", "score"
-    )
+    return _classify_stream(spark, tables_dir).select("msg_id", "channel", "sent_at", "received_at", "predicted", "score")
 
 
 def evaluate_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running evaluation report of the feed's predictions against the labels it carries."""
-    base = _classify_stream(spark, tables_dir, "inbox_stream")
-    pairs = spark.read.parquet(f"{base}/pairs").groupBy("label", "predicted").agg(F.sum("n").alias("n"))
-    return E.report_from_confusion(E.confusion_from_pairs(pairs))
+    return E.evaluation_report(_classify_stream(spark, tables_dir))
 
 
 # --- training from the feed -----------------------------------------------------
@@ -135,10 +122,17 @@ _DOC_DELTA = "label string, doc_count long"
 _WORD_DELTA = "label string, word string, word_count long"
 
 
-def _write_deltas(batch: DataFrame, base: str, batch_id: int) -> None:
-    labelled = batch.where(F.col("label").isNotNull()).select("label", F.col("body").alias("text"))
-    M.class_doc_counts(labelled).write.mode("overwrite").parquet(f"{base}/doc_counts/batch={batch_id}")
-    M.class_word_counts(labelled).write.mode("overwrite").parquet(f"{base}/word_counts/batch={batch_id}")
+def _write_deltas(added: DataFrame, replaced: DataFrame, base: str, batch_id: int) -> None:
+    """What a batch adds to the counts, less what replaced messages had added."""
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("label").isNotNull()).select("label", F.col("body").alias("text"))
+
+    for table, count, keys in (("doc_counts", M.class_doc_counts, ["label"]), ("word_counts", M.class_word_counts, ["label", "word"])):
+        value = table.removesuffix("s")
+        less = count(labelled(replaced)).withColumn(value, -F.col(value))
+        delta = count(labelled(added)).unionByName(less).groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
+        delta.write.mode("overwrite").parquet(f"{base}/{table}/batch={batch_id}")
 
 
 def accumulated_model(spark: SparkSession, base: str, before_batch: int | None = None) -> M.NaiveBayesModel:
@@ -153,24 +147,30 @@ def accumulated_model(spark: SparkSession, base: str, before_batch: int | None =
             df = df.where(F.col("batch") < before_batch)
         return df.drop("batch")
 
-    dc = deltas("doc_counts", _DOC_DELTA).groupBy("label").agg(F.sum("doc_count").cast("bigint").alias("doc_count"))
+    dc = deltas("doc_counts", _DOC_DELTA).groupBy("label").agg(F.sum("doc_count").cast("bigint").alias("doc_count")).where("doc_count > 0")
     wc = (
         deltas("word_counts", _WORD_DELTA)
         .groupBy("label", "word")
         .agg(F.sum("word_count").cast("bigint").alias("word_count"))
+        .where("word_count > 0")
     )
     return M.NaiveBayesModel(dc, wc, M.class_token_totals(wc), derived_totals=True)
 
 
-def train_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(label, word, word_count, doc_count, token_total) accumulated from labelled messages."""
-    base = input_job_dir(spark, "train_inbox_stream", tables_dir)
+def run_training(feed: DataFrame, base: str) -> M.NaiveBayesModel:
+    """Count the labelled messages of a feed stream until it is caught up; returns the model of all counts so far."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_deltas(batch, base, batch_id)
+        _write_deltas(*store_changes(batch, base, batch_id), base, batch_id)
 
-    _run(first_deliveries(stream_table(spark, tables_dir, "inbox_docs")), handle, f"{base}/checkpoint")
-    return accumulated_model(spark, base).combined()
+    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
+    return accumulated_model(feed.sparkSession, base)
+
+
+def train_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(label, word, word_count, doc_count, token_total) accumulated from labelled messages."""
+    base = input_job_dir(spark, "train_inbox_stream", tables_dir, version=2)
+    return run_training(stream_table(spark, tables_dir, "inbox_docs"), base).combined()
 
 
 def run_online(feed: DataFrame, stored: M.NaiveBayesModel, base: str) -> DataFrame:
@@ -185,11 +185,12 @@ def run_online(feed: DataFrame, stored: M.NaiveBayesModel, base: str) -> DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         learned = accumulated_model(spark, base, before_batch=batch_id)
         model = M.merge_models(stored, learned).materialize()
-        classify_messages(batch, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
-        _write_deltas(batch, base, batch_id)
+        added, replaced = store_changes(batch, base, batch_id)
+        classify_messages(added, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
+        _write_deltas(added, replaced, base, batch_id)
 
     _run(first_deliveries(feed), handle, f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/predictions").withColumnRenamed("batch", "batch_id")
+    return current_predictions(spark, base).withColumnRenamed("batch", "batch_id")
 
 
 def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +198,6 @@ def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame
 
     See :func:`run_online`; the feed is read one file per micro-batch.
     """
-    base = input_job_dir(spark, "online_train_and_classify", tables_dir)
+    base = input_job_dir(spark, "online_train_and_classify", tables_dir, version=2)
     feed = stream_table(spark, tables_dir, "inbox_docs", max_files_per_trigger=1)
     return run_online(feed, saved_model(spark, tables_dir), base)

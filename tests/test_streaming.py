@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
+from tallybayes.operators import model as M
+from tallybayes.session import input_job_dir
 from tallybayes.sources import corpus as C
 from tallybayes.streaming import corpus_stream, inbox
 from tests.test_corpus import LISTING, T0
@@ -46,51 +48,48 @@ T = dt.datetime(2026, 3, 1, 12, 0)
 FEED_SCHEMA = "msg_id long, channel string, sent_at timestamp, received_at timestamp, body string, label string"
 
 
-def test_first_delivery_is_earliest_and_emitted_once(spark, scratch):
+def _feed(spark, scratch, *files):
+    """A stream over made-up feed rows, one micro-batch per file; more files may land later."""
     landing = os.path.join(scratch, "feed")
-    # Made-up feed rows: message 1 arrives twice in one file (the later copy
-    # first) and again in a later file; message 2 arrives once.
-    first = [
-        (1, "wire", T, T + dt.timedelta(hours=5), "aa bb", "X"),
-        (1, "wire", T, T + dt.timedelta(minutes=1), "aa bb", "X"),
-        (2, "email", T, T + dt.timedelta(minutes=2), None, None),
-    ]
-    later = [(1, "wire", T, T + dt.timedelta(days=2), "aa bb", "X"), (3, "api", T, T + dt.timedelta(days=3), "", "Y")]
-    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    spark.createDataFrame(later, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    for name, rows in files:
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
     schema = spark.createDataFrame([], FEED_SCHEMA).schema
-    out = os.path.join(scratch, "out")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
 
-    def handle(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
 
-    def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
-        q = (
-            inbox.first_deliveries(stream).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
+# Message 1 arrives late first, then (in a later file) with an earlier delivery
+# that has another text and label, then again; message 2 arrives twice in one file.
+HOUR = dt.timedelta(hours=1)
+LATE_FIRST = [(1, "wire", T, T + 5 * HOUR, "bb bb", "Y"), (2, "api", T, T + 2 * HOUR, "bb", "Y"), (2, "api", T, T + HOUR, "bb", "Y")]
+EARLY_LATER = [(1, "email", T, T + HOUR, "aa", "X"), (3, "api", T, T + HOUR, None, None)]
+ONCE_MORE = [(1, "wire", T, T + 9 * HOUR, "bb", "Y")]
 
-    run()
-    run()
-    rows = spark.read.parquet(f"{out}/rows").select("msg_id", "received_at").collect()
-    got = sorted((r.msg_id, r.received_at) for r in rows)
-    assert got == [(1, T + dt.timedelta(minutes=1)), (2, T + dt.timedelta(minutes=2)), (3, T + dt.timedelta(days=3))]
+
+def test_the_earliest_delivery_wins_whenever_it_arrives(spark, scratch):
+    model = M.fit(spark.createDataFrame([("X", "aa aa"), ("Y", "bb bb")], "label string, text string"))
+    base = os.path.join(scratch, "out")
+    inbox.run_classification(_feed(spark, scratch, ("a", LATE_FIRST)), model, base)
+    before = {r.msg_id: (r.channel, r.predicted) for r in inbox.current_predictions(spark, base).collect()}
+    assert before == {1: ("wire", "Y"), 2: ("api", "Y")}
+    feed = _feed(spark, scratch, ("b", EARLY_LATER))
+    inbox.run_classification(feed, model, base)
+    inbox.run_classification(_feed(spark, scratch, ("c", ONCE_MORE)), model, base)
+    inbox.run_classification(_feed(spark, scratch), model, base)
+    rows = inbox.current_predictions(spark, base).collect()
+    got = sorted((r.msg_id, r.channel, r.received_at, r.label, r.predicted) for r in rows if r.msg_id < 3)
+    assert got == [(1, "email", T + HOUR, "X", "X"), (2, "api", T + HOUR, "Y", "Y")] and len(rows) == 3
 
 
-def test_feed_counts_train_like_batch_training(spark, scratch):
-    rows = [(1, "wire", T, T, "aa bb aa", "X"), (2, "wire", T, T, "bb", "Y"), (3, "wire", T, T, None, "Y")]
-    df = spark.createDataFrame(rows, FEED_SCHEMA)
-    base = os.path.join(scratch, "deltas")
-    inbox._write_deltas(df.where(F.col("msg_id") < 3), base, 0)
-    inbox._write_deltas(df.where(F.col("msg_id") == 3), base, 1)
-    got = {(r.label, r.word): (r.word_count, r.doc_count, r.token_total) for r in inbox.accumulated_model(spark, base).combined().collect()}
-    assert got == {("X", "aa"): (2, 1, 3), ("X", "bb"): (1, 1, 3), ("Y", "bb"): (1, 2, 1)}
+def test_training_counts_only_the_earliest_delivery(spark, scratch):
+    base = os.path.join(scratch, "out")
+    inbox.run_training(_feed(spark, scratch, ("a", LATE_FIRST)), base)
+    inbox.run_training(_feed(spark, scratch, ("b", EARLY_LATER)), base)
+    model = inbox.run_training(_feed(spark, scratch, ("c", ONCE_MORE)), base)
+    got = {(r.label, r.word): (r.word_count, r.doc_count, r.token_total) for r in model.combined().collect()}
+    assert got == {("X", "aa"): (1, 1, 1), ("Y", "bb"): (1, 1, 1)}
 
 
 def test_online_learning_uses_earlier_batches(spark, scratch):
-    from tallybayes.operators import model as M
     from tallybayes.operators import scoring as S
 
     landing = os.path.join(scratch, "feed")
@@ -110,37 +109,25 @@ def test_online_learning_uses_earlier_batches(spark, scratch):
     assert got[1][1] == 0 and got[2] == ("Y", 1)
 
 
-def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, scratch):
-    landing = os.path.join(scratch, "feed")
-    rows = [
-        (1, "wire", T, T + dt.timedelta(minutes=3), "aa", "X"),
-        (1, "wire", T, T + dt.timedelta(minutes=1), "aa", "X"),
-        (2, "fax-scan", T, T + dt.timedelta(minutes=2), "bb", None),
-    ]
-    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    schema = spark.createDataFrame([], FEED_SCHEMA).schema
-    out = os.path.join(scratch, "out")
-    failed = []
+def test_a_batch_that_fails_after_writing_is_replayed_without_duplicates(spark, scratch, monkeypatch):
+    base, failed = os.path.join(scratch, "out"), []
+    write = inbox._write_deltas
 
-    def handle(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+    def fails_once(*args):
+        write(*args)
         if not failed:
-            failed.append(batch_id)
+            failed.append(True)
             raise RuntimeError("simulated crash after the batch's output was written")
 
-    def run():
-        stream = spark.readStream.schema(schema).parquet(landing + "/*")
-        q = (
-            inbox.first_deliveries(stream).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-
-    try:
-        run()
-    except Exception:
-        pass
-    assert failed
-    run()
-    got = sorted((r.msg_id, r.received_at) for r in spark.read.parquet(f"{out}/rows").collect())
-    assert got == [(1, T + dt.timedelta(minutes=1)), (2, T + dt.timedelta(minutes=2))]
+    monkeypatch.setattr(inbox, "_write_deltas", fails_once)
+    feed = _feed(spark, scratch, ("a", LATE_FIRST))
+    with pytest.raises(Exception):
+        inbox.run_training(feed, base)
+    model = inbox.run_training(_feed(spark, scratch), base)
+    assert {(r.label, r.word): r.word_count for r in model.word_counts.collect()} == {("Y", "bb"): 3}
+
+
+def test_kept_state_depends_on_inputs_and_version_only(spark):
+    first = input_job_dir(spark, "a job", "/tables")
+    assert first == input_job_dir(spark, "a job", "/tables", version=1)
+    assert len({first, input_job_dir(spark, "a job", "/tables", version=2), input_job_dir(spark, "a job", "/others")}) == 3
