@@ -16,19 +16,17 @@ joined.
 
 Physical plan:
 
-1. Word occurrences are exploded from each document in place (narrow). One
-   NULL sentinel per document keeps documents without words.
-2. Each occurrence joins the word's *posting*: one row per vocabulary word
-   holding a map class -> log10(n + 1). The join is one-to-one per occurrence, so a hot
-   word is one small row on the model side; adaptive execution broadcasts the
-   postings when their measured size allows, and otherwise splits skewed
-   partitions of the occurrence side.
-3. The map entries are exploded (in generated code) and summed per
-   (document, class), with partial aggregation before the exchange; each
-   occurrence is also counted once, giving L(d).
-4. Per document, the sums become a map and are combined with the candidate
-   list (a scalar subquery holding one entry per class, computed once) into
-   an array of scores. No (document x class) cross product is ever joined.
+1. Documents are partitioned by their key; a document's words then stay in one
+   task, where repeats are counted before anything else happens. One extra
+   word that is no word keeps documents without words.
+2. Each distinct word of a document joins the word's *posting*: one row per
+   vocabulary word holding log10(n + 1) for every class. Adaptive execution
+   broadcasts the postings when their measured size allows, and otherwise
+   splits skewed partitions.
+3. Each document's rows are added up into one row with one sum per class. No
+   step has a row per word and class, nor a document x class join.
+4. The sums are combined with the candidate list (a scalar subquery holding
+   one entry per class, computed once) into an array of scores.
 """
 
 from __future__ import annotations
@@ -96,26 +94,40 @@ def candidate_list(cands: DataFrame) -> Column:
     return candidate_row(cands).scalar()
 
 
-def postings(model: NaiveBayesModel) -> DataFrame:
-    """(word, weights map<label, log10(n + 1)>): one row per vocabulary word.
+def _class_names(model: NaiveBayesModel) -> list[str]:
+    """The classes with words, in order; there are few of them."""
+    return sorted(r.label for r in model.token_totals.select("label").distinct().collect())
 
-    Each map has at most one entry per class. The logarithm is taken once
-    per (class, word) here instead of once per word occurrence when scoring.
-    """
+
+def _names_array(labels: list[str]) -> Column:
+    return F.array(*map(F.lit, labels)).cast("array<string>")
+
+
+def postings(model: NaiveBayesModel, labels: list[str]) -> DataFrame:
+    """(word, weights): one row per vocabulary word with log10(n + 1) for each of ``labels``, 0 where the class lacks it."""
     weight = F.log10(F.col("word_count").cast("double") + 1)
-    return model.word_counts.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", weight))).alias("weights")
-    )
+    by_class = F.map_from_entries(F.collect_list(F.struct("label", weight)))
+    found = model.word_counts.groupBy("word").agg(by_class.alias("by_class"))
+    return found.select("word", F.transform(_names_array(labels), lambda c: F.coalesce(F.col("by_class")[c], F.lit(0.0))).alias("weights"))
 
 
-def _occurrences_with_sentinel(docs: DataFrame, keys: list[str], text_col: str, settings) -> DataFrame:
-    sentinel = F.array(F.lit(None).cast("string"))
-    if not settings.split_compounds:
-        toks = docs.select(*keys, F.explode(F.concat(sentinel, _word_array(text_col))).alias("word"))
-        return toks.where(F.col("word").isNull() | ~T.is_stop_word("word", settings.stop_words))
-    toks = docs.select(*keys, F.explode(F.concat(sentinel, _token_array(text_col))).alias("word"))
-    toks = _pieces(toks, keys, settings, "word")
-    return toks.where(F.col("word").isNull() | word_filter("word", settings))
+#: Begins the extra word that every document gets. No classifier word has a space, so it joins no posting.
+_NO_WORD = " "
+
+
+def _term_counts(docs: DataFrame, keys: list[str], text_col: str, settings) -> DataFrame:
+    """keys + (word, tf), with one extra row per document whose word begins with a space."""
+    extra = F.concat(F.lit(_NO_WORD), F.pmod(F.xxhash64(*keys), F.lit(1024)).cast("string"))
+    together = docs.select(*keys, F.col(text_col).alias("_text")).repartition(*keys)
+    tokens = _token_array("_text") if settings.split_compounds else _word_array("_text")
+    exploded = together.select(*keys, F.explode(F.concat(F.array(extra), tokens)).alias("word"))
+    is_extra = F.col("word").startswith(_NO_WORD)
+    if settings.split_compounds:
+        pieces = _pieces(exploded.where(~is_extra), keys, settings, "word").where(word_filter("word", settings))
+        occurrences = pieces.select(*keys, "word").unionByName(exploded.where(is_extra))
+    else:
+        occurrences = exploded.where(is_extra | ~T.is_stop_word("word", settings.stop_words))
+    return occurrences.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def evidence_sums(
@@ -127,27 +139,18 @@ def evidence_sums(
     """keys + (n_words, sums map<label, S>) per document.
 
     n_words is L(d), the document's word occurrences; ``sums`` maps each class
-    that has seen at least one of its words to S(d, c). Independent of
-    smoothing and candidate list, so several scorings can share it.
+    with words to S(d, c). Independent of smoothing and candidate list, so
+    several scorings can share it. The class names are read first; there are
+    few of them.
     """
     k = [keys] if isinstance(keys, str) else list(keys)
-    occ = _occurrences_with_sentinel(docs, k, text_col, model.settings)
-    joined = occ.join(postings(model), "word", "left")
-    # One row per (occurrence, class that saw the word); an unknown word or
-    # the sentinel gives one row with no class. Position 0 (or no position)
-    # marks each real occurrence exactly once, which counts L(d).
-    rows = joined.select(*k, "word", F.posexplode_outer("weights").alias("_pos", "_class", "_w"))
-    first = F.col("word").isNotNull() & (F.col("_pos").isNull() | (F.col("_pos") == 0))
-    sums = rows.groupBy(*k, "_class").agg(
-        F.sum("_w").alias("_s"),
-        F.count_if(first).alias("_occ"),
-    )
-    return sums.groupBy(*k).agg(
-        F.sum("_occ").cast("long").alias("n_words"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("_class").isNotNull(), F.struct("_class", "_s")))
-        ).alias("sums"),
-    )
+    labels = _class_names(model)
+    joined = _term_counts(docs, k, text_col, model.settings).join(postings(model, labels), "word", "left")
+    per_class = [F.coalesce(F.sum(F.col("tf") * F.col("weights")[i]), F.lit(0.0)).alias(f"_s{i}") for i in range(len(labels))]
+    n_words = F.sum(F.when(~F.col("word").startswith(_NO_WORD), F.col("tf")).otherwise(0)).cast("long")
+    added = joined.groupBy(*k).agg(n_words.alias("n_words"), *per_class)
+    sums = F.array(*(F.col(f"_s{i}") for i in range(len(labels)))).cast("array<double>")
+    return added.select(*k, "n_words", F.map_from_arrays(_names_array(labels), sums).alias("sums"))
 
 
 def apply_candidates(per_doc: DataFrame, cands: DataFrame, keys: Sequence[str] | str, out: str = "scores") -> DataFrame:
@@ -256,8 +259,9 @@ def word_evidence(
     saw the word. Documents without words have no rows.
     """
     k = [keys] if isinstance(keys, str) else list(keys)
-    occ = _occurrences_with_sentinel(docs, k, text_col, model.settings).where(F.col("word").isNotNull())
-    tf = occ.groupBy(*k, "word").agg(F.count(F.lit(1)).alias("tf"))
+    tf = _term_counts(docs, k, text_col, model.settings).where(~F.col("word").startswith(_NO_WORD))
+    labels = _class_names(model)
+    weights = F.map_from_arrays(_names_array(labels), "weights")
     ev = F.transform(
         F.col("cands"),
         lambda c: F.struct(
@@ -266,8 +270,8 @@ def word_evidence(
         ),
     )
     return (
-        tf.join(postings(model), "word", "left")
-        .select(*k, "word", "tf", "weights", candidate_list(candidates(model, classes)).alias("cands"))
+        tf.join(postings(model, labels), "word", "left")
+        .select(*k, "word", "tf", weights.alias("weights"), candidate_list(candidates(model, classes)).alias("cands"))
         .select(*k, "word", "tf", F.explode(ev).alias("e"))
         .select(*k, "e.candidate", "word", "tf", "e.log_likelihood")
     )

@@ -16,7 +16,6 @@ from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.operators import tokens as TK
 from tallybayes.plans import workflow
-from tallybayes.plans.models import shared_model
 from tallybayes.session import input_job_dir, output_path
 from tallybayes.sources import corpus as C
 from tallybayes.sources import keyvalue as KV
@@ -41,12 +40,8 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, tables_dir: str) -> M.NaiveBayesModel:
-    """The model of the corpus's training split, computed once per session and input."""
-
-    def build() -> M.NaiveBayesModel:
-        return M.fit(corpus(spark, tables_dir).where(F.col("split") == "train"))
-
-    return shared_model(spark, tables_dir, ("news_files",), "file_corpus", build)
+    """The model of the corpus's training split with its lineage cut."""
+    return M.fit(corpus(spark, tables_dir).where(F.col("split") == "train")).materialize()
 
 
 def write_predictions(preds: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,6 @@ from tallybayes.operators import scoring as S
 from tallybayes.operators import tokens as TK
 from tallybayes.operators.sampling import split_census
 from tallybayes.operators.sampling import split_corpus as stratified_split
-from tallybayes.plans.models import shared_model
 from tallybayes.sources.tables import read_table
 
 # Classes the restricted classification chooses among.
@@ -50,11 +49,8 @@ def test_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, tables_dir: str, smoothing: str = "add_one") -> M.NaiveBayesModel:
-    """The standard model, computed once per session and input, with its lineage cut."""
-    model = shared_model(
-        spark, tables_dir, ("documents",), "standard", lambda: M.fit(training_documents(spark, tables_dir))
-    )
-    return model.with_smoothing(smoothing)
+    """The standard model with its lineage cut, so that a job trains once."""
+    return M.fit(training_documents(spark, tables_dir)).materialize().with_smoothing(smoothing)
 
 
 # --- text -----------------------------------------------------------------
@@ -264,9 +260,7 @@ def _flag_report(spark: SparkSession, tables_dir: str, flag: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(F.col(flag).isNotNull())
     docs = read_table(spark, tables_dir, "documents").join(labels.select("doc_id", flag), "doc_id")
     corpus = docs.select("doc_id", F.col(flag).cast("string").alias("label"), "text")
-    model = shared_model(
-        spark, tables_dir, ("documents", "labels"), f"flag:{flag}", lambda: M.fit(corpus.where(is_train()))
-    )
+    model = M.fit(corpus.where(is_train())).materialize()
     preds = S.classify(corpus.where(~is_train()), model, _KEYS)
     return E.evaluation_report(preds)
 

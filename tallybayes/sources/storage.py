@@ -24,10 +24,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a file or folder, from metadata only."""
-    fs, p = _fs_and_path(spark, path)
-    summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from tallybayes.operators import model as M
+from tallybayes.plans import stored
 from tallybayes.plans.stored import upsert_latest
 from tallybayes.sources import keyvalue as KV
 from tallybayes.sources import model_store as MS
@@ -200,3 +201,22 @@ def test_label_with_at_sign_trains_and_scores(spark):
     docs = spark.createDataFrame([("1", "x@y", "aa bb"), ("2", "z", "cc")], "doc_id string, label string, text string")
     preds = S.classify(docs, M.fit(docs), ["doc_id", "label"]).collect()
     assert {r.doc_id: r.predicted for r in preds} == {"1": "x@y", "2": "z"}
+
+
+def test_merged_model_follows_contents_and_not_file_times(spark, scratch):
+    def tables(files, words=(("A@aa", 2), ("NEW@cc", 4)), hour=0):
+        """Made-up tables: a saved model and a listing of training files."""
+        time = dt.datetime(2026, 1, 5, hour)
+        listing = [(f"/corpus/train/{path}", time, len(text), bytearray(text.encode())) for path, text in files.items()]
+        schema = "path string, modification_time timestamp, length long, content binary"
+        spark.createDataFrame(listing, schema).write.mode("overwrite").parquet(f"{scratch}/news_files.parquet")
+        spark.createDataFrame(list(words), "key string, value int").write.mode("overwrite").parquet(f"{scratch}/saved_word_counts.parquet")
+        counts = [("doc_count", "A", 1), ("token_total", "A", 2), ("token_total", "NEW", 4)]
+        spark.createDataFrame(counts, "kind string, key string, value int").write.mode("overwrite").parquet(f"{scratch}/saved_class_counts.parquet")
+        return {(r.label, r.word): (r.word_count, r.doc_count, r.token_total) for r in stored.update_saved_model(spark, scratch).collect()}
+
+    first = {("A", "aa"): (3, 2, 4), ("A", "bb"): (1, 2, 4), ("NEW", "cc"): (4, 0, 4)}
+    assert tables({"A/1": "aa bb"}) == first
+    assert tables({"A/1": "aa bb"}, hour=5) == first
+    assert tables({"A/1": "aa"}) == {("A", "aa"): (3, 2, 3), ("NEW", "cc"): (4, 0, 4)}
+    assert tables({"A/1": "aa"}, words=[("A@zz", 2), ("NEW@cc", 4)])[("A", "zz")] == (2, 2, 3)
