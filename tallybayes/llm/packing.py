@@ -45,6 +45,8 @@ END_TOKEN = 0
 TOKEN_BYTES = 4
 LENGTH_CLASSES = 64
 SMALLEST_CUT = 8
+#: Characters tokenized and packed at once; each task needs about a hundred times as many bytes.
+PACKED_CHARS = 1_000_000
 
 PIECE = "start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
@@ -76,7 +78,8 @@ class TokenBytes:
 
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_json: str) -> TokenBytes:
-    """One cache per worker process and tokenizer."""
+    """One cache per worker process and tokenizer. Spark already runs a task per core, so the tokenizer starts no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenBytes(tokenizer_json)
 
 
@@ -208,7 +211,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, id: str = "doc_id",
 
         for batch in batches:
             ids_type, done = batch.column(0).type, 0
-            for texts in text_blocks(batch.column(1)):
+            for texts in text_blocks(batch.column(1), PACKED_CHARS):
                 ids = [c[0] for c in carried] + batch.column(0).slice(done, len(texts)).to_pylist()
                 done += len(texts)
                 contents = [c[1] for c in carried] + tokens.documents(texts)
