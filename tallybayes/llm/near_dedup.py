@@ -180,7 +180,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     texts = rows.where("text IS NOT NULL").join(central, "id", "left_semi").dropDuplicates(["id"])
     sets = cut_lineage(texts.select("id", shingle_set("text").alias("shingles")))
     groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"))
-    links = None
+    roots = None
     while True:
         leaders = groups.groupBy("bucket").agg(
             F.max(F.struct("neighbours", -F.col("id"), "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
@@ -190,19 +190,19 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         if tested.isEmpty():
             break
         pairs = tested.where("root != lead_root").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-        found = _verified(pairs, sets, similarity)
-        links = cut_lineage(found if links is None else links.unionByName(found))
-        roots = connected_components(links)
+        found = cut_lineage(_verified(pairs, sets, similarity))
+        tested = tested.drop("lead", "lead_root")
+        if not found.isEmpty():
+            known = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
+            roots = connected_components(known)
+            tested = tested.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         groups = (
-            tested.drop("root", "lead", "lead_root")
-            .join(roots, "id", "left")
-            .withColumn("root", F.coalesce("root", "id"))
-            .join(distinct, "id")
+            tested.join(distinct, "id")
             .withColumn("turn", F.explode(F.array(*map(F.lit, range(1, SPLITS + 1)))))
             .withColumn("band", (F.col("band") + F.col("turn")) % BANDS)
             .select(F.xxhash64("bucket", F.col("bands")[F.col("band")]).alias("bucket"), "band", "id", "neighbours", "root")
         )
-    if links is None:
+    if roots is None:
         classes = membership.select("id", F.col("first").alias("class_id"))
     else:
         near = roots.select(F.col("id").alias("first"), "root")
