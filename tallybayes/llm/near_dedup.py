@@ -169,18 +169,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row per document: its ``id`` column and ``class_id``, the smallest id among its exact and near copies."""
     rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    prepared = cut_lineage(rows.where("text IS NOT NULL").select("id", F.unhex(F.md5("text")).alias("content"), band_keys("text").alias("bands")))
+    content = F.unhex(F.md5("text")).alias("content")
+    prepared = cut_lineage(rows.where("text IS NOT NULL").select("id", content, band_keys("text").alias("bands")))
     copies = prepared.groupBy("content").agg(F.min("id").alias("first"))
     membership = prepared.select("id", "content").join(copies, "content").select("id", "first")
-    distinct = prepared.join(copies, F.col("id") == F.col("first"), "left_semi").select("id", "bands")
-    entries = distinct.select("id", "bands", F.posexplode("bands").alias("band", "bucket"))
+    distinct = prepared.join(copies.withColumnRenamed("first", "id"), ["id", "content"], "left_semi")
+    entries = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(entries.select("id", "band", "bucket").join(shared, "bucket"))
+    members = cut_lineage(entries.join(shared, "bucket"))
     central = members.groupBy("id").agg(F.sum("n").alias("neighbours"))
-    texts = rows.where("text IS NOT NULL").join(central, "id", "left_semi").dropDuplicates(["id"])
-    sets = cut_lineage(texts.select("id", shingle_set("text").alias("shingles")))
+    texts = rows.select("id", content, "text").join(distinct.join(central, "id", "left_semi"), ["id", "content"]).dropDuplicates(["id", "content"])
+    open_texts = cut_lineage(texts.select("id", "bands", shingle_set("text").alias("shingles")))
     groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"))
-    roots = None
+    first_round, roots = True, None
     while True:
         leaders = groups.groupBy("bucket").agg(
             F.max(F.struct("neighbours", -F.col("id"), "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
@@ -189,15 +190,19 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         tested = cut_lineage(groups.join(open_groups, "bucket").where("id != lead"))
         if tested.isEmpty():
             break
+        if not first_round:  # most groups are settled by then, so later rounds move few texts
+            still_open = tested.select(F.explode(F.array("id", "lead")).alias("id")).distinct()
+            open_texts = cut_lineage(open_texts.join(still_open, "id", "left_semi"))
+        first_round = False
         pairs = tested.where("root != lead_root").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-        found = cut_lineage(_verified(pairs, sets, similarity))
+        found = cut_lineage(_verified(pairs, open_texts, similarity))
         tested = tested.drop("lead", "lead_root")
         if not found.isEmpty():
             known = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
             roots = connected_components(known)
             tested = tested.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         groups = (
-            tested.join(distinct, "id")
+            tested.join(open_texts.select("id", "bands"), "id")
             .withColumn("turn", F.explode(F.array(*map(F.lit, range(1, SPLITS + 1)))))
             .withColumn("band", (F.col("band") + F.col("turn")) % BANDS)
             .select(F.xxhash64("bucket", F.col("bands")[F.col("band")]).alias("bucket"), "band", "id", "neighbours", "root")
