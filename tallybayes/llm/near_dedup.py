@@ -180,13 +180,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     central = members.groupBy("id").agg(F.sum("n").alias("neighbours"))
     texts = rows.select("id", content, "text").join(distinct.join(central, "id", "left_semi"), ["id", "content"]).dropDuplicates(["id", "content"])
     open_texts = cut_lineage(texts.select("id", "bands", shingle_set("text").alias("shingles")))
-    groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"))
+    groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"), F.lit(1).cast("long").alias("linked"))
     first_round, roots = True, None
     while True:
         leaders = groups.groupBy("bucket").agg(
-            F.max(F.struct("neighbours", -F.col("id"), "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.min(F.struct("linked", -F.col("neighbours"), "id", "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
         )
-        open_groups = leaders.where("low < high").select("bucket", (-F.col("lead")[F.lit("col2")]).alias("lead"), F.col("lead.root").alias("lead_root"))
+        open_groups = leaders.where("low < high").select("bucket", F.col("lead.id").alias("lead"), F.col("lead.root").alias("lead_root"))
         tested = cut_lineage(groups.join(open_groups, "bucket").where("id != lead"))
         if tested.isEmpty():
             break
@@ -200,12 +200,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         if not found.isEmpty():
             known = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
             roots = connected_components(known)
-            tested = tested.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+            sized = roots.join(roots.groupBy("root").agg(F.count("*").alias("linked")), "root")
+            tested = tested.drop("root", "linked").join(sized, "id", "left").fillna({"linked": 1}).withColumn("root", F.coalesce("root", "id"))
         groups = (
             tested.join(open_texts.select("id", "bands"), "id")
             .withColumn("turn", F.explode(F.array(*map(F.lit, range(1, SPLITS + 1)))))
             .withColumn("band", (F.col("band") + F.col("turn")) % BANDS)
-            .select(F.xxhash64("bucket", F.col("bands")[F.col("band")]).alias("bucket"), "band", "id", "neighbours", "root")
+            .select(F.xxhash64("bucket", F.col("bands")[F.col("band")]).alias("bucket"), "band", "id", "neighbours", "root", "linked")
         )
     if roots is None:
         classes = membership.select("id", F.col("first").alias("class_id"))
