@@ -33,8 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from tallybayes.llm.texts import distinct_words, text_blocks
-from tallybayes.session import cut_lineage
+from tallybayes.llm.texts import distinct_words, stored, text_blocks
 
 SHINGLE_WORDS = 5
 BAND_REGISTERS = 5
@@ -149,7 +148,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a > b")
         smallest = links.groupBy("a").agg(F.min("b").alias("root"))
         near = links.join(smallest, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        links = cut_lineage(near.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct())
+        links = stored(near.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct())
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
@@ -170,16 +169,16 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     """One row per document: its ``id`` column and ``class_id``, the smallest id among its exact and near copies."""
     rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     content = F.unhex(F.md5("text")).alias("content")
-    prepared = cut_lineage(rows.where("text IS NOT NULL").select("id", content, band_keys("text").alias("bands")))
+    prepared = stored(rows.where("text IS NOT NULL").select("id", content, band_keys("text").alias("bands")))
     copies = prepared.groupBy("content").agg(F.min("id").alias("first"))
     membership = prepared.select("id", "content").join(copies, "content").select("id", "first")
     distinct = prepared.join(copies.withColumnRenamed("first", "id"), ["id", "content"], "left_semi")
     entries = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(entries.join(shared, "bucket"))
+    members = stored(entries.join(shared, "bucket"))
     central = members.groupBy("id").agg(F.sum("n").alias("neighbours"))
     texts = rows.select("id", content, "text").join(distinct.join(central, "id", "left_semi"), ["id", "content"]).dropDuplicates(["id", "content"])
-    open_texts = cut_lineage(texts.select("id", "bands", shingle_set("text").alias("shingles")))
+    open_texts = stored(texts.select("id", "bands", shingle_set("text").alias("shingles")))
     groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"), F.lit(1).cast("long").alias("linked"))
     first_round, roots = True, None
     while True:
@@ -187,15 +186,15 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
             F.min(F.struct("linked", -F.col("neighbours"), "id", "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         open_groups = leaders.where("low < high").select("bucket", F.col("lead.id").alias("lead"), F.col("lead.root").alias("lead_root"))
-        tested = cut_lineage(groups.join(open_groups, "bucket").where("id != lead"))
+        tested = stored(groups.join(open_groups, "bucket").where("id != lead"))
         if tested.isEmpty():
             break
         if not first_round:  # most groups are settled by then, so later rounds move few texts
             still_open = tested.select(F.explode(F.array("id", "lead")).alias("id")).distinct()
-            open_texts = cut_lineage(open_texts.join(still_open, "id", "left_semi"))
+            open_texts = stored(open_texts.join(still_open, "id", "left_semi"))
         first_round = False
         pairs = tested.where("root != lead_root").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-        found = cut_lineage(_verified(pairs, open_texts, similarity))
+        found = stored(_verified(pairs, open_texts, similarity))
         tested = tested.drop("lead", "lead_root")
         if not found.isEmpty():
             known = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))

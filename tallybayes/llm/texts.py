@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybayes.session import job_dir
+
 #: A word: characters other than space, tab, LF, VT, FF and CR.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,6 +56,16 @@ def struct_array(**columns) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, names=list(columns))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to and read from a new table in the shared work folder, which cuts their lineage.
+
+    Unlike a checkpoint this computes them once, compresses them, and lets later steps read single columns.
+    """
+    path = job_dir(rows.sparkSession, "steps", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def sample_by_hash(rows: DataFrame, column: str, most: int) -> DataFrame:
     """All rows if there are at most ``most``, else about ``most`` of them, chosen by a hash of ``column``.
 
