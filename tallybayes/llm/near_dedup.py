@@ -11,7 +11,8 @@ result are the connected groups of links.
   repeated w times costs log2(w) processes, and a document stops as soon as
   its registers are settled.
 * **Candidates** share a band of five registers. In each group of candidates
-  only the most central document is compared with the others, never all pairs.
+  only one document is compared with the others, never all pairs: the one with
+  the fewest copies found so far, and among equals the most central one.
   A group that this does not connect is split by further bands and treated
   again, so a link between two others is found as well, while documents that
   merely share a passage fall apart.
