@@ -11,11 +11,13 @@ result are the connected groups of links.
   repeated w times costs log2(w) processes, and a document stops as soon as
   its registers are settled.
 * **Candidates** share a band of five registers. In each group of candidates
-  only one document is compared with the others, never all pairs: the one with
-  the fewest copies found so far, and among equals the most central one.
-  A group that this does not connect is split by further bands and treated
-  again, so a link between two others is found as well, while documents that
-  merely share a passage fall apart.
+  one document at a time is compared with all others: the one with the fewest
+  copies found so far, and among equals the most central one. A few such
+  comparisons connect most groups.
+* **The rest** is found exactly. Documents of groups that are still not
+  connected are paired if they share one of their rarest shingles. Two linked
+  documents have so much in common that they must share one, while documents
+  that merely share a template or a passage have rarer shingles of their own.
 * **Verification** compares the whole multisets.
 
 Equal texts are always one class, however short; they are reduced to one
@@ -34,16 +36,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from tallybayes.llm.texts import distinct_words, stored, text_blocks
+from tallybayes.llm.texts import distinct_words, stored, struct_array, text_blocks
 
 SHINGLE_WORDS = 5
 BAND_REGISTERS = 5
 BANDS = 24
 REGISTERS = BANDS * BAND_REGISTERS
 
-#: Further bands by which an unsettled group is split. Documents at the threshold share about 8 of the bands, and
-#: each with a chance of 0.8 ** 5 = 1/3, so they still have about 5 groups in common; less similar ones soon have none.
-SPLITS = 2
+#: How many documents of a group are compared with all others before the rest is paired by rare shingles. This only
+#: saves work: what these comparisons leave open is found afterwards, whatever their number.
+LEADERS = 2
+
+#: Cells in which the occurrences of shingles are counted, to tell common shingles from rare ones.
+CELLS = 1 << 18
 
 _STEP, _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -133,6 +138,59 @@ def _shingle_set(texts: list[str | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(tagged.astype(np.uint32).view(np.int32)))
 
 
+def _cells(shingles: pa.Array) -> np.ndarray:
+    return shingles.to_numpy(zero_copy_only=False).view(np.uint32) % np.uint32(CELLS)
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task fall into each cell."""
+    times = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        times += np.bincount(_cells(batch.column(0).flatten()), minlength=CELLS)
+    seen = np.flatnonzero(times)
+    yield pa.RecordBatch.from_pydict({"cell": pa.array(seen.astype(np.int32)), "n": pa.array(times[seen])})
+
+
+def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The shingles of each document of which it shares at least one with every document that is similar enough.
+
+    All documents order their shingles alike, by how common they are. Of the
+    shingles that two documents share, the first one has all others behind it
+    in both, so it can't come late in either: ``behind`` counts the shingles
+    from it to the document's end, and ``size`` all of them.
+    """
+    counted = sets.select("shingles").mapInArrow(_count_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    times = np.zeros(CELLS, np.int64)
+    times[counted["cell"]] = counted["n"]
+
+    @F.arrow_udf("array<struct<shingle:int,behind:int>>")
+    def rarest(shingles: pa.Array) -> pa.Array:
+        sizes = shingles.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        values, document = shingles.flatten(), np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((values.to_numpy(zero_copy_only=False), times[_cells(values)], document))
+        behind = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(order))
+        kept = behind >= similarity * sizes[document] - 1e-6
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(document[kept], minlength=len(sizes)))]).astype(np.int32)
+        return pa.ListArray.from_arrays(
+            pa.array(offsets), struct_array(shingle=values.take(pa.array(order[kept])), behind=behind[kept].astype(np.int32))
+        )
+
+    return sets.select("id", F.size("shingles").alias("size"), F.explode(rarest("shingles")).alias("r")).select("id", "size", "r.*")
+
+
+def pairs_by_rare_shingles(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of documents with different roots that may be similar enough; no such pair is missed."""
+    entries = stored(rarest_shingles(sets, similarity).join(roots, "id"))
+    sized = entries.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    mixed = sized.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("n_roots")).where("n_roots > 1")
+    one = entries.join(mixed, "shingle").where("root != main").drop("main", "n_roots")  # of the largest part no two need a comparison
+    a, b = one.alias("a"), entries.alias("b")
+    most_shared = F.least("a.behind", "b.behind")
+    alike = most_shared * (1 + similarity) >= similarity * (F.col("a.size") + F.col("b.size")) - 1e-6
+    joined = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & alike)
+    return joined.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id (``root``) reachable from each linked ``id``, for links (``a``, ``b``); other ids are left out.
 
@@ -179,35 +237,34 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = stored(entries.join(shared, "bucket"))
     central = members.groupBy("id").agg(F.sum("n").alias("neighbours"))
     texts = rows.select("id", content, "text").join(distinct.join(central, "id", "left_semi"), ["id", "content"]).dropDuplicates(["id", "content"])
-    open_texts = stored(texts.select("id", "bands", shingle_set("text").alias("shingles")))
-    groups = members.join(central, "id").select("bucket", "band", "id", "neighbours", F.col("id").alias("root"), F.lit(1).cast("long").alias("linked"))
-    first_round, roots = True, None
-    while True:
+    sets = stored(texts.select("id", shingle_set("text").alias("shingles")))
+    groups = members.join(central, "id").select("bucket", "id", "neighbours", F.col("id").alias("root"), F.lit(1).cast("long").alias("linked"))
+    roots = None
+    for turn in range(LEADERS + 1):
         leaders = groups.groupBy("bucket").agg(
             F.min(F.struct("linked", -F.col("neighbours"), "id", "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         open_groups = leaders.where("low < high").select("bucket", F.col("lead.id").alias("lead"), F.col("lead.root").alias("lead_root"))
-        tested = stored(groups.join(open_groups, "bucket").where("id != lead"))
+        last = turn == LEADERS
+        if last:
+            tested = stored(groups.join(open_groups, "bucket", "left_semi").select("id", "root").distinct())
+        else:
+            tested = stored(groups.join(open_groups, "bucket").where("id != lead"))
         if tested.isEmpty():
             break
-        if not first_round:  # most groups are settled by then, so later rounds move few texts
-            still_open = tested.select(F.explode(F.array("id", "lead")).alias("id")).distinct()
-            open_texts = stored(open_texts.join(still_open, "id", "left_semi"))
-        first_round = False
-        pairs = tested.where("root != lead_root").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-        found = stored(_verified(pairs, open_texts, similarity))
-        tested = tested.drop("lead", "lead_root")
+        if last:
+            pairs = pairs_by_rare_shingles(sets.join(tested, "id", "left_semi"), tested, similarity)
+        else:
+            pairs = tested.where("root != lead_root").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+        found = stored(_verified(pairs, sets, similarity))
         if not found.isEmpty():
             known = found if roots is None else found.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
             roots = connected_components(known)
-            sized = roots.join(roots.groupBy("root").agg(F.count("*").alias("linked")), "root")
-            tested = tested.drop("root", "linked").join(sized, "id", "left").fillna({"linked": 1}).withColumn("root", F.coalesce("root", "id"))
-        groups = (
-            tested.join(open_texts.select("id", "bands"), "id")
-            .withColumn("turn", F.explode(F.array(*map(F.lit, range(1, SPLITS + 1)))))
-            .withColumn("band", (F.col("band") + F.col("turn")) % BANDS)
-            .select(F.xxhash64("bucket", F.col("bands")[F.col("band")]).alias("bucket"), "band", "id", "neighbours", "root", "linked")
-        )
+        if not last:
+            groups = tested.select("bucket", "id", "neighbours", "root", "linked")
+            if roots is not None:
+                sized = roots.join(roots.groupBy("root").agg(F.count("*").alias("linked")), "root")
+                groups = groups.drop("root", "linked").join(sized, "id", "left").fillna({"linked": 1}).withColumn("root", F.coalesce("root", "id"))
     if roots is None:
         classes = membership.select("id", F.col("first").alias("class_id"))
     else:

@@ -42,6 +42,16 @@ def test_near_duplicates_and_odd_texts(spark):
     assert [found[i] for i in range(63, 68)] == [63, 63, 65, 65, 67]
 
 
+def test_near_duplicates_among_many_documents_of_one_template(spark):
+    template, texts = prose(340, 3), []
+    for i in range(150):  # two copies share 0.81 of their shingles, documents with different fillings 0.76
+        filled = template + prose(14, 1000 + i)
+        texts += [" ".join(filled + prose(40, 3000 + i)), " ".join(filled + prose(40, 5000 + i))]
+    found = classes(spark, texts)
+    assert [i for i in range(0, 300, 2) if found[i + 1] != i] == []
+    assert len(set(found.values())) == 150
+
+
 def test_near_duplicates_of_an_empty_table_and_repeated_rows(spark):
     assert classes(spark, []) == {}
     rows = spark.createDataFrame([(7, "a b c d e f", "s")] * 3 + [(None, "a b", "s")], DOCUMENTS)
