@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallybayes.llm.texts import struct_array
 
-#: Known sentences by identifier. Brackets in licences (names, years) are not part of them.
+#: Known sentences by identifier, cut as texts are: none goes on after a colon. Brackets in licences (names, years) are not part of them.
 SENTENCES = {
     "mit-named": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
     "mit-grant": [
@@ -45,8 +45,8 @@ SENTENCES = {
         "disclaimer in the documentation and/or other materials provided with the distribution."
     ],
     "bsd-endorse": [
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-        "derived from this software without specific prior written permission."
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific "
+        "prior written permission."
     ],
     "apache-2-named": [
         "Licensed under the Apache License, Version 2.0.",
@@ -57,8 +57,8 @@ SENTENCES = {
         "Licensed under the GNU General Public License, version 3.",
     ],
     "gpl-terms": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License, or (at your option) any later version."
     ],
     "cc-by-4-named": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "cc-by-nc-4-named": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
@@ -66,6 +66,9 @@ SENTENCES = {
     "all-rights": ["All rights reserved."],
 }
 
+#: Sentences that begin with a name: only their end is known, and "Neither the name of Someone Inc." may even be cut off.
+NAMED = ("bsd-endorse", "gpl-terms")
+
 #: Rules in order of precedence: a longer rule stands before those that it begins with.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
@@ -89,7 +92,8 @@ CLUES = ("licen", "rights reserved", "permi", "copyright", "redistribut")
 SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|\n\s*\n")
 SENTENCE_OR_LINE_END = re.compile(r"(?<=[.!?:])\s+|\n")
 NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
-ENUMERATION = re.compile(r"^(?:\d+|[a-z]) (?=redistributions|neither)")
+ENUMERATION = re.compile(r"^(?:\d+|[a-z]) (?=redistributions)")
+LAST_ALPHANUMERIC = re.compile(r"[^\W_][\W_]*\Z")
 
 
 def normalised(sentence: str) -> str:
@@ -98,6 +102,13 @@ def normalised(sentence: str) -> str:
 
 
 KNOWN = {normalised(s): identifier for identifier, sentences in SENTENCES.items() for s in sentences}
+KNOWN_ENDS = {s: identifier for s, identifier in KNOWN.items() if identifier in NAMED}
+
+
+def identified(sentence: str) -> str | None:
+    """The identifier of a known sentence."""
+    words = normalised(sentence)
+    return KNOWN.get(words) or next((i for end, i in KNOWN_ENDS.items() if words.endswith(" " + end)), None)
 
 
 def _pieces(text: str, ends: re.Pattern) -> list[tuple[int, str]]:
@@ -113,10 +124,10 @@ def sentence_identifiers(text: str | None) -> list[str]:
     found = {}
     for ends in (SENTENCE_END, SENTENCE_OR_LINE_END):
         for start, piece in _pieces(text, ends):
-            identifier = KNOWN.get(normalised(piece)) if any(map(piece.lower().__contains__, CLUES)) else None
+            identifier = identified(piece) if any(map(piece.lower().__contains__, CLUES)) else None
             if identifier:
-                found[start + len(piece) - len(piece.lstrip())] = identifier
-    return [found[start] for start in sorted(found)]
+                found[start + LAST_ALPHANUMERIC.search(piece).start()] = identifier  # both ways to cut a text agree on a sentence's end
+    return [found[end] for end in sorted(found)]
 
 
 def match_rules(identifiers: list[str]) -> tuple[list[str], list[str]]:

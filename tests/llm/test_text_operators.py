@@ -123,6 +123,57 @@ def test_licences(spark):
     assert all(any(clue in s for clue in licenses.CLUES) for s in licenses.KNOWN)
 
 
+#: The wording of the usual notices, with made-up names.
+NOTICES = {
+    "MIT": """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful.""",
+}
+
+
+def test_every_licence_rule_fires_on_its_text():
+    found = lambda text: licenses.match_rules(licenses.sentence_identifiers(text))
+    for name, text in NOTICES.items():
+        assert found(text) == ([name], []), name
+    assert found(NOTICES["GPL-3.0-or-later"].replace("software:", "software;")) == (["GPL-3.0-or-later"], [])
+    for holder in ("the copyright holder", "Example University", "Example Inc."):
+        for gap in (" ", "\n"):
+            endorse = f"3. Neither the name of {holder}{gap}nor the names of its contributors may be used to endorse or promote products derived from this software{{}}without specific prior written permission."
+            for wrap in (" ", "\n   "):
+                for head in ("", "Copyright (c) 2020, Someone\nAll rights reserved.\n\n"):
+                    assert found(head + NOTICES["BSD-2-Clause"] + endorse.format(wrap)) == (["BSD-3-Clause"], []), (holder, gap, wrap, head)
+    for name, rule in licenses.RULES:
+        assert found("\n".join(licenses.SENTENCES[i][-1] for i in rule)) == ([name], []), name
+
+
 def test_urls(spark):
     urls = {
         "https://WWW.Example.ORG/es/1?x=/en/1": ("www.example.org", "/es/1", "example.org/es/", "block"),
