@@ -86,8 +86,8 @@ RULES = [
     ("all rights reserved", ["all-rights"]),
 ]
 
-#: Every known sentence holds one of these, so texts without any need not be cut into sentences.
-CLUES = ("licen", "rights reserved", "permi", "copyright", "redistribut")
+#: Every known sentence holds one of these, so texts without any need not be cut into sentences. None has a space, which may be a line end in a text.
+CLUES = ("licen", "reserved", "permi", "copyright", "redistribut")
 
 SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|\n\s*\n")
 SENTENCE_OR_LINE_END = re.compile(r"(?<=[.!?:])\s+|\n")

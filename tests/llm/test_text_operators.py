@@ -174,6 +174,12 @@ def test_every_licence_rule_fires_on_its_text():
         assert found("\n".join(licenses.SENTENCES[i][-1] for i in rule)) == ([name], []), name
 
 
+def test_licence_sentences_with_any_white_space():
+    for gap in ("  ", "\n", "\t"):
+        for sentence, identifier in licenses.KNOWN.items():
+            assert licenses.sentence_identifiers(sentence.replace(" ", gap) + ".") == [identifier]
+
+
 def test_urls(spark):
     urls = {
         "https://WWW.Example.ORG/es/1?x=/en/1": ("www.example.org", "/es/1", "example.org/es/", "block"),
