@@ -41,11 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the mix takes it, rounded at random but reproducibly, so sources keep their weights."""
     mix = mixing.mix_sources(docs)
-    taken = mix.schedule.groupBy("id").agg(F.sum("words").alias("taken"))
-    share = taken.join(mix.documents.groupBy("id").agg(F.sum("size").alias("size")), "id").select("id", (F.col("taken") / F.col("size")).alias("passes"))
-    chance = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1_000_000)) / 1_000_000
-    copies = cut_lineage(share.select(F.col("id").alias("mixed_id"), F.floor(F.col("passes") + chance).cast("int").alias("copies")).where("copies > 0"))
-    joined = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
+    taken = mix.schedule.groupBy("key").agg(F.sum("words").alias("taken"))
+    share = taken.join(mix.documents.groupBy("key").agg(F.sum("size").alias("size")), "key").select("key", (F.col("taken") / F.col("size")).alias("passes"))
+    chance = F.pmod(F.xxhash64(F.lit(5), "key"), F.lit(1_000_000)) / 1_000_000
+    copies = cut_lineage(share.select(F.col("key").alias("mixed_key"), F.floor(F.col("passes") + chance).cast("int").alias("copies")).where("copies > 0"))
+    joined = docs.join(copies, mixing.document_key("doc_id", "text", "source") == copies["mixed_key"])
     row = F.struct(*(docs[c] for c in docs.columns))
     return joined.select(F.explode(F.array_repeat(row, copies["copies"])).alias("row")).select("row.*")
 

@@ -12,7 +12,8 @@ Their targets add up to all words; a target stops at ``MOST_PASSES`` times the
 source's words, and the excess goes to the others by weight.
 
 Documents without words take part with a size of 0. Rows that repeat an id
-are separate documents in the schedule. Sources without words get a target
+are separate documents in the schedule. Rows without an id are told apart by
+their source and text, so only exact copies among them share a key. Sources without words get a target
 of 0. An empty table gives an empty mix.
 """
 
@@ -38,7 +39,7 @@ STRETCHES = 512
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: id, size, source_size, target. ``schedule``: slot, id, first_word and words taken from that document."""
+    """``documents``: key, id, size, source_size, target. ``schedule``: slot, key, id, first_word and words taken from that document."""
 
     documents: DataFrame
     schedule: DataFrame
@@ -49,6 +50,13 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def document_key(id: str, text: str, source: str) -> Column:
+    """What tells documents apart, never null: the id, or for a row without one its source and text. It hashes like the id."""
+    unnamed = F.col(id).isNull()
+    origin, content = F.when(unnamed, F.col(source).cast("string")), F.when(unnamed, F.md5(text))
+    return F.struct(F.col(id).alias("id"), origin.alias("source"), content.alias("content"))
+
+
 def targets(sizes: list[int], weights: list[int]) -> list[float]:
     """The sum of all sizes shared by weight, with no share above ``MOST_PASSES`` times its size."""
     shares, free, left = [0.0] * len(sizes), [i for i, n in enumerate(sizes) if n], float(sum(sizes))
@@ -80,7 +88,7 @@ def words_before(rows: DataFrame, group: str, stretch: Column, order: list[str],
 def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> Mix:
     """Schedule all documents so that their sources approach the target weights."""
     spark = documents.sparkSession
-    sized = cut_lineage(documents.select(F.col(id).alias("id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")))
+    sized = cut_lineage(documents.select(document_key(id, text, source).alias("key"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")))
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("n")).collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in sources]
     wanted = targets(sizes, [1 + i % 3 for i in range(len(sizes))])
@@ -90,7 +98,7 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
         [(r["source"], i, r["n"], t, -(-r["n"] // SLOT_WORDS)) for i, (r, t) in enumerate(zip(sources, wanted, strict=True))],
         "name string, place int, source_size long, target double, blocks long",
     )
-    placed = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).select("id", "size", "place", "source_size", "target", "blocks")
+    placed = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).select("key", "size", "place", "source_size", "target", "blocks")
 
     @F.arrow_udf(IntegerType())
     def drawn(points: pa.Array) -> pa.Array:
@@ -103,11 +111,12 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     passes = ranked.join(table.select("place", "blocks"), "place").where(F.col("before") < MOST_PASSES * F.col("blocks"))
     taken = passes.select("place", "slot", (F.col("before") % F.col("blocks")).alias("block"))
 
-    shuffled = placed.where("size > 0").withColumn("shuffle", F.xxhash64(F.lit(seed), "id"))
-    laid = words_before(shuffled, "place", F.pmod("shuffle", F.lit(STRETCHES)), ["shuffle", "id", "size"], "size")
+    shuffled = placed.where("size > 0").withColumn("shuffle", F.xxhash64(F.lit(seed), "key"))
+    laid = words_before(shuffled, "place", F.pmod("shuffle", F.lit(STRETCHES)), ["shuffle", "key", "size"], "size")
     first, last = F.floor(F.col("before") / SLOT_WORDS), F.floor((F.col("before") + F.col("size") - 1) / SLOT_WORDS)
     blocks = laid.withColumn("block", F.explode(F.sequence(first, last)))
     begins = F.greatest(F.col("before"), F.col("block") * SLOT_WORDS)
     ends = F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * SLOT_WORDS)
-    parts = blocks.select("place", "block", "id", (begins - F.col("before")).alias("first_word"), (ends - begins).alias("words"))
-    return Mix(placed.select("id", "size", "source_size", "target"), taken.join(parts, ["place", "block"]).select("slot", "id", "first_word", "words"))
+    parts = blocks.select("place", "block", "key", (begins - F.col("before")).alias("first_word"), (ends - begins).alias("words"))
+    schedule = taken.join(parts, ["place", "block"]).select("slot", "key", "key.id", "first_word", "words")
+    return Mix(placed.select("key", "key.id", "size", "source_size", "target"), schedule)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallybayes.llm import chat, mixing, near_dedup, packing, vector_search
+from tallybayes.llm import chat, mixing, near_dedup, packing, queries, vector_search
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -94,6 +94,18 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCUMENTS)).schedule.count() == 0
 
 
+def test_mixing_takes_documents_without_an_id(spark, tmp_path):
+    texts = [" ".join(prose(100, i)) for i in range(60)]
+    rows = [(None if i % 2 else i, t, "ab"[i // 2 % 2]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    taken = queries.mix_sources(spark, str(tmp_path)).toPandas()
+    assert len(taken) == 60 and taken["taken"].sum() == pytest.approx(6000, abs=mixing.SLOT_WORDS * 4)
+    assert taken.loc[taken["doc_id"].isna(), "taken"].sum() > 1000 and taken["taken"].max() <= 300
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).toPandas()
+    assert mixed.loc[mixed["doc_id"].isna(), "text"].nunique() > 10 and set(mixed["text"]) <= set(texts)
+
+
 def test_packing_returns_every_token_once(spark):
     texts = [None, "", "a", " ".join(prose(3000, 4)), "tab\there\n\n  two spaces\x1c!\x1cx  \n", "<|endoftext|> it's 42%"]
     texts += [" ".join(prose(random.Random(i).randrange(1, 700), i)) for i in range(200)]
