@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybayes.llm import language, licenses, mixing, near_dedup, packing, quality, toxicity, url_filter, vector_search
+from tallybayes.llm import language, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, url_filter, vector_search, whitening
 from tallybayes.llm.texts import crc_fold
 from tallybayes.sources.tables import table_path
 
 
+#: Tokens that a training sequence holds; longer documents have to be cut.
+TOKEN_LIMIT = 1024
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -73,3 +77,15 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     identify = language.identify(language.fit(documents.where(~held_out)))
     scored = documents.select("doc_id", held_out.alias("held_out"), identify("text").alias("r"))
     return scored.select("doc_id", "held_out", F.col("r.lang").alias("lang_pred"), "r.score", "r.spans")
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it is longer than a training sequence."""
+    counted = _table(spark, tables_dir, "documents").select("doc_id", "text", token_counts.count_tokens()("text").alias("n_tokens"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitened coordinates of every vector on the sixteen leading components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
