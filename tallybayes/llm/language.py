@@ -14,7 +14,6 @@ model that answers ``und`` to everything.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tallybayes.llm.texts import code_points, distinct_words, sample_by_hash, struct_array, text_blocks
 
-LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
 #: First code points of script ranges; a letter belongs to the last range starting at or before it.
@@ -53,10 +51,15 @@ class LanguageModel:
     written_in: np.ndarray
 
 
+def only_letters(run: str) -> str:
+    """The letters of a run of characters; signs that stand for numbers are none."""
+    return run if run.isalpha() else "".join(filter(str.isalpha, run))
+
+
 def letter_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """As ``distinct_words``, for the lower-case letters of each run between white space; runs without letters are left out."""
     runs, places, lengths = distinct_words([t.lower().split() if t else [] for t in texts])
-    letters = [run if run.isalpha() else "".join(LETTERS.findall(run)) for run in runs]
+    letters = [only_letters(run) for run in runs]
     has_letters = np.fromiter(map(bool, letters), bool, len(letters))
     kept = has_letters[places]
     document = np.repeat(np.arange(len(texts)), lengths)[kept]

@@ -38,8 +38,8 @@ from tallybayes.llm.texts import text_blocks
 
 #: White space and the characters up to the next white space. The tokenizer never joins characters across such a start.
 CHUNK = re.compile(r"\s*\S+|\s+")
-#: White space to Python but not to the tokenizer; texts with one are tokenized whole.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: White space to Python but not to the tokenizer. Texts with one, or with an added token, are tokenized whole.
+SEPARATORS = r"[\x1c-\x1f]"
 
 END_TOKEN = 0
 TOKEN_BYTES = 4
@@ -59,7 +59,8 @@ class TokenBytes:
 
     def __init__(self, tokenizer_json: str, most: int = 6_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([SEPARATORS, *map(re.escape, added)]))
         self.known: dict[str, bytes] = {}
         self.most, self.characters = most, 0
 
@@ -67,7 +68,7 @@ class TokenBytes:
         """The ids of each whole text and the end token."""
         if self.characters > self.most:
             self.known, self.characters = {}, 0
-        chunks = [[t] if t and SEPARATORS.search(t) else CHUNK.findall(t or "") for t in texts]
+        chunks = [[t] if t and self.whole.search(t) else CHUNK.findall(t or "") for t in texts]
         new = list(set().union(*chunks) - self.known.keys())
         for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.llm import language, licenses, mixing, near_dedup, packing, quality, token_counts, toxicity, url_filter, vector_search, whitening
-from tallybayes.llm.texts import crc_fold
+from tallybayes.llm.texts import crc_fold, sample_by_hash, stored
 from tallybayes.sources.tables import table_path
 
 
+#: Labelled documents that the toxicity model learns from, about.
+TOXICITY_EXAMPLES = 20_000
 #: Tokens that a training sequence holds; longer documents have to be cut.
 TOKEN_LIMIT = 1024
 
@@ -37,11 +39,15 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A toxicity score for every document, learned from the labelled documents outside the held-out fold."""
+    """A toxicity score for every document, learned from labelled documents outside the held-out fold.
+
+    The examples are chosen by id before their texts are read, so that only few texts move.
+    """
     documents = _table(spark, tables_dir, "documents")
     held_out = crc_fold("doc_id", 5) == 0
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic").dropna()
-    model = toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    chosen = stored(sample_by_hash(labels, "doc_id", TOXICITY_EXAMPLES))
+    model = toxicity.fit(stored(documents.select("doc_id", "text").join(chosen, "doc_id")), most_documents=2 * TOXICITY_EXAMPLES)
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score(model)("text").alias("r"))
     return scored.select("doc_id", "held_out", "r.score", (F.col("r.score") >= 0.5).cast("int").alias("predicted"), "r.suspicious")
 

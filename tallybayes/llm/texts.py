@@ -19,7 +19,7 @@ from tallybayes.session import job_dir
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 #: Characters handled at once inside a task; bounds the memory of the array steps.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def text_blocks(texts: pa.Array, most_chars: int = BLOCK_CHARS) -> Iterator[list[str | None]]:

@@ -11,7 +11,8 @@ machine separates the sentences. A text is as toxic as its worst sentence.
 Only documents are labelled. In a toxic document the sentence that the machine
 finds worst is taken as the toxic one, and the machine is trained again.
 
-Null, empty and wordless texts score like a text without any suspicious word.
+Texts may be of any length: long runs of letters are compared in pieces. A score
+depends on the text alone. Null, empty and wordless texts score like a text without any suspicious word.
 Labels that are null are not learned from. Without both kinds of label every
 text gets the share of toxic labels (0 without labels). Repeated rows and
 copies score alike, one result per row.
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybayes.llm.language import LETTERS
+from tallybayes.llm.language import only_letters
 from tallybayes.llm.texts import code_points, distinct_words, sample_by_hash, struct_array, text_blocks
 
 #: The kernel: three characters within a span of five, each skipped character multiplying the weight by DECAY.
@@ -36,9 +37,8 @@ SPAN, DECAY = 5, 0.5
 #: Similarities below this count as none.
 FLOOR = 0.5
 LANDMARKS = 64
-#: Sentences per document that take part in training, those with the closest words first.
-SENTENCES = 4
-LONGEST_WORD = 40
+#: Longer runs of letters are compared piece by piece; pieces overlap by half, so that a word inside lies in one of them.
+LONGEST_WORD, PIECE = 40, 20
 #: Lengths of word beginnings that may become landmarks, for stems that take many endings.
 BEGINNINGS = (4, 6)
 #: A landmark occurs in at least this many toxic texts, and so many standard deviations above its expected share of toxic texts.
@@ -57,6 +57,13 @@ def subsequences(word: str) -> dict[str, float]:
     return {s: w / norm for s, w in weights.items()}
 
 
+def word_pieces(word: str) -> list[str]:
+    """The word, or the overlapping pieces of a long one."""
+    if len(word) <= LONGEST_WORD:
+        return [word]
+    return [word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2)]
+
+
 def similarity(one: dict[str, float], other: dict[str, float]) -> float:
     """The kernel of two words, from their subsequence weights: 1 for equal words, 0 without a common subsequence."""
     return sum(w * other[s] for s, w in one.items() if s in other)
@@ -87,13 +94,31 @@ class Landmarks:
     def compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The places of the words close to a landmark, and their similarities to all landmarks.
 
+        A long word is as close as its closest piece.
+        """
+        if max(map(len, words), default=0) <= LONGEST_WORD:
+            return self._compare(words)
+        parts, places, n_pieces = distinct_words([word_pieces(w) for w in words])
+        close, similar = self._compare(parts)
+        row = np.full(len(parts), -1)
+        row[close] = np.arange(len(close))
+        hits = np.flatnonzero(row[places] >= 0)
+        if not len(hits):
+            return np.empty(0, np.int64), np.empty((0, len(self.words)), np.float32)
+        word = np.repeat(np.arange(len(words)), n_pieces)[hits]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        return word[first], np.maximum.reduceat(similar[row[places[hits]]], first, axis=0)
+
+    def _compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``compare`` for words that are not long.
+
         No similarity can exceed the sum of a word's weights times the largest
         weights that any landmark gives its subsequences, so most words are set
         aside by one look-up per subsequence.
         """
         if not words or not self.words:
             return np.empty(0, np.int64), np.empty((0, len(self.words)), np.float32)
-        marked = ["^" + w[:LONGEST_WORD] for w in words]
+        marked = ["^" + w for w in words]
         points = code_points(marked).astype(np.uint32)
         lengths = np.fromiter(map(len, marked), np.int64, len(marked))
         word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
@@ -107,7 +132,7 @@ class Landmarks:
         close = np.flatnonzero(most >= FLOOR * np.sqrt(total))
         similar = np.zeros((len(close), len(self.words)), np.float32)
         for i, place in enumerate(close):
-            for s, weight in subsequences(words[place][:LONGEST_WORD]).items():
+            for s, weight in subsequences(words[place]).items():
                 if s in self.vectors:
                     similar[i] += weight * self.vectors[s]
         similar[similar < FLOOR] = 0
@@ -132,14 +157,15 @@ def spelled_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.nd
     single letters in a row form one word.
     """
     runs, places, lengths = distinct_words([t.lower().split() if t else [] for t in texts])
-    words = [r if r.isalpha() else "".join(LETTERS.findall(r)) for r in runs]
+    words = [only_letters(r) for r in runs]
     ends = np.fromiter((r[-1] in ".!?" for r in runs), bool, len(runs))[places]
     text = np.repeat(np.arange(len(texts)), lengths)
     sentence = np.cumsum(np.concatenate([[False], ends[:-1] | (np.diff(text) > 0)])) if len(text) else text
-    single = np.fromiter((len(w) == 1 for w in words), bool, len(words))[places].astype(np.int8)
-    starts, stops = np.flatnonzero(np.diff(single, prepend=0) == 1), np.flatnonzero(np.diff(single, append=0) == -1) + 1
-    for start, stop in zip(starts.tolist(), stops.tolist(), strict=True):
-        if stop - start >= 3 and text[start] == text[stop - 1]:
+    single = np.fromiter((len(w) == 1 for w in words), bool, len(words))[places]
+    spelling = np.where(single, text, -1)  # a row of single letters ends with its text
+    edges = np.flatnonzero(np.diff(spelling, prepend=-2, append=-2))
+    for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        if stop - start >= 3 and single[start]:
             spelled = "".join(words[p] for p in places[start:stop])
             places[start] = len(words)
             words.append(spelled)
@@ -165,7 +191,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts, labels in _labelled_blocks(batch):
             words, places, _, text = spelled_words(texts)
-            fragments = [[w[:LONGEST_WORD], *(w[:n] for n in BEGINNINGS if n < len(w))] for w in words]
+            fragments = [[*word_pieces(w), *(w[:n] for n in BEGINNINGS if n < len(w))] for w in words]
             words, parts, n_parts = distinct_words(fragments)
             starts = np.cumsum(n_parts) - n_parts
             repeats = n_parts[places]
@@ -206,7 +232,7 @@ def choose_landmarks(labelled: DataFrame, toxic_share: float) -> Landmarks:
 
 def nystroem_map(landmarks: list[str]) -> np.ndarray:
     """The matrix that turns similarities to the landmarks into feature coordinates: the inverse root of their kernel matrix."""
-    vectors = [subsequences(w[:LONGEST_WORD]) for w in landmarks]
+    vectors = [subsequences(w) for w in landmarks]
     kernel = np.array([[similarity(a, b) for b in vectors] for a in vectors])
     values, axes = np.linalg.eigh(kernel)
     return axes @ np.diag(np.maximum(values, 1e-3) ** -0.5) @ axes.T
@@ -273,7 +299,7 @@ def best_cut(above: np.ndarray, below: np.ndarray) -> float:
 
 
 def describe(landmarks: Landmarks) -> Callable[[str], Column]:
-    """A function from a text column to the landmark similarities of its ``SENTENCES`` most suspicious sentences."""
+    """A function from a text column to the distinct landmark similarities of its suspicious sentences."""
 
     @F.arrow_udf("array<array<float>>")
     def described(texts: pa.Array) -> pa.Array:
@@ -282,7 +308,7 @@ def describe(landmarks: Landmarks) -> Callable[[str], Column]:
             found: list[list[np.ndarray]] = [[] for _ in block]
             for at, similar in zip(*suspicious_sentences(landmarks, block), strict=True):
                 found[at].append(similar)
-            rows += [sorted(f, key=lambda x: -x.max())[:SENTENCES] for f in found]
+            rows += [list(np.unique(f, axis=0)) if f else [] for f in found]
         return pa.array(rows, pa.list_(pa.list_(pa.float32())))
 
     return described

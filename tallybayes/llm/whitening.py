@@ -42,8 +42,9 @@ MOST_CONTRAST = 25.0
 #: Passes spent on the lower end of the spectrum, which the polynomial has to know.
 LANCZOS_STEPS = 10
 MOST_ROUNDS = 60
-#: A pair is certified once its residual is this small against the largest eigenvalue.
-RESIDUAL = 1e-13
+#: All pairs are certified once their residuals are this small against the largest eigenvalue, or once those are small
+#: enough and no longer fall, as rounding errors keep them up.
+RESIDUAL, SMALL_RESIDUAL = 1e-13, 1e-11
 #: Smaller shares of the variance are rounding errors.
 NO_VARIANCE = 1e-12
 
@@ -160,18 +161,21 @@ def leading_pairs(times: Callable[[np.ndarray], np.ndarray], size: int, wanted:
     columns = min(size, wanted + SPARE_COLUMNS)
     block = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, columns)))[0]
     low = smallest_eigenvalue(times, size) if columns < size else 0.0
+    before = np.inf
     for _ in range(MOST_ROUNDS):
         product = times(block)
         projected = block.T @ product
         values, turn = np.linalg.eigh((projected + projected.T) / 2)
         values, turn = values[::-1], turn[:, ::-1]
         block, product = block @ turn, product @ turn
-        residuals = np.linalg.norm(product - block * values, axis=0)[:wanted]
-        if values[0] <= 0 or columns == size or residuals.max() <= RESIDUAL * values[0]:
+        residual = np.linalg.norm(product - block * values, axis=0)[:wanted].max()
+        settled = before / 2 < residual <= SMALL_RESIDUAL * values[0]
+        if columns == size or settled or residual <= RESIDUAL * values[0]:
             return values[:wanted], block[:, :wanted]
+        before = residual
         high = max(values[-1], low + NO_VARIANCE * values[0])
         block = np.linalg.qr(chebyshev_filter(times, block, product, low, high, usable_degree(values, wanted, low, high)))[0]
-    raise NotConverged(f"residuals of {residuals.max():.3g} after {MOST_ROUNDS} rounds, largest eigenvalue {values[0]:.6g}")
+    raise NotConverged(f"a residual of {residual:.3g} after {MOST_ROUNDS} rounds, largest eigenvalue {values[0]:.6g}")
 
 
 def fit(points: DataFrame, components: int = 16) -> Components:

@@ -112,7 +112,6 @@ def test_packing_returns_every_token_once(spark):
     rows = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCUMENTS)
     pieces = packing.pack(rows).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     joined = pieces.sort_values("start").groupby("doc_id")["tokens"].agg(b"".join)
     for i, text in enumerate(texts):
         assert np.frombuffer(joined[i], "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]

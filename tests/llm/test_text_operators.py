@@ -32,7 +32,7 @@ def labelled(spark):
 def test_language_of_mixed_empty_and_long_texts(spark, labelled):
     identify = language.identify(language.fit(labelled))
     mixed = sentences("xa", 40, "m") + " " + sentences("xb", 20, "m")
-    texts = [sentences("xa", 30, "t"), sentences("xb", 30, "t"), mixed, None, "", "12 %% 3", sentences("xb", 30_000, "long")]
+    texts = [sentences("xa", 30, "t"), sentences("xb", 30, "t"), mixed, None, "", "12 %% 3 ½ ²", sentences("xb", 30_000, "long")]
     found = outcome(spark, identify, texts)
     assert [r["lang"] for r in found] == ["xa", "xb", "xa", "und", "und", "und", "xb"]
     assert [(s["lang"], s["words"]) for s in found[2]["spans"]] == [("xa", 40), ("xb", 20)]
@@ -99,6 +99,18 @@ def test_toxic_words_are_found_with_inserted_characters(spark):
     assert min(scores[:4]) >= 0.5 > max(scores[4:]) and scores[5] == scores[6]
 
 
+def test_toxicity_depends_on_the_text_alone(spark):
+    insult = "blorkano"  # made up for the test
+    landmarks = toxicity.Landmarks([insult])
+    model = toxicity.ToxicityModel(landmarks, np.array([2.0]), -1.0)
+    texts = ["kalo " + " ".join(insult), "kalo" * 30 + insult + "mitu" * 30, "mi " * 5000 + insult, "kalo mi", "m i t u", "k a l o"]
+    alone = [outcome(spark, toxicity.score(model), [t])[0]["score"] for t in texts]
+    assert [s >= 0.5 for s in alone] == [True, True, True, False, False, False]
+    for neighbour in ("I am", "a b c", "", None):
+        found = outcome(spark, toxicity.score(model), [x for t in texts for x in (t, neighbour)])
+        assert [r["score"] for r in found[::2]] == alone
+
+
 def test_toxicity_without_both_labels(spark):
     for rows in ([], [("kalo mi", 0)]):
         model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
