@@ -19,10 +19,14 @@ from tallybayes.session import cut_lineage, job_dir
 from tallybayes.sources.tables import table_path
 
 
+#: The share of its letters that a document's main language must hold.
+MAIN_LANGUAGE = 0.5
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text has a recognisable language."""
-    identify = language.identify(language.fit(docs))
-    return docs.where(identify("text")["lang"] != language.UNKNOWN)
+    """Keep the documents in which one language holds at least ``MAIN_LANGUAGE`` of the letters; texts without letters go."""
+    found = language.identify(language.fit(docs))("text")
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= MAIN_LANGUAGE))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
