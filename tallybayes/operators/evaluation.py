@@ -136,6 +136,14 @@ def evaluation_report(predictions: DataFrame, label_col: str = "label", predicte
     return report_from_confusion(confusion_counts(predictions, label_col, predicted_col))
 
 
+def fold_report(predictions: DataFrame, fold_col: str = "fold") -> DataFrame:
+    """The report of each fold, and that of all folds together with a NULL fold, from one pass over the predictions."""
+    pairs = cut_lineage(pair_counts(predictions, groups=[fold_col]))
+    each = report_from_confusion(confusion_from_pairs(pairs, [fold_col]), [fold_col])
+    together = pairs.groupBy("label", "predicted").agg(F.sum("n").alias("n"))
+    return each.unionByName(report_from_confusion(confusion_from_pairs(together)), allowMissingColumns=True)
+
+
 def grouped_evaluation_report(
     predictions: DataFrame, group_col: str, label_col: str = "label", predicted_col: str = "predicted"
 ) -> DataFrame:

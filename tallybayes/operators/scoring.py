@@ -94,7 +94,7 @@ def candidate_list(cands: DataFrame) -> Column:
     return candidate_row(cands).scalar()
 
 
-def _class_names(model: NaiveBayesModel) -> list[str]:
+def class_names(model: NaiveBayesModel) -> list[str]:
     """The classes with words, in order; there are few of them."""
     return sorted(r.label for r in model.token_totals.select("label").distinct().collect())
 
@@ -105,17 +105,22 @@ def _names_array(labels: list[str]) -> Column:
 
 def postings(model: NaiveBayesModel, labels: list[str]) -> DataFrame:
     """(word, weights): one row per vocabulary word with log10(n + 1) for each of ``labels``, 0 where the class lacks it."""
+    return weights_by_word(model.word_counts, labels)
+
+
+def weights_by_word(word_counts: DataFrame, labels: list[str], keys: Sequence[str] = ("word",)) -> DataFrame:
+    """As :func:`postings`, one row per value of ``keys``."""
     weight = F.log10(F.col("word_count").cast("double") + 1)
     by_class = F.map_from_entries(F.collect_list(F.struct("label", weight)))
-    found = model.word_counts.groupBy("word").agg(by_class.alias("by_class"))
-    return found.select("word", F.transform(_names_array(labels), lambda c: F.coalesce(F.col("by_class")[c], F.lit(0.0))).alias("weights"))
+    found = word_counts.groupBy(*keys).agg(by_class.alias("by_class"))
+    return found.select(*keys, F.transform(_names_array(labels), lambda c: F.coalesce(F.col("by_class")[c], F.lit(0.0))).alias("weights"))
 
 
 #: Begins the extra word that every document gets. No classifier word has a space, so it joins no posting.
 _NO_WORD = " "
 
 
-def _term_counts(docs: DataFrame, keys: list[str], text_col: str, settings) -> DataFrame:
+def term_counts(docs: DataFrame, keys: list[str], text_col: str, settings) -> DataFrame:
     """keys + (word, tf), with one extra row per document whose word begins with a space."""
     extra = F.concat(F.lit(_NO_WORD), F.pmod(F.xxhash64(*keys), F.lit(1024)).cast("string"))
     together = docs.select(*keys, F.col(text_col).alias("_text")).repartition(*keys)
@@ -130,6 +135,11 @@ def _term_counts(docs: DataFrame, keys: list[str], text_col: str, settings) -> D
     return occurrences.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def without_marks(terms: DataFrame) -> DataFrame:
+    """The rows of :func:`term_counts` that stand for real words."""
+    return terms.where(~F.col("word").startswith(_NO_WORD))
+
+
 def evidence_sums(
     docs: DataFrame,
     model: NaiveBayesModel,
@@ -144,8 +154,14 @@ def evidence_sums(
     few of them.
     """
     k = [keys] if isinstance(keys, str) else list(keys)
-    labels = _class_names(model)
-    joined = _term_counts(docs, k, text_col, model.settings).join(postings(model, labels), "word", "left")
+    labels = class_names(model)
+    return evidence_of_terms(term_counts(docs, k, text_col, model.settings), postings(model, labels), k, labels)
+
+
+def evidence_of_terms(terms: DataFrame, posted: DataFrame, keys: Sequence[str], labels: list[str], on: Sequence[str] = ("word",)) -> DataFrame:
+    """As :func:`evidence_sums`, from the rows of :func:`term_counts` and postings that are joined by ``on``."""
+    k = list(keys)
+    joined = terms.join(posted, list(on), "left")
     per_class = [F.coalesce(F.sum(F.col("tf") * F.col("weights")[i]), F.lit(0.0)).alias(f"_s{i}") for i in range(len(labels))]
     n_words = F.sum(F.when(~F.col("word").startswith(_NO_WORD), F.col("tf")).otherwise(0)).cast("long")
     added = joined.groupBy(*k).agg(n_words.alias("n_words"), *per_class)
@@ -156,7 +172,14 @@ def evidence_sums(
 def apply_candidates(per_doc: DataFrame, cands: DataFrame, keys: Sequence[str] | str, out: str = "scores") -> DataFrame:
     """Turn evidence sums into a sorted ``scores`` array<struct<candidate, score>> per document."""
     k = [keys] if isinstance(keys, str) else list(keys)
-    scores = F.transform(
+    rest = [c for c in per_doc.columns if c not in (*k, "n_words", "sums", "cands")]
+    with_cands = per_doc.select(*k, *rest, "n_words", "sums", candidate_list(cands).alias("cands"))
+    return with_cands.select(*k, *rest, "n_words", "sums", candidate_scores().alias(out))
+
+
+def candidate_scores() -> Column:
+    """The ``scores`` array of a row that holds ``cands`` beside its evidence sums."""
+    return F.transform(
         F.col("cands"),
         lambda c: F.struct(
             c["label"].alias("candidate"),
@@ -167,9 +190,6 @@ def apply_candidates(per_doc: DataFrame, cands: DataFrame, keys: Sequence[str] |
             ).alias("score"),
         ),
     )
-    rest = [c for c in per_doc.columns if c not in (*k, "n_words", "sums", "cands")]
-    with_cands = per_doc.select(*k, *rest, "n_words", "sums", candidate_list(cands).alias("cands"))
-    return with_cands.select(*k, *rest, "n_words", "sums", scores.alias(out))
 
 
 def document_scores(
@@ -259,8 +279,8 @@ def word_evidence(
     saw the word. Documents without words have no rows.
     """
     k = [keys] if isinstance(keys, str) else list(keys)
-    tf = _term_counts(docs, k, text_col, model.settings).where(~F.col("word").startswith(_NO_WORD))
-    labels = _class_names(model)
+    tf = without_marks(term_counts(docs, k, text_col, model.settings))
+    labels = class_names(model)
     weights = F.map_from_arrays(_names_array(labels), "weights")
     ev = F.transform(
         F.col("cands"),

@@ -16,6 +16,7 @@ from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.operators import tokens as TK
+from tallybayes.operators import validation as V
 from tallybayes.operators.sampling import split_census
 from tallybayes.operators.sampling import split_corpus as stratified_split
 from tallybayes.sources.tables import read_table
@@ -24,6 +25,8 @@ from tallybayes.sources.tables import read_table
 SUBSET_CLASSES = ("de", "en")
 # Stop-word list (by list_id) used by the user-edited stop-word job.
 CUSTOM_STOP_LIST = 2
+# Parts of the documents that cross-validation holds out in turn.
+FOLDS = 5
 # Words reported per language by the most-telling-words report.
 TOP_WORDS = 10
 
@@ -275,6 +278,15 @@ def toxic_classify_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flag_report(spark, tables_dir, "toxic")
 
 
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(fold, scope, label, tp, fn, fp, tn, precision, recall, f1): five-fold cross-validation over all labelled documents.
+
+    A document's fold is the remainder of its id by five; rows with a NULL fold cover all folds together.
+    """
+    docs = documents(spark, tables_dir).withColumn("fold", F.pmod("doc_id", F.lit(FOLDS)).cast("int"))
+    return E.fold_report(V.cross_validate(docs, ["doc_id"], FOLDS))
+
+
 # --- corpus preparation ---------------------------------------------------
 
 

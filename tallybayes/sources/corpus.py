@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.functions.text import decode_utf8, is_valid_utf8
+from tallybayes.sources import storage
+from tallybayes.sources.tables import _glob_escape
 
 SPLITS = ("train", "test")
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
@@ -139,6 +141,19 @@ def read_packed_split(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/split={split}").select(F.lit(split).alias("split"), "*")
 
 
+def read_class_folders(spark: SparkSession, folder: str, split: str) -> DataFrame:
+    """(split, label, doc_id, text) of the files in the class folders of ``folder``, names exactly as on disk.
+
+    Empty and hidden files, and files directly in ``folder`` or in deeper
+    folders, are no documents.
+    """
+    root = storage.qualified(spark, folder).rstrip("/") + "/"
+    parts = F.split(F.substr("path", F.lit(len(root) + 1)), "/", -1)
+    files = read_corpus_files(spark, _glob_escape(folder)).where((F.size(parts) == 2) & (F.col("length") > 0))
+    named = files.select(F.lit(split).alias("split"), parts[0].alias("label"), parts[1].alias("doc_id"), decode_utf8("content").alias("text"))
+    return named.where(~F.col("doc_id").startswith(".") & ~F.col("doc_id").startswith("_"))
+
+
 def read_corpus_files(spark: SparkSession, root: str, keep_empty: bool = False) -> DataFrame:
     """List a corpus folder tree as ``path, modification_time, length, content``.
 

@@ -9,15 +9,23 @@ SequenceFile (Text keys; Text, IntWritable or BytesWritable values).
 Checks run before anything is written: a label holding '@' or a count above
 2^31-1 makes the export fail, naming the offending entries, and leaves the
 target untouched.
+
+SequenceFiles are written to a new folder beside the target first and then take
+its place, so a failed export keeps the earlier output and a finished one leaves
+nothing of it.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybayes.functions.keys import INT32_MAX, after_first_at, before_first_at, join_at
 from tallybayes.operators.model import NaiveBayesModel
+from tallybayes.sources import storage
 
 FORMATS = ("parquet", "sequence")
 
@@ -78,11 +86,7 @@ def corpus_records(docs: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", sort: bool = True) -> None:
-    """Write a key/value dataset, sorted by key when ``sort``.
-
-    SequenceFiles are written through the RDD API at this file boundary and
-    need a folder that does not exist yet.
-    """
+    """Write a key/value dataset, sorted by key when ``sort``."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
     kv = records.select("key", "value")
@@ -91,9 +95,31 @@ def write_records(records: DataFrame, path: str, fmt: str = "parquet", mode: str
     if fmt == "parquet":
         kv.write.mode(mode).parquet(path)
         return
-    if mode not in ("error", "errorifexists"):
-        raise ValueError("SequenceFile output goes to a new folder; use mode='error'")
-    kv.rdd.map(lambda r: (r[0], bytearray(r[1]) if isinstance(r[1], (bytes, bytearray)) else r[1])).saveAsSequenceFile(path)
+    if mode == "overwrite":
+        staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+        _save_sequence(kv, staged)
+        storage.replace_folder(kv.sparkSession, staged, path)
+    elif mode in ("error", "errorifexists"):
+        _save_sequence(kv, path)
+    else:
+        raise ValueError(f"SequenceFiles are written with mode 'overwrite' or 'error', not {mode!r}")
+
+
+def _save_sequence(kv: DataFrame, path: str) -> None:
+    """Text keys; Text, IntWritable or BytesWritable values. Spark writes SequenceFiles from RDDs only."""
+    binary = dict(kv.dtypes)["value"] == "binary"
+    kv.rdd.map(lambda r: (r[0], bytearray(r[1]) if binary else r[1])).saveAsSequenceFile(path)
+
+
+def write_sequence_sets(datasets: Mapping[str, DataFrame], path: str) -> None:
+    """Write several key/value datasets as SequenceFile folders ``<path>/<name>``, replacing all that was at ``path``.
+
+    The target changes only after every dataset has been written.
+    """
+    staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    for name, records in datasets.items():
+        _save_sequence(records.select("key", "value").orderBy("key"), f"{staged}/{name}")
+    storage.replace_folder(next(iter(datasets.values())).sparkSession, staged, path)
 
 
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet", value_type: str = "string") -> DataFrame:

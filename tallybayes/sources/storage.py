@@ -12,6 +12,28 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, spelled as Spark spells the paths of the files it lists."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Put the content of ``staged``, a folder written in this run, in the place of everything at ``target``.
+
+    For formats that have no overwrite mode of their own: Spark's overwrite
+    mode leaves an empty table at the target, and the staged entries are then
+    renamed into it.
+    """
+    nothing = spark.createDataFrame([], "value string, part int")
+    nothing.write.mode("overwrite").partitionBy("part").text(target)
+    fs, source = _fs_and_path(spark, staged)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in child_names(spark, staged):
+        if name != "_SUCCESS" and not fs.rename(hadoop_path(source, name), hadoop_path(target, name)):
+            raise OSError(f"could not move {name} from {staged} to {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
