@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybayes.plans import file_corpus, standard, stored
+from tallybayes.plans import feed, file_corpus, handover, standard, stored
 from tallybayes.streaming import corpus_stream, inbox
 
-_MODULES = (standard, file_corpus, stored, corpus_stream, inbox)
+_MODULES = (standard, file_corpus, handover, stored, feed, corpus_stream, inbox)
 
 # Job names in the order the README lists them.
 JOB_NAMES = (
@@ -27,7 +27,9 @@ JOB_NAMES = (
     "read_prediction_runs", "latest_predictions", "evaluate_prediction_runs", "evaluate_latest_predictions",
     "read_saved_word_counts", "read_saved_class_counts", "validate_saved_model", "classify_with_saved_model",
     "update_saved_model", "ingest_corpus_stream", "classify_inbox_stream", "evaluate_inbox_stream",
-    "train_inbox_stream", "online_train_and_classify",
+    "train_inbox_stream", "online_train_and_classify", "class_trend_stream", "compact_feed_counts",
+    "cross_validate", "self_train_inbox", "hand_over_sequence_files", "class_word_drift", "promote_better_model",
+    "prediction_run_changes",
 )
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
+from tallybayes.operators.drift import word_drift
 from tallybayes.plans import file_corpus as FC
 from tallybayes.functions.text import decode_utf8
 from tallybayes.session import cut_lineage, input_job_dir, output_path
@@ -85,6 +86,30 @@ def evaluate_prediction_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_changes(predictions: DataFrame) -> DataFrame:
+    """Per (run_id, label), how predictions compare with those for the same documents in the latest earlier run that has them.
+
+    documents = first_scored (no earlier prediction) + kept_right + fixed (only
+    the new one is right) + broken (only the old one was) + kept_wrong.
+    """
+    runs = Window.partitionBy("label", "doc_id").orderBy("run_id")
+    paired = predictions.withColumn("old", F.lag("predicted").over(runs))
+    seen, right, was_right = F.col("old").isNotNull(), F.col("predicted") == F.col("label"), F.col("old") == F.col("label")
+    return paired.groupBy("run_id", "label").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(~seen).alias("first_scored"),
+        F.count_if(seen & right & was_right).alias("kept_right"),
+        F.count_if(seen & right & ~was_right).alias("fixed"),
+        F.count_if(seen & ~right & was_right).alias("broken"),
+        F.count_if(seen & ~right & ~was_right).alias("kept_wrong"),
+    )
+
+
+def prediction_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run_id, label, documents, first_scored, kept_right, fixed, broken, kept_wrong): what each scoring run changed."""
+    return run_changes(_usable(parsed_runs(spark, tables_dir)))
+
+
 def _versions(spark: SparkSession, table: str) -> list[str]:
     """Committed version folders of a versioned table, oldest first."""
     names = sorted(n for n in storage.child_names(spark, table) if n.startswith("version-"))
@@ -182,6 +207,36 @@ def classify_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return FC.write_predictions(preds, output_path(spark, "classify_with_saved_model", tables_dir, "predictions"))
 
 
+def class_word_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(label, word, saved_count, new_count, saved_share, new_share, change, rank): how far the saved model is from a new one."""
+    return word_drift(saved_word_counts(spark, tables_dir), FC.trained(spark, tables_dir).word_counts)
+
+
+def promote_better(path: str, new: M.NaiveBayesModel, test: DataFrame) -> DataFrame:
+    """(model, test_documents, correct, promoted) for the model stored at ``path`` ('saved') and ``new``.
+
+    The one that classifies more test documents correctly is the stored model
+    afterwards. With equal numbers the stored one stays as it is.
+    """
+    spark = test.sparkSession
+    right = F.count_if(F.col("predicted") == F.col("label")).alias("correct")
+    models = {"saved": MS.load_model(spark, path), "new": new}
+    results = {name: S.classify(test, m, _KEYS).agg(F.count(F.lit(1)).alias("test_documents"), right).first() for name, m in models.items()}
+    better = results["new"]["correct"] > results["saved"]["correct"]
+    if better:
+        MS.replace_model(new, path)
+    rows = [(name, r["test_documents"], r["correct"], (name == "new") == better) for name, r in results.items()]
+    return spark.createDataFrame(rows, "model string, test_documents long, correct long, promoted boolean")
+
+
+def promote_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(model, test_documents, correct, promoted): the saved model against one trained on the file corpus; the better is stored."""
+    store = output_path(spark, "promote_better_model", tables_dir, "model")
+    MS.replace_model(saved_model(spark, tables_dir), store)
+    test = FC.corpus(spark, tables_dir).where(F.col("split") == "test")
+    return promote_better(store, FC.trained(spark, tables_dir), test)
+
+
 def _content_mark(rows: DataFrame) -> str:
     """Row count and order-free hash of a table's values; equal for equal content, whatever the files' times."""
     r = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h")).first()

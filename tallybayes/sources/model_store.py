@@ -14,6 +14,8 @@ used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,13 @@ def save_model(model: NaiveBayesModel, path: str, mode: str = "overwrite") -> No
     settings.coalesce(1).write.mode(mode).parquet(f"{base}/settings")
 
 
+def replace_model(model: NaiveBayesModel, path: str) -> None:
+    """Put a model in the place of everything at ``path``, once it has been written completely beside it."""
+    staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    save_model(model, staged)
+    storage.replace_folder(model.doc_counts.sparkSession, staged, path)
+
+
 def load_model(spark: SparkSession, path: str) -> NaiveBayesModel:
     """Read a model stored by :func:`save_model`; raises :class:`ModelError` if a table is missing."""
     base = path.rstrip("/")

@@ -1,36 +1,34 @@
 """Classifying, evaluating and training on a feed of arriving documents.
 
-The feed (``msg_id, channel, sent_at, received_at, body, label``) may
-deliver a message more than once, in any order. A streaming aggregate keeps
-each message's earliest-received delivery in the checkpointed state store and
-passes a message on whenever one of its deliveries arrives. Nothing is
-dropped for lateness, so there is no watermark.
-
-``foreachBatch`` stores each micro-batch once, finds the messages that are new
-or whose earliest delivery changed, and writes what follows from them into
-folders named after the batch id. A replayed batch rewrites its own folders
-with the same rows, so a restart neither loses nor repeats a message.
+The feed (``msg_id, channel, sent_at, received_at, body, label``) may deliver a
+message more than once, in any order; its earliest-received delivery counts, and
+nothing is dropped for lateness.
+
+Each micro-batch looks up what is known of its messages, and keeps those that are
+new or were received earlier than the delivery known so far. Results live in kept
+tables (:mod:`tallybayes.streaming.kept`): a changed message adds its new figures
+and takes back its old ones, so counts follow without being computed again. None of
+these tables holds a message's text. Together with the stream's checkpoint a restart
+neither loses nor repeats a message, and the result does not depend on the order or
+grouping of arrivals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybayes.operators import evaluation as E
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
 from tallybayes.plans.stored import saved_model
-from tallybayes.session import input_job_dir
-from tallybayes.sources import storage
+from tallybayes.session import cut_lineage, input_job_dir
 from tallybayes.sources.tables import stream_table
+from tallybayes.streaming.kept import KeptTable, finished_batches, summed
 
 FEED_COLUMNS = ["msg_id", "channel", "sent_at", "received_at", "body", "label"]
-_FEED_SCHEMA = (
-    "msg_id long, channel string, sent_at timestamp, received_at timestamp, body string, label string"
-)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -39,138 +37,188 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("msg_id").agg(F.min(delivery).alias("first")).select("msg_id", "first.*").select(*FEED_COLUMNS)
 
 
-def store_changes(batch: DataFrame, base: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store a micro-batch; returns the messages that it adds or replaces, and the replaced rows."""
-    spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{base}/messages/batch={batch_id}")
-    log = spark.read.schema(_FEED_SCHEMA + ", batch long").parquet(f"{base}/messages")
-    now = log.where(F.col("batch") == batch_id).drop("batch")
-    earlier = first_deliveries(log.where(F.col("batch") < batch_id).join(now.select("msg_id"), "msg_id", "left_semi"))
-    known = earlier.select("msg_id", F.col("received_at").alias("known_at"))
-    added = now.join(known, "msg_id", "left").where("known_at IS NULL OR received_at < known_at").drop("known_at")
-    replaced = earlier.join(added.select("msg_id"), "msg_id", "left_semi")
-    return added, replaced
+def earliest(rows: DataFrame) -> DataFrame:
+    """Of several rows per message the one received first."""
+    return rows.groupBy("msg_id").agg(F.min_by(F.struct(*rows.columns), "received_at").alias("first")).select("first.*")
 
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    q = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def changed_messages(batch: DataFrame, kept: KeptTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The messages that a batch adds or replaces, and the rows that ``kept`` held for the replaced ones."""
+    first = first_deliveries(batch)
+    known = cut_lineage(kept.read(batch_id, first.select("msg_id")))
+    known_at = known.select("msg_id", F.col("received_at").alias("known_at"))
+    added = first.join(known_at, "msg_id", "left").where("known_at IS NULL OR received_at < known_at").drop("known_at")
+    now = first.select("msg_id", F.col("received_at").alias("now_at"))
+    return added, known.join(now, "msg_id").where("now_at < received_at").drop("now_at")
 
 
-_PREDICTION_SCHEMA = (
-    "msg_id long, channel string, sent_at timestamp, received_at timestamp, label string, "
-    "predicted string, score double"
-)
+def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], base: str) -> None:
+    """Handle all that has arrived, batch by batch."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+# --- classification ---------------------------------------------------------------
+
+
+def predictions_table(spark: SparkSession, base: str) -> KeptTable:
+    """One prediction per message, with the batch that made it."""
+    schema = "msg_id long, channel string, sent_at timestamp, received_at timestamp, label string, predicted string, score double, batch long"
+    return KeptTable(spark, f"{base}/predictions", schema, earliest)
+
+
+def tallies_table(spark: SparkSession, base: str) -> KeptTable:
+    """Messages per day they were sent, label and predicted class."""
+    return KeptTable(spark, f"{base}/tallies", "day date, label string, predicted string, messages long", summed(["day", "label", "predicted"], "messages"))
+
+
+def utc_day(time: str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
 
 
 def classify_messages(batch: DataFrame, model: M.NaiveBayesModel) -> DataFrame:
     """(msg_id, channel, sent_at, received_at, label, predicted, score) for a set of messages."""
     keys = ["msg_id", "channel", "sent_at", "received_at", "label"]
-    return S.classify(batch, model, keys, text_col="body").select(
-        "msg_id", "channel", "sent_at", "received_at", "label", "predicted", "score"
-    )
+    return S.classify(batch, model, keys, text_col="body").select(*keys, "predicted", "score")
 
 
 def current_predictions(spark: SparkSession, base: str) -> DataFrame:
     """One prediction per message: that of its earliest-received delivery, with the batch that made it."""
-    path = f"{base}/predictions"
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], _PREDICTION_SCHEMA + ", batch long")
-    rows = spark.read.schema(_PREDICTION_SCHEMA + ", batch long").parquet(path)
-    first = F.min_by(F.struct(*rows.columns), F.struct("received_at", "batch"))
-    return rows.groupBy("msg_id").agg(first.alias("first")).select("first.*")
+    return predictions_table(spark, base).read(finished_batches(spark, f"{base}/checkpoint"))
+
+
+def current_tallies(spark: SparkSession, base: str) -> DataFrame:
+    """(day, label, predicted, messages) over the current predictions."""
+    return tallies_table(spark, base).read(finished_batches(spark, f"{base}/checkpoint"))
+
+
+def _report(tallies: DataFrame) -> DataFrame:
+    pairs = tallies.where("label IS NOT NULL").groupBy("label", "predicted").agg(F.sum("messages").alias("n"))
+    return E.report_from_confusion(E.confusion_from_pairs(cut_lineage(pairs)))
 
 
 def run_classification(feed: DataFrame, model: M.NaiveBayesModel, base: str) -> None:
-    """Classify a feed stream until it is caught up, keeping predictions and their metrics current under ``base``."""
+    """Classify a feed stream until it is caught up, keeping predictions, tallies and metrics current under ``base``.
+
+    A message keeps the prediction it got when it arrived, also if ``model`` is another one later.
+    """
     spark = feed.sparkSession
+    predictions, tallies = predictions_table(spark, base), tallies_table(spark, base)
+
+    def tally(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(utc_day("sent_at").alias("day"), "label", "predicted", F.lit(sign).alias("messages"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added, _ = store_changes(batch, base, batch_id)
-        classify_messages(added, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
-        E.evaluation_report(current_predictions(spark, base)).write.mode("overwrite").parquet(f"{base}/metrics/batch={batch_id}")
+        added, replaced = changed_messages(batch, predictions, batch_id)
+        new = predictions.write(batch_id, classify_messages(added, model).withColumn("batch", F.lit(batch_id).cast("long")))
+        tallies.write(batch_id, tallies.combine(tally(new, 1).unionByName(tally(replaced, -1))))
+        _report(tallies.read(batch_id + 1)).write.mode("overwrite").parquet(f"{base}/metrics")
 
-    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
+    _run(feed, handle, base)
 
 
-def _classify_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = input_job_dir(spark, "inbox_stream", tables_dir, version=2)
+def _classified(spark: SparkSession, tables_dir: str) -> str:
+    """Classify what is new in the feed with the saved model; returns the folder of the kept tables."""
+    base = input_job_dir(spark, "inbox_stream", tables_dir, version=3)
     run_classification(stream_table(spark, tables_dir, "inbox_docs"), saved_model(spark, tables_dir), base)
-    current_predictions(spark, base).write.mode("overwrite").parquet(f"{base}/current")
-    return spark.read.parquet(f"{base}/current")
+    return base
 
 
 def classify_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(msg_id, channel, sent_at, received_at, predicted, score): one stored prediction per message."""
-    return _classify_stream(spark, tables_dir).select("msg_id", "channel", "sent_at", "received_at", "predicted", "score")
+    rows = current_predictions(spark, _classified(spark, tables_dir))
+    return rows.select("msg_id", "channel", "sent_at", "received_at", "predicted", "score")
 
 
 def evaluate_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running evaluation report of the feed's predictions against the labels it carries."""
-    return E.evaluation_report(_classify_stream(spark, tables_dir))
+    return _report(current_tallies(spark, _classified(spark, tables_dir)))
+
+
+def daily_trend(tallies: DataFrame) -> DataFrame:
+    """(day, predicted, messages, share): each class's part of the messages sent on a day."""
+    by_class = tallies.groupBy("day", "predicted").agg(F.sum("messages").alias("messages")).where("messages > 0")
+    all_of_day = F.sum("messages").over(Window.partitionBy("day"))  # one row per class and day
+    return by_class.select("day", "predicted", "messages", (F.col("messages") / all_of_day).alias("share"))
+
+
+def class_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, predicted, messages, share): how the feed's mix of predicted classes changes by the day messages were sent."""
+    return daily_trend(current_tallies(spark, _classified(spark, tables_dir)))
 
 
 # --- training from the feed -----------------------------------------------------
 
-_DOC_DELTA = "label string, doc_count long"
-_WORD_DELTA = "label string, word string, word_count long"
 
+def counted_table(spark: SparkSession, base: str) -> KeptTable:
+    """Which delivery of each message the counts hold, and the batch that stored its text."""
+    return KeptTable(spark, f"{base}/counted", "msg_id long, received_at timestamp, label string, batch long", earliest)
 
-def _write_deltas(added: DataFrame, replaced: DataFrame, base: str, batch_id: int) -> None:
-    """What a batch adds to the counts, less what replaced messages had added."""
 
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("label").isNotNull()).select("label", F.col("body").alias("text"))
+def count_tables(spark: SparkSession, base: str) -> dict[str, KeptTable]:
+    """The model's documents per class and words per class."""
+    return {
+        "doc_count": KeptTable(spark, f"{base}/doc_counts", "label string, doc_count long", summed(["label"], "doc_count")),
+        "word_count": KeptTable(spark, f"{base}/word_counts", "label string, word string, word_count long", summed(["label", "word"], "word_count")),
+    }
+
+
+def _learn(batch: DataFrame, base: str, batch_id: int) -> None:
+    """Add a batch's labelled messages to the counts and take back those that they replace.
+
+    The texts of labelled messages are stored per batch. A replaced message's
+    text is read from the one batch that stored it.
+    """
+    spark, counted = batch.sparkSession, counted_table(batch.sparkSession, base)
+    added, replaced = changed_messages(batch, counted, batch_id)
+    texts = lambda number: f"{base}/texts/batch={number}"
+    added.select("msg_id", "received_at", "label", "body").write.mode("overwrite").parquet(texts(batch_id))
+    new = spark.read.parquet(texts(batch_id))
+    counted.write(batch_id, new.select("msg_id", "received_at", "label", F.lit(batch_id).cast("long").alias("batch")))
+    taken_back = new.limit(0)
+    if numbers := [r.batch for r in replaced.where("label IS NOT NULL").select("batch").distinct().collect()]:
+        taken_back = spark.read.parquet(*map(texts, numbers)).join(replaced.select("msg_id", "received_at"), ["msg_id", "received_at"], "left_semi")
+    _write_deltas(new, taken_back, base, batch_id)
+
 
-    for table, count, keys in (("doc_counts", M.class_doc_counts, ["label"]), ("word_counts", M.class_word_counts, ["label", "word"])):
-        value = table.removesuffix("s")
-        less = count(labelled(replaced)).withColumn(value, -F.col(value))
-        delta = count(labelled(added)).unionByName(less).groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
-        delta.write.mode("overwrite").parquet(f"{base}/{table}/batch={batch_id}")
+def _write_deltas(added: DataFrame, replaced: DataFrame, base: str, batch_id: int) -> None:
+    """What a batch adds to the counts, less what replaced messages had added."""
+    for value, table in count_tables(added.sparkSession, base).items():
+        count = M.class_doc_counts if value == "doc_count" else M.class_word_counts
+        parts = [count(rows.select("label", F.col("body").alias("text"))) for rows in (added, replaced)]
+        less = parts[1].withColumn(value, -F.col(value))
+        table.write(batch_id, table.combine(parts[0].unionByName(less)))
 
 
 def accumulated_model(spark: SparkSession, base: str, before_batch: int | None = None) -> M.NaiveBayesModel:
-    """The counts of all delta batches (or those before ``before_batch``) summed into one model."""
-
-    def deltas(table: str, schema: str) -> DataFrame:
-        path = f"{base}/{table}"
-        if not storage.exists(spark, path):
-            return spark.createDataFrame([], schema)
-        df = spark.read.schema(schema + ", batch long").parquet(path)
-        if before_batch is not None:
-            df = df.where(F.col("batch") < before_batch)
-        return df.drop("batch")
-
-    dc = deltas("doc_counts", _DOC_DELTA).groupBy("label").agg(F.sum("doc_count").cast("bigint").alias("doc_count")).where("doc_count > 0")
-    wc = (
-        deltas("word_counts", _WORD_DELTA)
-        .groupBy("label", "word")
-        .agg(F.sum("word_count").cast("bigint").alias("word_count"))
-        .where("word_count > 0")
-    )
+    """The model of all finished batches, or of those before ``before_batch``."""
+    before = finished_batches(spark, f"{base}/checkpoint") if before_batch is None else before_batch
+    dc, wc = (table.read(before) for table in count_tables(spark, base).values())
     return M.NaiveBayesModel(dc, wc, M.class_token_totals(wc), derived_totals=True)
 
 
 def run_training(feed: DataFrame, base: str) -> M.NaiveBayesModel:
     """Count the labelled messages of a feed stream until it is caught up; returns the model of all counts so far."""
+    _run(feed, lambda batch, batch_id: _learn(batch, base, batch_id), base)
+    return accumulated_model(feed.sparkSession, base)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_deltas(*store_changes(batch, base, batch_id), base, batch_id)
 
-    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
-    return accumulated_model(feed.sparkSession, base)
+def _trained(spark: SparkSession, tables_dir: str) -> M.NaiveBayesModel:
+    base = input_job_dir(spark, "train_inbox_stream", tables_dir, version=3)
+    return run_training(stream_table(spark, tables_dir, "inbox_docs"), base)
 
 
 def train_inbox_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, word, word_count, doc_count, token_total) accumulated from labelled messages."""
-    base = input_job_dir(spark, "train_inbox_stream", tables_dir, version=2)
-    return run_training(stream_table(spark, tables_dir, "inbox_docs"), base).combined()
+    return _trained(spark, tables_dir).combined()
+
+
+def compact_feed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(label, doc_count, token_total, distinct_words): what the model kept from the feed holds per class."""
+    model = _trained(spark, tables_dir)
+    words = model.word_counts.groupBy("label").agg(F.sum("word_count").alias("token_total"), F.count(F.lit(1)).alias("distinct_words"))
+    return model.doc_counts.join(words, "label", "left").select("label", "doc_count", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("token_total", "distinct_words")))
 
 
 def run_online(feed: DataFrame, stored: M.NaiveBayesModel, base: str) -> DataFrame:
@@ -181,15 +229,15 @@ def run_online(feed: DataFrame, stored: M.NaiveBayesModel, base: str) -> DataFra
     labelled messages join the model. Each output row carries its batch id.
     """
     spark = feed.sparkSession
+    predictions = predictions_table(spark, base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        learned = accumulated_model(spark, base, before_batch=batch_id)
-        model = M.merge_models(stored, learned).materialize()
-        added, replaced = store_changes(batch, base, batch_id)
-        classify_messages(added, model).write.mode("overwrite").parquet(f"{base}/predictions/batch={batch_id}")
-        _write_deltas(added, replaced, base, batch_id)
+        model = M.merge_models(stored, accumulated_model(spark, base, before_batch=batch_id)).materialize()
+        added, _ = changed_messages(batch, predictions, batch_id)
+        predictions.write(batch_id, classify_messages(added, model).withColumn("batch", F.lit(batch_id).cast("long")))
+        _learn(batch, base, batch_id)
 
-    _run(first_deliveries(feed), handle, f"{base}/checkpoint")
+    _run(feed, handle, base)
     return current_predictions(spark, base).withColumnRenamed("batch", "batch_id")
 
 
@@ -198,6 +246,6 @@ def online_train_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame
 
     See :func:`run_online`; the feed is read one file per micro-batch.
     """
-    base = input_job_dir(spark, "online_train_and_classify", tables_dir, version=2)
+    base = input_job_dir(spark, "online_train_and_classify", tables_dir, version=3)
     feed = stream_table(spark, tables_dir, "inbox_docs", max_files_per_trigger=1)
     return run_online(feed, saved_model(spark, tables_dir), base)

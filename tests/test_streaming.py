@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 
 from tallybayes.operators import model as M
 from tallybayes.session import input_job_dir
 from tallybayes.sources import corpus as C
-from tallybayes.streaming import corpus_stream, inbox
+from tallybayes.streaming import corpus_stream, inbox, kept
 from tests.test_corpus import LISTING, T0
 
 SCHEMA = "path string, modification_time timestamp, length long, content binary"
@@ -131,3 +133,51 @@ def test_kept_state_depends_on_inputs_and_version_only(spark):
     first = input_job_dir(spark, "a job", "/tables")
     assert first == input_job_dir(spark, "a job", "/tables", version=1)
     assert len({first, input_job_dir(spark, "a job", "/tables", version=2), input_job_dir(spark, "a job", "/others")}) == 3
+
+
+def test_results_do_not_depend_on_order_grouping_or_snapshots(spark, scratch, monkeypatch):
+    """Many small batches, compacted often, against a single batch and against the rows themselves."""
+    r = random.Random(4)
+    model = M.fit(spark.createDataFrame([("X", "aa aa"), ("Y", "bb bb")], "label string, text string"))
+    deliveries = []
+    for _ in range(40):  # most messages come twice, with another text, label and day
+        msg, day = r.randrange(15), r.randrange(4)
+        received = T + dt.timedelta(minutes=len(deliveries))
+        deliveries.append((msg, "wire", T + dt.timedelta(days=day), received, " ".join(r.choices(["aa", "bb", "cc"], k=3)), r.choice(["X", "Y", None])))
+    first = {}
+    for row in deliveries:
+        first.setdefault(row[0], row)
+    r.shuffle(deliveries)
+    batches = [deliveries[i : i + 6] for i in range(0, 40, 6)]
+    found = []
+    for name, files, every in (("one", [deliveries], 10), ("many", batches, 2)):
+        monkeypatch.setattr(kept, "COMPACT_EVERY", every)
+        folder = os.path.join(scratch, name)
+        feed = _feed(spark, folder, *((f"f{i}", rows) for i, rows in enumerate(files)))
+        inbox.run_classification(feed, model, f"{folder}/classified")
+        predictions = {x.msg_id: (x.received_at, x.label) for x in inbox.current_predictions(spark, f"{folder}/classified").collect()}
+        assert predictions == {m: (row[3], row[5]) for m, row in first.items()}
+        trend = sorted(map(tuple, inbox.daily_trend(inbox.current_tallies(spark, f"{folder}/classified")).collect()))
+        assert sum(x[2] for x in trend) == len(first)
+        counts = inbox.run_training(feed, f"{folder}/trained")
+        words = {(x.label, x.word): x.word_count for x in counts.word_counts.collect()}
+        expected = Counter((row[5], w) for row in first.values() if row[5] for w in row[4].split())
+        assert words == expected
+        assert {x.label: x.doc_count for x in counts.doc_counts.collect()} == Counter(row[5] for row in first.values() if row[5])
+        found.append(trend)
+    assert found[0] == found[1]
+    by_day = Counter(row[2].date() for row in first.values())
+    assert {day: sum(x[2] for x in found[0] if x[0] == day) for day in by_day} == by_day
+
+
+def test_kept_tables_stay_within_their_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(kept, "COMPACT_EVERY", 3)
+    table = kept.KeptTable(spark, os.path.join(scratch, "counts"), "word string, n long", kept.summed(["word"], "n"))
+    for batch in range(14):
+        rows = spark.createDataFrame([("every", 1), (f"only {batch}", 1)], "word string, n long")
+        table.write(batch, rows.coalesce(1))
+        table.write(batch, rows.coalesce(1))  # as a replay would
+        state = {x.word: x.n for x in table.read(batch + 1).collect()}
+        assert state == {"every": batch + 1} | {f"only {b}": 1 for b in range(batch + 1)}
+        assert table.read(batch).count() == (batch + 1 if batch else 0)
+    assert len(os.listdir(os.path.join(scratch, "counts"))) == 2 * 3 + 2
