@@ -398,12 +398,11 @@ usable AS (SELECT label, predicted FROM latest WHERE predicted IS NOT NULL AND p
 {_report("usable")} SELECT * FROM report"""
 
 
-def _per_run_report() -> str:
+def _per_run_report(sources: str, rows: str) -> str:
     # The report of each run: the single-run statement with the run id added
     # to every grouping and join.
-    return f"""WITH {_RUNS},
-ev AS (SELECT run_id, label, predicted FROM parsed
-       WHERE label IS NOT NULL AND predicted IS NOT NULL AND predicted <> ''),
+    return f"""WITH {sources},
+ev AS ({rows}),
 classes AS (SELECT run_id, label AS c FROM ev UNION SELECT run_id, predicted FROM ev),
 conf0 AS (SELECT k.run_id, k.c AS label,
                  count(*) FILTER (WHERE ev.label = k.c AND ev.predicted = k.c) AS tp,
@@ -433,7 +432,44 @@ SELECT run_id, 'macro', NULL, NULL, NULL, NULL, NULL,
 FROM pcf GROUP BY run_id"""
 
 
-PER_RUN_EVALUATION_REPORT_SQL = _per_run_report()
+PER_RUN_EVALUATION_REPORT_SQL = _per_run_report(
+    _RUNS, "SELECT run_id, label, predicted FROM parsed WHERE label IS NOT NULL AND predicted IS NOT NULL AND predicted <> ''"
+)
+
+RUN_CHANGES_SQL = f"""WITH {_RUNS},
+paired AS (SELECT p.*, (SELECT max(q.run_id) FROM parsed q WHERE q.label = p.label AND q.doc_id = p.doc_id AND q.run_id < p.run_id
+                        AND q.predicted <> '') AS earlier
+           FROM parsed p WHERE p.predicted <> ''),
+compared AS (SELECT DISTINCT p.run_id, p.label, p.doc_id, p.written_at, o.predicted IS NOT NULL AS seen,
+                    p.predicted = p.label AS is_right, o.predicted = p.label AS was_right
+             FROM paired p LEFT JOIN parsed o ON o.run_id = p.earlier AND o.label = p.label AND o.doc_id = p.doc_id)
+SELECT run_id, label, count(*) AS documents, count(*) FILTER (WHERE NOT seen) AS first_scored,
+       count(*) FILTER (WHERE is_right AND was_right) AS kept_right,
+       count(*) FILTER (WHERE is_right AND NOT was_right) AS fixed,
+       count(*) FILTER (WHERE NOT is_right AND was_right) AS broken,
+       count(*) FILTER (WHERE NOT is_right AND NOT was_right) AS kept_wrong
+FROM compared GROUP BY run_id, label"""
+
+# Cross-validation: every fold's counts are those of the four others. Fold -1 stands for all folds together.
+_FOLDS = f"""
+docs AS (SELECT doc_id, ((doc_id % 5) + 5) % 5 AS fold, lang AS label, text FROM documents WHERE lang IS NOT NULL),
+words AS ({_text_words("docs", "doc_id, fold, label")}),
+folds AS (SELECT unnest([0, 1, 2, 3, 4]) AS fold),
+fold_docs AS (SELECT f.fold, d.label, count(*) AS doc_count FROM folds f JOIN docs d ON d.fold <> f.fold GROUP BY ALL),
+fold_words AS (SELECT f.fold, w.label, w.word, count(*) AS word_count FROM folds f JOIN words w ON w.fold <> f.fold GROUP BY ALL),
+fold_cands AS (SELECT d.fold, d.label, log10(d.doc_count / sum(d.doc_count) OVER (PARTITION BY d.fold)) AS log_prior, t.den
+               FROM fold_docs d LEFT JOIN (SELECT fold, label, sum(word_count) AS den FROM fold_words GROUP BY ALL) t USING (fold, label)),
+word_scores AS (SELECT w.doc_id, c.label AS candidate, sum(log10((coalesce(n.word_count, 0) + 1) / c.den)) AS s
+                FROM words w JOIN fold_cands c USING (fold)
+                LEFT JOIN fold_words n ON n.fold = w.fold AND n.label = c.label AND n.word = w.word GROUP BY ALL),
+scores AS (SELECT d.doc_id, d.fold, d.label, c.label AS candidate, c.log_prior + coalesce(w.s, 0) AS score
+           FROM docs d JOIN fold_cands c ON c.fold = d.fold AND c.den > 0
+           LEFT JOIN word_scores w ON w.doc_id = d.doc_id AND w.candidate = c.label),
+{_best(["doc_id", "fold", "label"])}"""
+
+CROSS_VALIDATION_SQL = "SELECT nullif(run_id, -1) AS fold, * EXCLUDE (run_id) FROM (" + _per_run_report(
+    _FOLDS, "SELECT fold AS run_id, label, predicted FROM best UNION ALL SELECT -1, label, predicted FROM best"
+) + ")"
 
 _SAVED = """
 saved_words AS (SELECT CASE WHEN position('@' IN key) > 0 THEN regexp_extract(key, '^(.*)@[^@]*$', 1) ELSE key END AS label,
@@ -487,6 +523,35 @@ m_totals AS (SELECT label, sum(token_total)::BIGINT AS token_total FROM (
 SELECT w.label, w.word, w.word_count, d.doc_count, t.token_total
 FROM m_words w LEFT JOIN m_docs d USING (label) LEFT JOIN m_totals t USING (label)"""
 
+WORD_DRIFT_SQL = f"""WITH {_FILE_MODEL},{_SAVED},
+counts AS (SELECT coalesce(s.label, n.label) AS label, coalesce(s.word, n.word) AS word,
+                  coalesce(s.word_count, 0)::BIGINT AS saved_count, coalesce(n.word_count, 0)::BIGINT AS new_count
+           FROM saved_words s FULL JOIN word_counts n ON s.label = n.label AND s.word = n.word),
+totals AS (SELECT *, nullif(sum(saved_count) OVER (PARTITION BY label), 0) AS saved_total,
+                  nullif(sum(new_count) OVER (PARTITION BY label), 0) AS new_total FROM counts)
+SELECT label, word, saved_count, new_count, saved_count / saved_total AS saved_share, new_count / new_total AS new_share,
+       new_count / new_total - saved_count / saved_total AS change,
+       CASE WHEN saved_total IS NOT NULL AND new_total IS NOT NULL
+            THEN row_number() OVER (PARTITION BY label ORDER BY abs(new_count::HUGEINT * saved_total::HUGEINT
+                                    - saved_count::HUGEINT * new_total::HUGEINT) DESC, word) END AS rank
+FROM totals"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH results AS (
+  SELECT 'saved' AS model, count(*) AS test_documents, count(*) FILTER (WHERE predicted = label) AS correct
+  FROM ({SAVED_MODEL_TEST_PREDICTIONS_SQL})
+  UNION ALL SELECT 'new', count(*), count(*) FILTER (WHERE predicted = label) FROM ({TEST_CORPUS_PREDICTIONS_SQL}))
+SELECT model, test_documents, correct,
+       (model = 'new') = (max(correct) FILTER (WHERE model = 'new') OVER () > max(correct) FILTER (WHERE model = 'saved') OVER ()) AS promoted
+FROM results"""
+
+HANDOVER_SQL = f"""WITH {_FILE_PREDICTIONS}
+SELECT split || '_docs' AS dataset, label, count(*) AS records, sum(length)::BIGINT AS total FROM files GROUP BY ALL
+UNION ALL SELECT 'doc_counts', label, 1, doc_count FROM doc_counts
+UNION ALL SELECT 'word_counts', label, count(*), sum(word_count)::BIGINT FROM word_counts GROUP BY label
+UNION ALL SELECT 'token_totals', label, 1, token_total FROM token_totals
+UNION ALL SELECT 'predictions', label, count(*), count(*) FILTER (WHERE predicted = label) FROM best GROUP BY label"""
+
 # --- the arriving feed ------------------------------------------------------------
 
 _FEED = f"""
@@ -504,6 +569,14 @@ FEED_EVALUATION_REPORT_SQL = f"""WITH {_SAVED_MODEL},{_cands()},{_FEED},
 labelled AS (SELECT f.label, b.predicted FROM first_delivery f JOIN best b USING (msg_id)),
 {_report("labelled")} SELECT * FROM report"""
 
+FEED_DAILY_TREND_SQL = f"""
+SELECT CAST(sent_at AS DATE) AS day, predicted, count(*) AS messages, count(*) / sum(count(*)) OVER (PARTITION BY CAST(sent_at AS DATE)) AS share
+FROM ({FEED_PREDICTIONS_SQL}) GROUP BY day, predicted"""
+
+FEED_CLASS_COUNTS_SQL = f"""WITH {_FEED}
+SELECT f.label, count(DISTINCT f.msg_id) AS doc_count, count(w.word) AS token_total, count(DISTINCT w.word) AS distinct_words
+FROM first_delivery f LEFT JOIN msg_words w USING (msg_id) WHERE f.label IS NOT NULL GROUP BY f.label"""
+
 FEED_TRAINED_MODEL_SQL = f"""WITH {_FEED},
 train AS (SELECT msg_id, label, body FROM first_delivery WHERE label IS NOT NULL),
 train_words AS ({_text_words("train", "msg_id, label", "body")}),
@@ -570,4 +643,11 @@ def statements() -> dict[str, str]:
         "classify_inbox_stream": FEED_PREDICTIONS_SQL,
         "evaluate_inbox_stream": FEED_EVALUATION_REPORT_SQL,
         "train_inbox_stream": FEED_TRAINED_MODEL_SQL,
+        "class_trend_stream": FEED_DAILY_TREND_SQL,
+        "compact_feed_counts": FEED_CLASS_COUNTS_SQL,
+        "cross_validate": CROSS_VALIDATION_SQL,
+        "hand_over_sequence_files": HANDOVER_SQL,
+        "class_word_drift": WORD_DRIFT_SQL,
+        "promote_better_model": MODEL_COMPARISON_SQL,
+        "prediction_run_changes": RUN_CHANGES_SQL,
     }

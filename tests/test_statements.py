@@ -12,18 +12,8 @@ import os
 import duckdb
 import pytest
 
-from tallybayes.plans import file_corpus, standard, stored
+from tallybayes.plans.catalog import job
 from tallybayes.plans.statements import statements
-from tallybayes.streaming import corpus_stream, inbox
-
-MODULES = (standard, file_corpus, stored, corpus_stream, inbox)
-
-
-def job(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise KeyError(name)
 
 
 def _norm(v):
