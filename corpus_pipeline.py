@@ -23,20 +23,32 @@ from tallybayes.sources.tables import table_path
 MAIN_LANGUAGE = 0.5
 
 
+#: Documents handed to a Python worker at once. Spark buffers them outside the heap, and texts are long.
+ROWS_PER_BATCH = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep the buffers between Spark and its Python workers small for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language holds at least ``MAIN_LANGUAGE`` of the letters; texts without letters go."""
+    _bound_batches(spark)
     found = language.identify(language.fit(docs))("text")
     return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= MAIN_LANGUAGE))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
+    _bound_batches(spark)
     judge = quality.judge(quality.learn_references(docs))
     return docs.where(judge("text")["kept"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies, and documents without an id."""
+    _bound_batches(spark)
     classes = near_dedup.near_duplicates(docs, "doc_id", "text")
     dropped = classes.where("doc_id != class_id").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
@@ -56,6 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens as pieces of full training sequences."""
+    _bound_batches(spark)
     return packing.pack(docs)
 
 
