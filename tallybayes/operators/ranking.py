@@ -1,4 +1,4 @@
-"""Exact ranks within groups of any size."""
+"""Exact ranks and running totals within groups of any size."""
 
 from __future__ import annotations
 
@@ -27,3 +27,19 @@ def rank_within(rows: DataFrame, group: str, order: Sequence[Column], out: str =
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(group, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
     return placed.join(starts, [group, "_part"]).withColumn(out, F.col("_place") + F.col("_start")).select(*rows.columns, out)
+
+
+def running_totals(rows: DataFrame, group: str, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """The rows with each of ``values`` replaced by its sum up to and including the row, in its group by ``order``.
+
+    As for :func:`rank_within`, a large group spreads over many tasks and ``order`` must not leave ties.
+    """
+    by = [F.col(group), *order]
+    placed = cut_lineage(rows.repartitionByRange(*by).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(group, "_part").agg(*(F.sum(v).alias(v) for v in values))
+    starts = sums.select(group, "_part", *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values))
+    summed = placed.select("*", *(F.sum(v).over(inside).alias(f"_in_{v}") for v in values)).join(starts, [group, "_part"])
+    total = {v: (F.col(f"_in_{v}") + F.col(f"_before_{v}")).alias(v) for v in values}
+    return summed.select(*(total.get(c, c) for c in rows.columns))

@@ -29,7 +29,7 @@ JOB_NAMES = (
     "update_saved_model", "ingest_corpus_stream", "classify_inbox_stream", "evaluate_inbox_stream",
     "train_inbox_stream", "online_train_and_classify", "class_trend_stream", "compact_feed_counts",
     "cross_validate", "self_train_inbox", "hand_over_sequence_files", "class_word_drift", "promote_better_model",
-    "prediction_run_changes",
+    "prediction_run_changes", "route_inbox",
 )
 
 

@@ -569,6 +569,27 @@ FEED_EVALUATION_REPORT_SQL = f"""WITH {_SAVED_MODEL},{_cands()},{_FEED},
 labelled AS (SELECT f.label, b.predicted FROM first_delivery f JOIN best b USING (msg_id)),
 {_report("labelled")} SELECT * FROM report"""
 
+def _leads(scores: str, best: str, keys: str) -> str:
+    """keys, predicted and margin: how far the best score leads the second."""
+    tops = f"SELECT {keys}, list_sort(list(score), 'DESC') AS s FROM {scores} GROUP BY {keys}"
+    return f"SELECT {keys}, predicted, round(s[1] - s[2], 6) AS margin FROM {best} JOIN ({tops}) USING ({keys})"
+
+
+ROUTED_FEED_SQL = f"""WITH {_FILE_MODEL},{_FEED},
+vocabulary AS (SELECT count(DISTINCT word) AS v FROM word_counts),
+{_cands("t.token_total + (SELECT v FROM vocabulary)")},
+{_scores("test", "test_words", ["label", "doc_id"])},{_best(["label", "doc_id"])},
+{_scores("first_delivery", "msg_words", ["msg_id"], prefix="msg_")},{_best(["msg_id"], "msg_scores", "msg_best")},
+judged AS MATERIALIZED ({_leads("scores", "best", "label, doc_id")}),
+shares AS (SELECT a.predicted, a.margin, avg(CASE WHEN b.label = b.predicted THEN 1 ELSE 0 END) AS right_share
+           FROM (SELECT DISTINCT predicted, margin FROM judged) a JOIN judged b ON b.predicted = a.predicted AND b.margin >= a.margin
+           GROUP BY ALL),
+thresholds AS (SELECT predicted, min(margin) AS threshold FROM shares WHERE right_share >= 0.95 GROUP BY predicted)
+SELECT msg_id, predicted, margin, threshold, coalesce(margin >= threshold, false) AS automatic
+FROM ({_leads("msg_scores", "msg_best", "msg_id")}) LEFT JOIN thresholds USING (predicted)""".replace(
+    "scores AS (", "scores AS MATERIALIZED ("  # they are read several times
+)
+
 FEED_DAILY_TREND_SQL = f"""
 SELECT CAST(sent_at AS DATE) AS day, predicted, count(*) AS messages, count(*) / sum(count(*)) OVER (PARTITION BY CAST(sent_at AS DATE)) AS share
 FROM ({FEED_PREDICTIONS_SQL}) GROUP BY day, predicted"""
@@ -645,6 +666,7 @@ def statements() -> dict[str, str]:
         "train_inbox_stream": FEED_TRAINED_MODEL_SQL,
         "class_trend_stream": FEED_DAILY_TREND_SQL,
         "compact_feed_counts": FEED_CLASS_COUNTS_SQL,
+        "route_inbox": ROUTED_FEED_SQL,
         "cross_validate": CROSS_VALIDATION_SQL,
         "hand_over_sequence_files": HANDOVER_SQL,
         "class_word_drift": WORD_DRIFT_SQL,

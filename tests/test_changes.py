@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tallybayes.operators import drift, ranking
+from tallybayes.operators import drift, ranking, routing
 from tallybayes.operators import model as M
 from tallybayes.plans import stored
 from tallybayes.sources import model_store as MS
@@ -27,6 +27,22 @@ def test_ranks_of_a_group_that_holds_most_rows(spark):
         assert [found[label, w] for _, _, w in ordered] == list(range(1, len(ordered) + 1))
 
 
+def test_thresholds_equal_their_definition(spark):
+    r = random.Random(5)
+    rows = [(r.choice("AAAB"), r.choice("AAAAB"), r.choice([None, *range(30)])) for _ in range(800)]
+    rows = [(p if m and r.random() < m / 20 else x, p, None if m is None else float(m)) for x, p, m in rows]
+    judged = spark.createDataFrame(rows + [("A", "C", 1.0)], "label string, predicted string, margin double").repartition(6)
+    expected = {}
+    for c in "AB":
+        of_class = [(m, x == p) for x, p, m in rows if p == c and m is not None]
+        enough = [m for m, _ in of_class if sum(ok for n, ok in of_class if n >= m) * 100 >= 95 * sum(n >= m for n, _ in of_class)]
+        expected |= {c: min(enough)} if enough else {}
+    found = routing.class_thresholds(judged)
+    assert {x.predicted: x.threshold for x in found.collect()} == expected and expected
+    asked = spark.createDataFrame([(1, "A", 29.0), (2, "A", -1.0), (3, "C", 99.0), (4, "A", None)], "id long, predicted string, margin double")
+    assert {x.id: x.automatic for x in routing.route(asked, found).collect()} == {1: True, 2: False, 3: False, 4: False}
+
+
 def test_drift_ranks_by_exact_fractions(spark):
     r = random.Random(2)
     big = 10**17 + 1  # shares of such counts differ by less than a double can tell
