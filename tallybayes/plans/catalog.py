@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybayes.plans import feed, file_corpus, handover, standard, stored
+from tallybayes.plans import feed, file_corpus, handover, standard, stored, tuning
 from tallybayes.streaming import corpus_stream, inbox
 
-_MODULES = (standard, file_corpus, handover, stored, feed, corpus_stream, inbox)
+_MODULES = (standard, file_corpus, handover, stored, feed, tuning, corpus_stream, inbox)
 
 # Job names in the order the README lists them.
 JOB_NAMES = (
@@ -29,7 +29,7 @@ JOB_NAMES = (
     "update_saved_model", "ingest_corpus_stream", "classify_inbox_stream", "evaluate_inbox_stream",
     "train_inbox_stream", "online_train_and_classify", "class_trend_stream", "compact_feed_counts",
     "cross_validate", "self_train_inbox", "hand_over_sequence_files", "class_word_drift", "promote_better_model",
-    "prediction_run_changes", "route_inbox",
+    "prediction_run_changes", "route_inbox", "find_mislabelled_files", "shrink_vocabulary", "choose_training_settings",
 )
 
 
