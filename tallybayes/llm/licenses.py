@@ -6,7 +6,8 @@ identifiers found, in order, are then matched against licence rules, each a
 sequence of identifiers; at every place the first rule that fits names the
 licence. Identifiers that complete no rule are reported as unmatched.
 
-Null and empty texts have no licences. Repeated rows are scanned alike, one
+Null and empty texts have no licences. A very long text is read whole, an
+empty table gives an empty result. Repeated rows are scanned alike, one
 result per row.
 """
 
@@ -60,6 +61,33 @@ SENTENCES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
         "Foundation, either version 3 of the License, or (at your option) any later version."
     ],
+    "gpl-2-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation; either version 2 of the License, or (at your option) any later version."
+    ],
+    "lgpl-2.1-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ],
+    "lgpl-3-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ],
+    "agpl-3-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ],
+    "mpl-2-source": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "isc-grant": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ],
+    "unlicense-released": ["This is free and unencumbered software released into the public domain."],
+    "cc0-dedicated": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide."
+    ],
+    "cc0-named": ["Licensed under CC0 1.0.", "This work is licensed under CC0 1.0."],
     "cc-by-4-named": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "cc-by-nc-4-named": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "cc-by-sa-4-named": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
@@ -67,7 +95,7 @@ SENTENCES = {
 }
 
 #: Sentences that begin with a name: only their end is known, and "Neither the name of Someone Inc." may even be cut off.
-NAMED = ("bsd-endorse", "gpl-terms")
+NAMED = ("bsd-endorse", "gpl-terms", "gpl-2-terms", "lgpl-2.1-terms", "lgpl-3-terms", "agpl-3-terms")
 
 #: Rules in order of precedence: a longer rule stands before those that it begins with.
 RULES = [
@@ -78,6 +106,15 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-or-later", ["gpl-terms"]),
     ("GPL-3.0", ["gpl-3-named"]),
+    ("GPL-2.0-or-later", ["gpl-2-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl-3-terms"]),
+    ("MPL-2.0", ["mpl-2-source"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-released"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
+    ("CC0-1.0", ["cc0-named"]),
     ("Apache-2.0", ["apache-2-named"]),
     ("MIT", ["mit-named"]),
     ("CC-BY-4.0", ["cc-by-4-named"]),
@@ -87,7 +124,7 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these, so texts without any need not be cut into sentences. None has a space, which may be a line end in a text.
-CLUES = ("licen", "reserved", "permi", "copyright", "redistribut")
+CLUES = ("licen", "reserved", "permi", "copyright", "redistribut", "unencumbered")
 
 SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|\n\s*\n")
 SENTENCE_OR_LINE_END = re.compile(r"(?<=[.!?:])\s+|\n")

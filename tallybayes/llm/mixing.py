@@ -39,11 +39,23 @@ STRETCHES = 512
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: key, id, size, source_size, target. ``schedule``: slot, key, id, first_word and words taken from that document."""
+    """``documents``: key, place of the source, id, size, source_size, target. ``schedule``: slot, key, place, id, first_word and words taken from that document."""
 
     documents: DataFrame
     schedule: DataFrame
 
+    def taken(self) -> DataFrame:
+        """The rows of ``documents`` with ``taken``, the words that the schedule takes from each, repeats counted.
+
+        Rows of one source that share a key have their words shared out by size.
+        """
+        names = ["key", "place"]
+        words = self.schedule.groupBy(*names).agg(F.sum("words").alias("words"))
+        together = self.documents.groupBy(*names).agg(F.sum("size").alias("together"))
+        own = F.try_divide(F.col("size") * F.col("words"), F.col("together"))
+        joined = self.documents.join(together, names).join(words, names, "left")
+        return joined.withColumn("taken", F.coalesce(F.round(own), F.lit(0)).cast("long")).drop("words", "together")
+
 
 def word_count(text: str) -> Column:
     """The number of runs of characters other than space, tab, LF, VT, FF and CR."""
@@ -118,5 +130,5 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     begins = F.greatest(F.col("before"), F.col("block") * SLOT_WORDS)
     ends = F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * SLOT_WORDS)
     parts = blocks.select("place", "block", "key", (begins - F.col("before")).alias("first_word"), (ends - begins).alias("words"))
-    schedule = taken.join(parts, ["place", "block"]).select("slot", "key", "key.id", "first_word", "words")
-    return Mix(placed.select("key", "key.id", "size", "source_size", "target"), schedule)
+    schedule = taken.join(parts, ["place", "block"]).select("slot", "key", "place", "key.id", "first_word", "words")
+    return Mix(placed.select("key", "place", "key.id", "size", "source_size", "target"), schedule)

@@ -22,10 +22,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, beside its source's size and target."""
-    mix = mixing.mix_sources(_table(spark, tables_dir, "documents"))
-    taken = mix.schedule.groupBy("key").agg(F.sum("words").alias("taken"))
-    joined = mix.documents.join(taken, "key", "left")
-    return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    taken = mixing.mix_sources(_table(spark, tables_dir, "documents")).taken()
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the
 end, with A-Z lower-cased; the path follows up to ``?``, ``#`` or the end. A
 null URL or one without ``://`` has an empty host and path; no rule fits it,
 and its terms are searched like any other's (a null URL has none and is
-allowed). Repeated rows are judged alike, one result per row.
+allowed). Very long URLs are searched whole. Repeated rows are judged alike,
+one result per row, and an empty table has no results.
 """
 
 from __future__ import annotations
@@ -28,12 +29,21 @@ from pyspark.sql import functions as F
 
 from tallybayes.llm.texts import struct_array
 
-#: Terms that no acceptable address contains.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "porn", "sex", "viagra", "xxx")
-#: Terms that are suspicious only together.
+#: Terms that no acceptable address contains: in any language, then English, German, Spanish and French ones.
+STRICT_TERMS = (
+    "bdsm", "casino", "hentai", "porn", "porno", "sex", "viagra", "xxx",
+    "adult", "camgirls", "escort", "escorts", "nudes", "sportsbook",
+    "erotik", "hure", "huren", "nutten", "sexkontakte",
+    "prostitutas", "putas", "sexo",
+    "putes", "salope", "sexe",
+)
+#: Terms that are suspicious only together, in the same languages.
 SOFT_TERMS = (
-    "ads", "bet", "bets", "bonus", "cheap", "click", "deal", "farm", "free", "loan", "loans", "lottery", "pill", "pills", "poker", "prize",
-    "promo", "spam", "track", "tracker", "win", "winner",
+    "ads", "bet", "bets", "bonus", "cheap", "click", "deal", "farm", "free", "jackpot", "loan", "loans", "lottery", "pill", "pills",
+    "poker", "prize", "promo", "slots", "spam", "track", "tracker", "win", "winner",
+    "gewinn", "gewinnspiel", "gratis", "kostenlos", "kredit", "lotto", "wetten",
+    "apuestas", "barato", "ganar", "premio", "prestamos",
+    "gagner", "gratuit", "loterie", "paris-sportifs", "pas-cher",
 )
 FEWEST_SOFT = 2
 

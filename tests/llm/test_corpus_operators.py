@@ -94,6 +94,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCUMENTS)).schedule.count() == 0
 
 
+def test_rows_that_repeat_an_id_share_the_words_taken(spark, tmp_path):
+    # Every id lies three times in each source, once without words.
+    rows = [(i, text, s) for i in range(3) for s in "ab" for text in (" ".join(prose(700, i)), " ".join(prose(300, 9 + i)), None)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    taken = queries.mix_sources(spark, str(tmp_path)).toPandas()
+    assert len(taken) == len(rows) and (taken["taken"] <= 3 * taken["size"]).all()
+    assert (taken.loc[taken["size"] == 0, "taken"] == 0).all()
+    for target, group in taken.groupby("target"):
+        assert group["taken"].sum() == pytest.approx(target, abs=4 * mixing.SLOT_WORDS)
+
+
 def test_mixing_takes_documents_without_an_id(spark, tmp_path):
     texts = [" ".join(prose(100, i)) for i in range(60)]
     rows = [(None if i % 2 else i, t, "ab"[i // 2 % 2]) for i, t in enumerate(texts)]

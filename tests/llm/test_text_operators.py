@@ -1,6 +1,7 @@
 """Operators on single texts: language, quality, toxicity, licences and URLs. All texts are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -168,6 +169,19 @@ You may obtain a copy of the License at""",
     (at your option) any later version.
 
     This program is distributed in the hope that it will be useful.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software.""",
 }
 
 
@@ -210,6 +224,18 @@ def test_urls(spark):
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in found] == list(urls.values())
 
 
+def test_url_terms_equal_a_plain_search():
+    """Made-up addresses of terms, parts of terms and other words, searched term by term."""
+    r, every = random.Random(8), [*url_filter.STRICT_TERMS, *url_filter.SOFT_TERMS]
+    assert len(set(every)) == len(every)
+    for _ in range(2000):
+        parts = [r.choice([r.choice(every).upper(), r.choice(every), r.choice(every)[:-1], "kalo", "é", "7"]) for _ in range(r.randint(0, 6))]
+        url = "".join(p + r.choice(["", "-", "/", ".", "_"]) for p in parts)
+        expected = {t for t in every if re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", url.lower())}
+        strict, soft = url_filter.suspicious_terms(url, url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)
+        assert strict | soft == expected and strict <= set(url_filter.STRICT_TERMS), url
+
+
 def test_extra_columns_do_not_clash(spark):
     rows = spark.createDataFrame([("kalo", 1, 2)], "text string, r int, lang int")
     assert rows.where(licenses.find_licenses()("text")["licenses"].isNotNull()).columns == ["text", "r", "lang"]
