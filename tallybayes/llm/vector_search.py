@@ -7,18 +7,24 @@ query's distance to the boundary exceeds the distance of its k-th best match.
 gives exact results. Distances are those between vectors of length 1, which
 order vectors as the cosine does.
 
-Shards and blocks of queries have a bounded size. Every shard meets every
-block, and the k best matches of each pair are merged per query.
+Vectors are dealt to cells, each around the nearest of a bounded number of
+pivots, and cells to shards of a bounded size. A query first searches the
+shards of its own cell. The k-th best distance found there and the triangle
+inequality, again relaxed by ``factor``, then rule out whole cells; only the
+others are searched too. Blocks of queries have a bounded size as well.
 
 Vectors that are null, zero or hold null or non-finite components take no
 part, nor do rows without an id. Repeated rows count once. Equal scores go to
-the smaller id; a shard keeps equal vectors as one point with many ids, so
-large groups of equal vectors cost no more than one. Vectors must have equal
-lengths. Without queries or candidates the result is empty.
+the smaller id, so of equal vectors only the k + 1 smallest ids can be among a
+query's matches, and large groups of equal vectors cost little more than one.
+Vectors must have equal lengths. Without queries or candidates the result is
+empty.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,16 +35,20 @@ from tallybayes.session import cut_lineage
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
 LEAF = 64
+#: Cells at most. Every task holds their pivots; a cell with more vectors than a shard takes has several shards.
+MOST_CELLS = 1024
 
 #: Further matches per shard beyond k, so that rounding in the search can't push out a true one.
 SPARE = 3
+#: Far more than the rounding error of a distance.
+ROUNDING = 1e-6
 
 
 def usable_vectors(rows: DataFrame, id: str, vector: str) -> DataFrame:
-    """The distinct rows ``id``, ``v`` (doubles) that can take part."""
+    """The rows ``id``, ``v`` (doubles) that can take part."""
     v = F.col(vector).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.select(F.col(id).cast("long").alias("id"), v.alias("v")).where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0)).distinct()
+    return rows.select(F.col(id).cast("long").alias("id"), v.alias("v")).where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -51,6 +61,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(1, keepdims=True))
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Between all unit vectors of ``a`` and all of ``b``."""
+    return np.sqrt(np.maximum(2 - 2 * a @ b.T, 0))
+
+
 def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of the vectors and a radius for each.
 
@@ -74,13 +89,13 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, radius
 
 
-def search_tree(points: np.ndarray, radius: np.ndarray, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-    """For each query the places of its k nearest points (unit vectors in tree order); -1 where there are fewer."""
+def search_tree(points: np.ndarray, radius: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int, factor: float) -> np.ndarray:
+    """For each query the places of its k nearest points (unit vectors in tree order) within its limit; -1 where there are fewer."""
     found = np.full((len(queries), k), -1)
-    distances = np.full((len(queries), k), np.inf)
+    distances = np.repeat(limits[:, None], k, axis=1)
 
     def offer(who: np.ndarray, start: int, end: int) -> None:
-        near = np.sqrt(np.maximum(2 - 2 * queries[who] @ points[start:end].T, 0))
+        near = _distances(queries[who], points[start:end])
         every = np.concatenate([distances[who], near], 1)
         places = np.concatenate([found[who], np.broadcast_to(np.arange(start, end), near.shape)], 1)
         best = np.argpartition(every, k - 1, axis=1)[:, :k]
@@ -115,7 +130,7 @@ def _index_shard(rows: pa.Table) -> pa.Table:
     counts = np.bincount(place, minlength=len(vectors))
     return pa.table(
         {
-            "shard": rows["part"].slice(0, 1),
+            "shard": rows["shard"].slice(0, 1),
             "points": [vectors[order].tobytes()],
             "radius": [radius.tobytes()],
             "ids": [ids[by_place].tobytes()],
@@ -125,32 +140,113 @@ def _index_shard(rows: pa.Table) -> pa.Table:
 
 
 def _pack_queries(rows: pa.Table) -> pa.Table:
-    return pa.table({"query_ids": [rows["id"].to_numpy().tobytes()], "queries": [_matrix(rows["v"]).tobytes()]})
+    reach = rows["reach"].to_numpy()
+    return pa.table({"cell": rows["cell"].slice(0, 1), "query_ids": [rows["id"].to_numpy().tobytes()], "queries": [_matrix(rows["v"]).tobytes()], "reach": [reach.tobytes()]})
+
+
+def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
+    """Up to ``n`` different directions among the vectors, chosen by a hash of their ids."""
+    chosen = vectors.orderBy(F.xxhash64(F.lit(29), "id"), "id").limit(4 * n).select("v").toArrow()
+    unit = np.unique(_unit(_matrix(chosen["v"])), axis=0) if len(chosen) else np.zeros((0, 0))
+    return np.random.default_rng(29).permutation(unit)[:n]
+
+
+def _in_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """The vectors, each with the ``cell`` of its nearest pivot and the distance ``away`` from it. Without pivots no row is left."""
+
+    def placed(batches):
+        for batch in batches:
+            for start in range(0, len(batch) if len(pivots) else 0, BLOCK_QUERIES):
+                rows = pa.Table.from_batches([batch.slice(start, BLOCK_QUERIES)])
+                away = _distances(_unit(_matrix(rows["v"])), pivots)
+                yield from rows.append_column("cell", pa.array(away.argmin(1), pa.int32())).append_column("away", pa.array(away.min(1))).to_batches()
+
+    return vectors.mapInArrow(placed, "id long, v array<double>, cell int, away double")
+
+
+@dataclass(frozen=True)
+class Parts:
+    """For each cell the number of its first part, how many parts it has, and its radius."""
 
+    first: np.ndarray
+    number: np.ndarray
+    radius: np.ndarray
 
-def _parts(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """The rows dealt evenly into parts of about ``size`` rows, and the number of parts."""
-    n = max(1, -(-rows.count() // size))
-    return rows.withColumn("part", F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")), n
+    def deal(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the part ``name`` of their cell that each is dealt to, evenly."""
+        first, number = (F.get(F.lit(a.tolist() or [0]), F.col("cell")) for a in (self.first, self.number))
+        return rows.withColumn(name, (first + F.pmod(F.xxhash64("id", "v"), number)).cast("int"))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, id: str = "vec_id", vector: str = "embedding", k: int = 5, factor: float = 3.0) -> DataFrame:
+def _parts(rows: DataFrame, cells: int, size: int) -> Parts:
+    """Parts of about ``size`` rows for each cell."""
+    number, radius = np.zeros(cells, np.int64), np.zeros(cells)
+    for cell, n, away in rows.groupBy("cell").agg(F.count("*"), F.max("away")).collect():
+        number[cell], radius[cell] = -(-n // size), away
+    return Parts(np.cumsum(number) - number, number, radius)
+
+
+def least_distances(queries: np.ndarray, home: int, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """How near a vector of each cell can be to each query (unit vectors) of the cell ``home``, by the triangle inequality.
+
+    A cell's vectors lie within its radius, and no nearer to the pivot of ``home`` than to their own.
+    """
+    away = _distances(queries, pivots)
+    return np.maximum(away - radius, (away - away[:, [home]]) / 2)
+
+
+def nearest(
+    vectors: DataFrame, queries: DataFrame, id: str = "vec_id", vector: str = "embedding", k: int = 5, factor: float = 3.0, shard_size: int = SHARD_VECTORS
+) -> DataFrame:
     """The ``k`` nearest ``vectors`` of every row of ``queries`` but itself: query_id, rank (from 1), ``id`` column, score (cosine)."""
-    parts, n_shards = _parts(cut_lineage(usable_vectors(vectors, id, vector)), SHARD_VECTORS)
-    index = parts.groupBy("part").applyInArrow(_index_shard, "shard int, points binary, radius binary, ids binary, ids_per_point binary")
-    blocks, _ = _parts(cut_lineage(usable_vectors(queries, id, vector)), BLOCK_QUERIES)
-    packed = blocks.groupBy("part").applyInArrow(_pack_queries, "query_ids binary, queries binary")
-    pairs = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))).join(index, "shard")
+    usable = usable_vectors(vectors, id, vector)
+    pivots = choose_pivots(usable, min(MOST_CELLS, -(-max(1, usable.count()) // shard_size)))
+    equal = Window.partitionBy("v").orderBy("id")
+    points = usable.distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).select("id", "v")
+    placed = cut_lineage(_in_cells(points, pivots))
+    shards = _parts(placed, len(pivots), shard_size)
+    index = cut_lineage(
+        shards.deal(placed, "shard").groupBy("shard").applyInArrow(_index_shard, "shard int, points binary, radius binary, ids binary, ids_per_point binary")
+    )
+    asked = cut_lineage(_in_cells(usable_vectors(queries, id, vector).distinct(), pivots))
+    blocks = _parts(asked, len(pivots), BLOCK_QUERIES)
+
+    def visits(batches, at_home: bool):
+        for batch in batches:
+            for block in batch.to_pylist():
+                ids, limits = np.frombuffer(block["query_ids"], np.int64), np.frombuffer(block["reach"])
+                rows = np.frombuffer(block["queries"]).reshape(len(ids), -1)
+                wanted = np.zeros((len(ids), len(pivots)), bool)
+                if not at_home:
+                    wanted = factor * least_distances(_unit(rows), block["cell"], pivots, shards.radius) <= limits[:, None]
+                wanted[:, block["cell"]] = at_home
+                for cell in np.flatnonzero(wanted.any(0)):
+                    who = wanted[:, cell]
+                    packed = {"query_ids": [ids[who].tobytes()], "queries": [rows[who].tobytes()], "reach": [limits[who].tobytes()]}
+                    for shard in range(shards.first[cell], shards.first[cell] + shards.number[cell]):
+                        yield pa.RecordBatch.from_pydict({"to_shard": pa.array([shard], pa.int32()), **packed})
 
     def searched(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 yield _search_shard(row, k, factor)
 
-    matches = pairs.mapInArrow(searched, "query_id long, id long, score double")
+    def search(rows: DataFrame, at_home: bool) -> DataFrame:
+        packed = blocks.deal(rows, "block").groupBy("block").applyInArrow(_pack_queries, "cell int, query_ids binary, queries binary, reach binary")
+        sent = packed.mapInArrow(lambda batches: visits(batches, at_home), "to_shard int, query_ids binary, queries binary, reach binary")
+        return sent.join(index, sent["to_shard"] == index["shard"]).mapInArrow(searched, "query_id long, id long, score double")
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    best = matches.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return best.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id), "score")
+
+    def best(matches: DataFrame) -> DataFrame:
+        distinct = matches.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+        return distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    near = cut_lineage(best(search(asked.withColumn("reach", F.lit(float("inf"))), at_home=True)))
+    reach = near.where(F.col("rank") == k).select("query_id", (F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0))) + ROUNDING).alias("found"))
+    limited = asked.join(reach, asked["id"] == reach["query_id"], "left").select(*asked.columns, F.coalesce("found", F.lit(float("inf"))).alias("reach"))
+    every = near.drop("rank").unionByName(search(limited, at_home=False))
+    return best(every).select("query_id", "rank", F.col("id").alias(id), "score")
 
 
 def _search_shard(row: dict, k: int, factor: float) -> pa.RecordBatch:
@@ -158,7 +254,7 @@ def _search_shard(row: dict, k: int, factor: float) -> pa.RecordBatch:
     query_ids, radius, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["radius"]), np.frombuffer(row["ids"], np.int64)
     counts = np.frombuffer(row["ids_per_point"], np.int64)
     points, queries = np.frombuffer(row["points"]).reshape(len(radius), -1), np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-    found = search_tree(_unit(points), radius, _unit(queries), k + 1 + SPARE, factor)
+    found = search_tree(_unit(points), radius, _unit(queries), np.frombuffer(row["reach"]), k + 1 + SPARE, factor)
     query, rank = np.nonzero(found >= 0)
     point = found[query, rank]
     q, p = queries[query], points[point]

@@ -158,15 +158,16 @@ def test_chats_fold_escape_and_read_back(spark):
     assert found[2]["turns_sha256"] == hashlib.sha256(b"a\\n\nb\n\n").hexdigest() and found[2]["loss_chars"] == 0
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_size", [vector_search.SHARD_VECTORS, 60])
+def test_nearest_vectors_equal_brute_force(spark, shard_size):
     r = np.random.default_rng(4)
     vectors = r.normal(size=(900, 16)).tolist()
     vectors[100:140] = [vectors[0]] * 40  # equal vectors: the smaller ids win
     odd = [(900, None), (901, [0.0] * 16), (902, [None] * 16), (903, [float("nan")] * 16), (904, [float("inf")] * 16)]
     table = spark.createDataFrame(list(enumerate(vectors)) + odd + [(5, vectors[5])], "vec_id long, embedding array<double>")
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    exact = vector_search.nearest(table, table.where("vec_id % 50 = 0"), factor=1.0).toPandas()
-    relaxed = vector_search.nearest(table, table.where("vec_id % 50 = 0")).toPandas()
+    exact = vector_search.nearest(table, table.where("vec_id % 50 = 0"), factor=1.0, shard_size=shard_size).toPandas()
+    relaxed = vector_search.nearest(table, table.where("vec_id % 50 = 0"), shard_size=shard_size).toPandas()
     assert sorted(exact["query_id"].unique()) == list(range(0, 900, 50))
     caught = 0
     for query, rows in exact.sort_values("rank").groupby("query_id"):
@@ -177,6 +178,20 @@ def test_nearest_vectors_equal_brute_force(spark):
         caught += len(set(expected) & set(relaxed.loc[relaxed["query_id"] == query, "vec_id"]))
     assert caught >= 0.9 * len(exact)
     assert vector_search.nearest(table.limit(0), table).count() == 0
+    assert vector_search.nearest(table, table.limit(0)).count() == 0
+
+
+def test_cells_ruled_out_hold_no_nearer_vector():
+    r = np.random.default_rng(5)
+    unit = r.normal(size=(400, 3))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    pivots, away = unit[:12], np.linalg.norm(unit[:, None] - unit[None], axis=2)
+    cell = away[:, :12].argmin(1)
+    radius = np.array([away[cell == c, c].max() for c in range(12)])
+    for home in range(12):
+        least = vector_search.least_distances(unit[cell == home], home, pivots, radius)
+        true = np.stack([away[np.ix_(cell == home, cell == c)].min(1) for c in range(12)], 1)
+        assert (least <= true + 1e-7).all() and (least[:, np.arange(12) != home] > 0).any()
 
 
 def test_pipeline_stages_keep_clean_documents_and_columns(spark, tmp_path):
