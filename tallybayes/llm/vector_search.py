@@ -101,23 +101,31 @@ def search_tree(points: np.ndarray, radius: np.ndarray, queries: np.ndarray, lim
         best = np.argpartition(every, k - 1, axis=1)[:, :k]
         distances[who], found[who] = np.take_along_axis(every, best, 1), np.take_along_axis(places, best, 1)
 
-    def visit(who: np.ndarray, start: int, end: int) -> None:
-        if not len(who) or start == end:
-            return
-        if end - start <= LEAF:
+    def split(who: np.ndarray, start: int, end: int) -> tuple[int, np.ndarray]:
+        """Where the farther half begins, and how far beyond the boundary each query lies."""
+        return (start + 1 + end) // 2, _distances(queries[who], points[start : start + 1])[:, 0] - radius[start]
+
+    home = np.full(len(queries), -1)  # where the leaf begins that a query itself would lie in; its matches give a first bound
+    parts = [(np.arange(len(queries)), 0, len(points))]
+    while parts:
+        who, start, end = parts.pop()
+        if end - start > LEAF:
+            middle, beyond = split(who, start, end)
+            parts += [(who[beyond < 0], start + 1, middle), (who[beyond >= 0], middle, end)]
+        elif len(who):
             offer(who, start, end)
-            return
-        offer(who, start, start + 1)
-        middle = (start + 1 + end) // 2
-        beyond = np.sqrt(np.maximum(2 - 2 * queries[who] @ points[start], 0)) - radius[start]
-        inner, outer = who[beyond < 0], who[beyond >= 0]
-        visit(inner, start + 1, middle)
-        visit(outer, middle, end)
-        reach = factor * np.abs(beyond)
-        visit(inner[reach[beyond < 0] <= distances[inner].max(1)], middle, end)
-        visit(outer[reach[beyond >= 0] <= distances[outer].max(1)], start + 1, middle)
-
-    visit(np.arange(len(queries)), 0, len(points))
+            home[who] = start
+
+    parts = [(np.arange(len(queries)), np.zeros(len(queries)), 0, len(points))]
+    while parts:
+        who, reach, start, end = parts.pop()
+        who = who[reach <= distances[who].max(1)]
+        if end - start <= LEAF:
+            offer(who[home[who] != start], start, end)
+        elif len(who):
+            offer(who, start, start + 1)
+            middle, beyond = split(who, start, end)
+            parts += [(who, factor * np.maximum(beyond, 0), start + 1, middle), (who, factor * np.maximum(-beyond, 0), middle, end)]
     return found
 
 
@@ -140,8 +148,8 @@ def _index_shard(rows: pa.Table) -> pa.Table:
 
 
 def _pack_queries(rows: pa.Table) -> pa.Table:
-    reach = rows["reach"].to_numpy()
-    return pa.table({"cell": rows["cell"].slice(0, 1), "query_ids": [rows["id"].to_numpy().tobytes()], "queries": [_matrix(rows["v"]).tobytes()], "reach": [reach.tobytes()]})
+    ids, cells, reach = (rows[c].to_numpy().tobytes() for c in ("id", "cell", "reach"))
+    return pa.table({"query_ids": [ids], "cells": [cells], "queries": [_matrix(rows["v"]).tobytes()], "reach": [reach]})
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
@@ -178,21 +186,22 @@ class Parts:
         return rows.withColumn(name, (first + F.pmod(F.xxhash64("id", "v"), number)).cast("int"))
 
 
-def _parts(rows: DataFrame, cells: int, size: int) -> Parts:
-    """Parts of about ``size`` rows for each cell."""
-    number, radius = np.zeros(cells, np.int64), np.zeros(cells)
+def _parts(rows: DataFrame, cells: int, size: int, shared: bool = False) -> Parts:
+    """Parts of about ``size`` rows for each cell; neighbouring small cells may share one."""
+    members, radius = np.zeros(cells, np.int64), np.zeros(cells)
     for cell, n, away in rows.groupBy("cell").agg(F.count("*"), F.max("away")).collect():
-        number[cell], radius[cell] = -(-n // size), away
-    return Parts(np.cumsum(number) - number, number, radius)
+        members[cell], radius[cell] = n, away
+    number = -(-members // size)
+    return Parts((np.cumsum(members) - members) // size if shared else np.cumsum(number) - number, number, radius)
 
 
-def least_distances(queries: np.ndarray, home: int, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    """How near a vector of each cell can be to each query (unit vectors) of the cell ``home``, by the triangle inequality.
+def least_distances(queries: np.ndarray, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """How near a vector of each cell can be to each query (unit vectors), by the triangle inequality.
 
-    A cell's vectors lie within its radius, and no nearer to the pivot of ``home`` than to their own.
+    A cell's vectors lie within its radius, and no nearer to the query's own pivot than to theirs.
     """
     away = _distances(queries, pivots)
-    return np.maximum(away - radius, (away - away[:, [home]]) / 2)
+    return np.maximum(away - radius, (away - away.min(1, keepdims=True)) / 2)
 
 
 def nearest(
@@ -209,17 +218,16 @@ def nearest(
         shards.deal(placed, "shard").groupBy("shard").applyInArrow(_index_shard, "shard int, points binary, radius binary, ids binary, ids_per_point binary")
     )
     asked = cut_lineage(_in_cells(usable_vectors(queries, id, vector).distinct(), pivots))
-    blocks = _parts(asked, len(pivots), BLOCK_QUERIES)
+    blocks = _parts(asked, len(pivots), BLOCK_QUERIES, shared=True)
 
     def visits(batches, at_home: bool):
         for batch in batches:
             for block in batch.to_pylist():
                 ids, limits = np.frombuffer(block["query_ids"], np.int64), np.frombuffer(block["reach"])
                 rows = np.frombuffer(block["queries"]).reshape(len(ids), -1)
-                wanted = np.zeros((len(ids), len(pivots)), bool)
+                wanted = np.frombuffer(block["cells"], np.int32)[:, None] == np.arange(len(pivots))
                 if not at_home:
-                    wanted = factor * least_distances(_unit(rows), block["cell"], pivots, shards.radius) <= limits[:, None]
-                wanted[:, block["cell"]] = at_home
+                    wanted = ~wanted & (factor * least_distances(_unit(rows), pivots, shards.radius) <= limits[:, None])
                 for cell in np.flatnonzero(wanted.any(0)):
                     who = wanted[:, cell]
                     packed = {"query_ids": [ids[who].tobytes()], "queries": [rows[who].tobytes()], "reach": [limits[who].tobytes()]}
@@ -232,7 +240,7 @@ def nearest(
                 yield _search_shard(row, k, factor)
 
     def search(rows: DataFrame, at_home: bool) -> DataFrame:
-        packed = blocks.deal(rows, "block").groupBy("block").applyInArrow(_pack_queries, "cell int, query_ids binary, queries binary, reach binary")
+        packed = blocks.deal(rows, "block").groupBy("block").applyInArrow(_pack_queries, "query_ids binary, cells binary, queries binary, reach binary")
         sent = packed.mapInArrow(lambda batches: visits(batches, at_home), "to_shard int, query_ids binary, queries binary, reach binary")
         return sent.join(index, sent["to_shard"] == index["shard"]).mapInArrow(searched, "query_id long, id long, score double")
 

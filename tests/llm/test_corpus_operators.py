@@ -188,10 +188,9 @@ def test_cells_ruled_out_hold_no_nearer_vector():
     pivots, away = unit[:12], np.linalg.norm(unit[:, None] - unit[None], axis=2)
     cell = away[:, :12].argmin(1)
     radius = np.array([away[cell == c, c].max() for c in range(12)])
-    for home in range(12):
-        least = vector_search.least_distances(unit[cell == home], home, pivots, radius)
-        true = np.stack([away[np.ix_(cell == home, cell == c)].min(1) for c in range(12)], 1)
-        assert (least <= true + 1e-7).all() and (least[:, np.arange(12) != home] > 0).any()
+    least = vector_search.least_distances(unit, pivots, radius)
+    true = np.stack([away[:, cell == c].min(1) for c in range(12)], 1)
+    assert (least <= true + 1e-7).all() and (least > 0).mean() > 0.5
 
 
 def test_pipeline_stages_keep_clean_documents_and_columns(spark, tmp_path):
