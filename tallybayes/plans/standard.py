@@ -128,7 +128,7 @@ def unseen_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: documents, prior, word total, vocabulary, unseen likelihood, candidacy."""
-    return M.model_summary(M.fit(training_documents(spark, tables_dir)))
+    return M.model_summary(trained_model(spark, tables_dir))
 
 
 # --- scoring --------------------------------------------------------------
@@ -166,7 +166,7 @@ def predictions(spark: SparkSession, tables_dir: str, smoothing: str = "add_one"
 
 def top_class_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, rank, word, word_count, log_ratio): the ten words that most set each language apart."""
-    return M.top_class_words(M.fit(training_documents(spark, tables_dir)), TOP_WORDS)
+    return M.top_class_words(trained_model(spark, tables_dir), TOP_WORDS)
 
 
 def misclassified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
