@@ -242,7 +242,8 @@ def nearest(
     def search(rows: DataFrame, at_home: bool) -> DataFrame:
         packed = blocks.deal(rows, "block").groupBy("block").applyInArrow(_pack_queries, "query_ids binary, cells binary, queries binary, reach binary")
         sent = packed.mapInArrow(lambda batches: visits(batches, at_home), "to_shard int, query_ids binary, queries binary, reach binary")
-        return sent.join(index, sent["to_shard"] == index["shard"]).mapInArrow(searched, "query_id long, id long, score double")
+        # A block goes to many shards, which size estimates don't foresee: left to them, Spark would collect all copies for a broadcast.
+        return sent.join(index.hint("merge"), sent["to_shard"] == index["shard"]).mapInArrow(searched, "query_id long, id long, score double")
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
 

@@ -181,6 +181,15 @@ def test_nearest_vectors_equal_brute_force(spark, shard_size):
     assert vector_search.nearest(table, table.limit(0)).count() == 0
 
 
+def test_query_blocks_are_never_collected_for_a_broadcast(spark):
+    vectors = np.random.default_rng(6).normal(size=(300, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, table.where("vec_id % 50 = 0"), shard_size=60)
+    assert len(found.collect()) == 30
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [to_shard" in plan and "BroadcastHashJoin [to_shard" not in plan
+
+
 def test_cells_ruled_out_hold_no_nearer_vector():
     r = np.random.default_rng(5)
     unit = r.normal(size=(400, 3))
