@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tallybayes.operators import model as M
 from tallybayes.operators import scoring as S
+from tallybayes.operators.tokens import DEFAULT_SETTINGS
 from tests.fixtures import EXPECTED_PREDICTED, EXPECTED_SCORES, SCHEMA, frames
 
 KEYS = ["doc_id", "label"]
@@ -114,3 +115,13 @@ def test_sparse_scores_equal_brute_force(spark, seed):
     assert got.keys() == exp.keys()
     for k, v in exp.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_repeated_words_are_counted_within_a_documents_row(spark):
+    rows = [(1, "bb aa bb the"), (1, "aa x-y"), (2, None), (None, "cc")]
+    terms = S.term_counts(spark.createDataFrame(rows, "id long, text string"), ["id"], "text", DEFAULT_SETTINGS)
+    real = sorted(map(tuple, S.without_marks(terms).collect()), key=str)
+    assert real == [(1, "aa", 2), (1, "bb", 2), (None, "cc", 1)]
+    assert {r.id for r in terms.collect()} == {1, 2, None}
+    plan = terms._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "word#" in line]
