@@ -85,3 +85,10 @@ def test_self_training_equals_a_plain_loop(spark, seed):
 def test_self_training_without_any_labelled_word(spark):
     rows = spark.createDataFrame([(1, "A", ""), (2, None, "red")], "doc_id long, label string, text string")
     assert [tuple(r) for r in self_training.self_train(rows).collect()] == [(2, None, None)]
+
+
+def test_cross_validation_holds_no_table_of_words_per_document(spark):
+    rows = [(i, i % 2, label, text) for i, label, text in documents(20, 3)]
+    found = validation.cross_validate(spark.createDataFrame(rows, "doc_id long, fold int, label string, text string"), ["doc_id"], 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [doc_id#" in line and "word#" in line.split("]")[0]]
