@@ -111,3 +111,11 @@ def test_compounds_are_split_where_the_settings_say_so(spark):
     asked = spark.createDataFrame([(3, "A", "blue-red")], SCHEMA)
     found = settings_search.try_settings(train, asked, ["doc_id"], {1: ()}).collect()
     assert {(r.split_compounds, r.smoothing): r.correct for r in found if r.smoothing == "laplace"} == {(False, "laplace"): 0, (True, "laplace"): 1}
+
+
+def test_stop_lists_share_the_join_with_the_weights(spark, monkeypatch):
+    made, weigh = [], settings_search.S.weights_by_word
+    monkeypatch.setattr(settings_search.S, "weights_by_word", lambda *args: made.append(1) or weigh(*args))
+    train, newest = (spark.createDataFrame(made_up(10, seed), SCHEMA) for seed in (5, 6))
+    tried = settings_search.try_settings(train, newest, ["doc_id"], {1: [], 2: ["red"], 3: ["sky"]})
+    assert tried.count() == 12 and len(made) == 2
