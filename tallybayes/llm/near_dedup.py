@@ -43,6 +43,9 @@ BAND_REGISTERS = 5
 BANDS = 24
 REGISTERS = BANDS * BAND_REGISTERS
 
+#: Characters whose shingles are hashed at once inside a task; each needs about a hundred bytes.
+SHINGLED_CHARS = 250_000
+
 #: How many documents of a group are compared with all others before the rest is paired by rare shingles. This only
 #: saves work: what these comparisons leave open is found afterwards, whatever their number.
 LEADERS = 2
@@ -109,7 +112,7 @@ def signatures(document: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(texts: pa.Array) -> pa.Array:
     """One key per band of registers; none for a text without words."""
-    return pa.concat_arrays([_band_keys(b) for b in text_blocks(texts)] or [pa.array([], pa.list_(pa.int64()))])
+    return pa.concat_arrays([_band_keys(b) for b in text_blocks(texts, SHINGLED_CHARS)] or [pa.array([], pa.list_(pa.int64()))])
 
 
 def _band_keys(texts: list[str | None]) -> pa.Array:
@@ -126,7 +129,7 @@ def _band_keys(texts: list[str | None]) -> pa.Array:
 @F.arrow_udf(ArrayType(IntegerType()))
 def shingle_set(texts: pa.Array) -> pa.Array:
     """The shingles as 32-bit hashes in which the second, third, ... occurrence of a shingle differs from the first."""
-    return pa.concat_arrays([_shingle_set(b) for b in text_blocks(texts)] or [pa.array([], pa.list_(pa.int32()))])
+    return pa.concat_arrays([_shingle_set(b) for b in text_blocks(texts, SHINGLED_CHARS)] or [pa.array([], pa.list_(pa.int32()))])
 
 
 def _shingle_set(texts: list[str | None]) -> pa.Array:

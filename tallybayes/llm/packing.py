@@ -67,7 +67,7 @@ class TokenBytes:
     def documents(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text and the end token."""
         if self.characters > self.most:
-            self.known, self.characters = {}, 0
+            self.forget()
         chunks = [[t] if t and self.whole.search(t) else CHUNK.findall(t or "") for t in texts]
         new = list(set().union(*chunks) - self.known.keys())
         for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
@@ -76,6 +76,10 @@ class TokenBytes:
         end = END_TOKEN.to_bytes(TOKEN_BYTES, "little")
         return [b"".join(map(self.known.__getitem__, c)) + end for c in chunks]
 
+    def forget(self) -> None:
+        """Free the memory of all known chunks."""
+        self.known, self.characters = {}, 0
+
 
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_json: str) -> TokenBytes:
@@ -228,6 +232,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, id: str = "doc_id",
         if carried:
             ids, contents = [c[0] for c in carried], [c[1] for c in carried]
             yield rows(list(_binary_lengths([(length, d, start) for d, (_, _, start, length) in enumerate(carried)])))
+        tokens.forget()  # the worker process lives on and may do other work next
 
     rows_in = documents.select(F.col(id), F.col(text))
     return rows_in.mapInArrow(packed, f"`{id}` {rows_in.schema[id].dataType.simpleString()}, {PIECE}")

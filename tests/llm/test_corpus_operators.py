@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,6 +135,23 @@ def test_packing_returns_every_token_once(spark):
     assert lengths.max() <= 1024 and padding < 0.01 * lengths.sum()
 
 
+def tokenizer_file():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_packing_leaves_no_chunks_in_the_memory_of_workers(spark):
+    rows = spark.createDataFrame([(i, " ".join(prose(50, i)), "s") for i in range(80)], DOCUMENTS).repartition(4)
+    assert packing.pack(rows).count() >= 80
+    tokenizer_json = tokenizer_file()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(packing.token_bytes(tokenizer_json).known)]})
+
+    assert {r.n for r in spark.range(0, 8, 1, 8).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_least_squares_solution_is_optimal():
     r = np.random.default_rng(2)
     a, b = r.random((12, 20)), r.random(12) * 5
