@@ -25,7 +25,7 @@ from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,16 @@ from tokenizers import Tokenizer
 
 from tallybayes.llm.texts import text_blocks
 
-#: White space and the characters up to the next white space. The tokenizer never joins characters across such a start.
-CHUNK = re.compile(r"\s*\S+|\s+")
+#: White space and the characters up to the next white space, or a word apart from the sentence mark behind it, so that
+#: fewer chunks differ. The tokenizer never joins characters across such a start.
+CHUNK = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\s.,;:!?])|\s*\S+|\s+")
 #: White space to Python but not to the tokenizer. Texts with one, or with an added token, are tokenized whole.
-SEPARATORS = r"[\x1c-\x1f]"
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 END_TOKEN = 0
 TOKEN_BYTES = 4
+#: Chunks tokenized in one call; a call for each takes twice the time.
+JOINED_CHUNKS = 200
 LENGTH_CLASSES = 64
 SMALLEST_CUT = 8
 #: Characters tokenized and packed at once; each task needs about a hundred times as many bytes.
@@ -59,8 +62,10 @@ class TokenBytes:
 
     def __init__(self, tokenizer_json: str, most: int = 6_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([SEPARATORS, *map(re.escape, added)]))
+        self.uncut = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))  # a byte-level vocabulary has a character for each byte
         self.known: dict[str, bytes] = {}
         self.most, self.characters = most, 0
 
@@ -68,10 +73,12 @@ class TokenBytes:
         """The ids of each whole text and the end token."""
         if self.characters > self.most:
             self.forget()
-        chunks = [[t] if t and self.whole.search(t) else CHUNK.findall(t or "") for t in texts]
-        new = list(set().union(*chunks) - self.known.keys())
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
+        whole = {t for t in texts if t and any(x in t for x in self.uncut)}
+        chunks = [[t] if t in whole else CHUNK.findall(t or "") for t in texts]
+        new = [c for c in set().union(*chunks) if c not in self.known]
+        alone = {c for c in new if not c[0].isspace() or c[-1].isspace()} | whole  # these may merge with a neighbour
+        self._learn([c for c in new if c not in alone], JOINED_CHUNKS)
+        self._learn(list(alone), 1)
         self.characters += sum(map(len, new))
         end = END_TOKEN.to_bytes(TOKEN_BYTES, "little")
         return [b"".join(map(self.known.__getitem__, c)) + end for c in chunks]
@@ -80,6 +87,23 @@ class TokenBytes:
         """Free the memory of all known chunks."""
         self.known, self.characters = {}, 0
 
+    def _learn(self, chunks: list[str], joined: int) -> None:
+        """Tokenize chunks, ``joined`` of them at once, and tell their ids apart by the tokens' lengths in bytes."""
+        groups = ["".join(chunks[i : i + joined]) for i in range(0, len(chunks), joined)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        if joined == 1:
+            self.known.update(zip(chunks, (np.array(ids, "<u4").tobytes() for ids in encoded), strict=True))
+            return
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4", sum(map(len, encoded)))
+        token_ends = np.cumsum(self.token_lengths[ids])
+        chunk_ends = np.cumsum(np.fromiter((len(c) if c.isascii() else len(c.encode()) for c in chunks), np.int64, len(chunks)))
+        ends = np.searchsorted(token_ends, chunk_ends, "right")
+        if not np.array_equal(token_ends[ends - 1], chunk_ends):  # not a byte-level vocabulary
+            self._learn(chunks, 1)
+            return
+        data, at = ids.tobytes(), [0, *(ends * TOKEN_BYTES).tolist()]
+        self.known.update(zip(chunks, map(data.__getitem__, map(slice, at, at[1:])), strict=False))
+
 
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_json: str) -> TokenBytes:

@@ -140,6 +140,23 @@ def tokenizer_file():
         return f.read()
 
 
+def test_chunks_are_tokenized_together_and_told_apart():
+    tokens, plain, calls = packing.TokenBytes(tokenizer_file()), Tokenizer.from_str(tokenizer_file()), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    tokens.tokenizer = Counted()
+    texts = [" ".join(f"{w}{i}{mark}" for i, w in enumerate(prose(400, 9))) for mark in ("", ".", "é!")]
+    texts += ["It's a.b, don't_x 3.5:1 l'été. «Où?» 日本。\n\n  x  .\u00a0y;z  ", "\U0001f600\U0001f600! a\u0301. \t\r\n.", "a.<|endoftext|>.a", "a \x1d.b", ".", " "]
+    for _ in range(2):  # the second time from memory
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.documents(texts)]
+        assert found == [plain.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+    assert sum(calls) < 50  # of more than a thousand chunks
+
+
 def test_packing_leaves_no_chunks_in_the_memory_of_workers(spark):
     rows = spark.createDataFrame([(i, " ".join(prose(50, i)), "s") for i in range(80)], DOCUMENTS).repartition(4)
     assert packing.pack(rows).count() >= 80
