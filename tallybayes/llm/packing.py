@@ -115,6 +115,7 @@ def token_bytes(tokenizer_json: str) -> TokenBytes:
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The x >= 0 that minimises |a x - b|, by the active-set method."""
     x, used = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
+    products, target = a.T @ a, a.T @ b
     for _ in range(3 * a.shape[1]):
         gain = a.T @ (b - a @ x)
         gain[used] = -np.inf
@@ -123,7 +124,7 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         used[gain.argmax()] = True
         while True:
             trial = np.zeros_like(x)
-            trial[used] = np.linalg.lstsq(a[:, used], b, rcond=None)[0]
+            trial[used] = np.linalg.solve(products[np.ix_(used, used)], target[used])  # a column with a gain is independent of those in use
             if trial[used].min() > 0:
                 x = trial
                 break
