@@ -42,6 +42,7 @@ def distinct_words(documents: list[list[str]]) -> tuple[list[str], np.ndarray, n
     places.default_factory = places.__len__  # a new word gets the next place
     lengths = np.fromiter(map(len, documents), np.int64, len(documents))
     words = np.fromiter(map(places.__getitem__, chain.from_iterable(documents)), np.int64, int(lengths.sum()))
+    places.default_factory = None  # it refers back to the table, which would otherwise stay in memory with all its words
     return list(places), words, lengths
 
 

@@ -1,5 +1,6 @@
 """Operators on single texts: language, quality, toxicity, licences and URLs. All texts are made up for the tests."""
 
+import gc
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybayes.llm import language, licenses, quality, toxicity, url_filter
+from tallybayes.llm.texts import distinct_words
 
 SYLLABLES = {"xa": "ka lo mi ren tu sha".split(), "xb": "bri ge wou dex fli pon".split()}
 
@@ -30,6 +32,17 @@ def labelled(spark):
     return spark.createDataFrame(rows, "text string, lang string")
 
 
+def test_words_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        words, places, lengths = distinct_words([["a", "b", "a"], [], ["b"]])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert (words, places.tolist(), lengths.tolist()) == (["a", "b"], [0, 1, 0, 1], [3, 0, 1])
+
+
 def test_language_of_mixed_empty_and_long_texts(spark, labelled):
     identify = language.identify(language.fit(labelled))
     mixed = sentences("xa", 40, "m") + " " + sentences("xb", 20, "m")
