@@ -3,7 +3,9 @@
 The words of all documents are counted once, per fold, class and word. The model
 for a fold is then the counts of all folds less the fold's own, so training five
 models costs little more than training one. Scoring is one pass as well: a
-document's words join the counts that its own fold leaves out.
+document's words join the counts that its own fold leaves out. That join is dealt
+to as many tasks as the number of words asks for, so that more documents mean more
+tasks and not larger ones.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from tallybayes.operators import tokens as TK
 from tallybayes.operators.tokens import DEFAULT_SETTINGS, TextSettings
 from tallybayes.session import cut_lineage
 
+#: Words of documents that one task joins with their weights; each needs one to three hundred bytes.
+WORDS_PER_TASK = 3_000_000
+
 
 def left_out(counts: DataFrame, keys: Sequence[str], value: str, folds: int, fold: str = "fold") -> DataFrame:
     """(fold, keys..., value): for every fold the sum of ``value`` over all other folds, where it is above 0."""
@@ -59,8 +64,12 @@ def cross_validate(
     )
     cands = totals.join(doc_counts, ["fold", "label"]).join(n, "fold").groupBy("fold").agg(F.sort_array(F.collect_list(candidate)).alias("cands"))
 
-    labels = sorted(r.label for r in totals.select("label").distinct().collect())
-    posted = S.weights_by_word(word_counts, labels, ["fold", "word"])
-    per_doc = S.evidence_of_terms(S.term_counts(labelled, k, "text", settings), posted, k, labels, ["fold", "word"])
+    by_label = {r.label: r.n for r in totals.groupBy("label").agg(F.sum("token_total").alias("n")).collect()}
+    labels = sorted(by_label)
+    most_terms = sum(by_label.values()) // max(1, folds - 1) + labelled.count()  # a fold's words count in all other folds
+    parts = 1 + most_terms // WORDS_PER_TASK
+    terms = S.term_counts(labelled, k, "text", settings).repartition(parts, "fold", "word")
+    posted = S.weights_by_word(word_counts, labels, ["fold", "word"]).repartition(parts, "fold", "word")
+    per_doc = S.evidence_of_terms(terms, posted, k, labels, ["fold", "word"])
     scored = per_doc.join(cands, "fold", "left").select(*k, S.candidate_scores().alias("scores"))
     return S.best_class(scored, k)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -43,6 +44,16 @@ def plain_predictions(train, test, laplace=False):
     return found
 
 
+def test_more_documents_are_joined_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(validation, "WORDS_PER_TASK", 20)
+    tasks = []
+    for n in (20, 200):
+        docs = spark.createDataFrame([(i, "AB"[i % 2], "red blue sky", i % 5) for i in range(n)], "doc_id long, label string, text string, fold int")
+        validation.cross_validate(docs, ["doc_id"], 5).explain()
+        tasks.append({int(x) for x in re.findall(r"hashpartitioning\(fold#\d+, word#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)})
+    assert tasks == [{1 + (3 + 1) * 20 // 20}, {1 + (3 + 1) * 200 // 20}]  # three words and one mark a document
+
+
 def test_folds_equal_separate_trainings(spark):
     rows = documents(120, 1)
     docs = spark.createDataFrame([(i, label, text, i % 5) for i, label, text in rows], "doc_id long, label string, text string, fold int")
